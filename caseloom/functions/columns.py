@@ -51,7 +51,7 @@ def digits_only(c: str | Column) -> Column:
 
 def digits_to_int(c: str | Column) -> Column:
     """Keep only the digits; no digit left (or too large) gives NULL."""
-    return F.try_cast(F.nullif(digits_only(c), F.lit("")), "int")
+    return F.nullif(digits_only(c), F.lit("")).try_cast("int")
 
 
 def squish_inner(c: str | Column) -> Column:

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseloom.plans import base
+from caseloom.plans import base, referrals
+from caseloom.session import as_of
 from caseloom.sources.readers import RawTables
 
 
@@ -67,3 +68,39 @@ def tenant_incident_parties(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stage_types_copy(spark: SparkSession, source_dir: str) -> DataFrame:
     return base.stage_types_copy(_raw(spark, source_dir).stage_types)
+
+
+# ------------------------------------------------------------------ referral workflow
+
+def ever_deleted_referrals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return referrals.ever_deleted_referrals(_raw(spark, source_dir).service_referrals)
+
+
+def provider_handoffs(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return referrals.provider_handoffs(r.service_referrals, r.organizations)
+
+
+def referral_stage_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
+    return referrals.referral_stage_milestones(_raw(spark, source_dir).timeline_stages)
+
+
+def provider_decisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return referrals.provider_decisions(_raw(spark, source_dir).timeline_stages)
+
+
+def referral_coordinators(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return referrals.referral_coordinators(r.timeline_stages, r.staff_users)
+
+
+def provider_ownership_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return referrals.provider_ownership_intervals(_raw(spark, source_dir).service_referrals,
+                                                  as_of(spark))
+
+
+def visitation_referral_provider(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return referrals.visitation_referral_provider(
+        r.service_referrals, r.timeline_stages, r.organizations, r.organization_contracts,
+        r.staff_users)
