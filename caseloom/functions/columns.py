@@ -135,7 +135,7 @@ def epoch_millis_to_timestamp(c: str | Column) -> Column:
 
 def safe_date(c: str | Column, fmt: str = "yyyy-MM-dd") -> Column:
     """Parse text as a date; anything that is not a valid date gives NULL."""
-    return F.try_to_date(col(c), F.lit(fmt))
+    return F.try_to_date(col(c), fmt)
 
 
 def whole_years_between(later: str | Column, earlier: str | Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseloom.plans import base, referrals
+from caseloom.plans import base, referrals, visits
 from caseloom.session import as_of
 from caseloom.sources.readers import RawTables
 
@@ -104,3 +104,40 @@ def visitation_referral_provider(spark: SparkSession, source_dir: str) -> DataFr
     return referrals.visitation_referral_provider(
         r.service_referrals, r.timeline_stages, r.organizations, r.organization_contracts,
         r.staff_users)
+
+
+# ------------------------------------------------------------------ rosters and visit reports
+
+def referral_roster(spark: SparkSession, source_dir: str) -> DataFrame:
+    return visits.referral_roster(_raw(spark, source_dir).service_referrals)
+
+
+def reconciled_roster(spark: SparkSession, source_dir: str) -> DataFrame:
+    return visits.reconciled_roster(_raw(spark, source_dir).service_referrals)
+
+
+def referral_safety_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return visits.referral_safety_profile(_raw(spark, source_dir).service_referrals)
+
+
+def visit_checklist(spark: SparkSession, source_dir: str) -> DataFrame:
+    return visits.visit_checklist(_raw(spark, source_dir).visit_reports)
+
+
+def visit_absence_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return visits.visit_absence_flags(r.visit_reports, r.service_referrals)
+
+
+def visit_travel_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return visits.visit_travel_totals(_raw(spark, source_dir).visit_reports)
+
+
+def transport_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return visits.transport_detail(r.visit_reports, r.service_referrals, r.organization_contracts,
+                                   r.staff_users)
+
+
+def report_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return visits.report_version_history(_raw(spark, source_dir).visit_reports)

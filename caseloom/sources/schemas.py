@@ -135,7 +135,16 @@ VISIT_ATTENDEES = T.ArrayType(_struct(
 TRANSPORT_DETAILS = T.ArrayType(_struct(
     ("directionOfTransport", _S), ("transportStartTime", _S), ("transportEndTime", _S),
     ("transportDistance", _S), ("driver", _S), ("child", _S)))
-OBSERVATIONS = T.MapType(_S, _struct(("answers", _struct(("yes", _S), ("no", _S), ("na", _S)))))
+# The questionnaire is read as a struct of its known questions rather than a
+# map, so a repeated key cannot fail the parse and unused questions are pruned.
+OBSERVATION_QUESTIONS = (
+    "parentOnTimeForVisit", "childOnTime", "parentStayedForEntireVisit",
+    "parentReadyToMeetNeedsOfTheChild", "parentMetChildsNeeds", "parentPlayedWithChild",
+    "parentSetLimitsWithChildAndManagedBehavior", "parentHelpedChildSayGoodbye",
+    "visitLocationFreeOfSafetyHazards", "supervisorHadToInterveneToMaintainChildSafety",
+    "unusualIncidents")
+_ANSWERS = _struct(("answers", _struct(("yes", _S), ("no", _S), ("na", _S))))
+OBSERVATIONS = _struct(*[(q, _ANSWERS) for q in OBSERVATION_QUESTIONS])
 
 JSON_COLUMNS: dict[str, dict[str, T.DataType]] = {
     "service_referrals": {
