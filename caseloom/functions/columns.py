@@ -120,7 +120,7 @@ def timestamp_lit(value: _dt.datetime) -> Column:
 
 def utc_date(c: str | Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session zone."""
-    return F.convert_timezone(F.lit("UTC"), col(c)).cast("date")
+    return F.convert_timezone(None, F.lit("UTC"), col(c)).cast("date")
 
 
 def date_key(d: str | Column) -> Column:

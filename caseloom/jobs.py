@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseloom.plans import base, referrals, visits
-from caseloom.session import as_of
+from caseloom.plans import audits, base, episodes, incidents, providers, referrals, visits
+from caseloom.session import as_of, run_folder
 from caseloom.sources.readers import RawTables
 
 
@@ -141,3 +141,95 @@ def transport_detail(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return visits.report_version_history(_raw(spark, source_dir).visit_reports)
+
+
+# ------------------------------------------------------------------ providers and incidents
+
+def provider_directory(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return providers.provider_directory(r.organizations, r.organization_contracts)
+
+
+def provider_office_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return providers.provider_office_lookup(r.service_referrals, r.organization_contracts)
+
+
+def provider_region_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return providers.provider_region_lookup(r.service_referrals, r.organization_contracts)
+
+
+def incident_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return incidents.incident_report(r.incident_reports, r.service_referrals, r.organizations,
+                                     r.organization_contracts, r.staff_users)
+
+
+# ------------------------------------------------------------------ checks
+
+def key_uniqueness_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return audits.key_uniqueness_audit(r.organizations, r.service_referrals, r.timeline_stages,
+                                       r.visit_reports, r.incident_reports, r.incident_parties,
+                                       r.organization_contracts)
+
+
+def raw_json_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts per JSON column; the unparseable rows are written to a quarantine table first."""
+    r = _raw(spark, source_dir)
+    checks = audits.json_checks(r.service_referrals, r.visit_reports)
+    quarantine = run_folder(spark, "json_quarantine")
+    audits.json_quarantine(checks).write.mode("overwrite").parquet(quarantine)
+    return audits.json_validation_counts(checks)
+
+
+# ------------------------------------------------------------------ removal episodes
+
+def referral_end_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return episodes.referral_end_dates(r.service_referrals, r.timeline_stages, r.stage_types)
+
+
+def child_opd_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return episodes.child_opd_backfill(r.service_referrals, r.organization_contracts)
+
+
+def removal_episode_imputation(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return episodes.removal_episode_imputation(r.service_referrals, r.organization_contracts,
+                                               r.referral_routes)
+
+
+def _child_referral_episode(r: RawTables, spark: SparkSession) -> DataFrame:
+    return episodes.child_referral_episode(r.service_referrals, r.organization_contracts,
+                                           r.referral_routes, r.timeline_stages, r.stage_types,
+                                           r.visit_reports, as_of(spark))
+
+
+def child_referral_episode(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _child_referral_episode(_raw(spark, source_dir), spark)
+
+
+def child_first_contact(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    rows = episodes.removal_episode_imputation(r.service_referrals, r.organization_contracts,
+                                               r.referral_routes)
+    return episodes.child_first_contact(rows, r.visit_reports)
+
+
+def child_removal_episode(spark: SparkSession, source_dir: str) -> DataFrame:
+    return episodes.child_removal_episode(_child_referral_episode(_raw(spark, source_dir), spark))
+
+
+def child_removal_supervision_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return episodes.child_removal_supervision_level(_child_referral_episode(r, spark),
+                                                    r.service_referrals, r.visit_reports)
+
+
+def supervision_level_deviations(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return episodes.supervision_level_deviations(_child_referral_episode(r, spark),
+                                                 r.service_referrals, r.visit_reports)
