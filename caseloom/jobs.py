@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseloom.plans import audits, base, episodes, incidents, providers, referrals, visits
+from caseloom.plans import assessments, audits, base, episodes, incidents, providers, referrals, visits
 from caseloom.session import as_of, run_folder
 from caseloom.sources.readers import RawTables
 
@@ -233,3 +233,48 @@ def supervision_level_deviations(spark: SparkSession, source_dir: str) -> DataFr
     r = _raw(spark, source_dir)
     return episodes.supervision_level_deviations(_child_referral_episode(r, spark),
                                                  r.service_referrals, r.visit_reports)
+
+
+# ------------------------------------------------------------------ assessments
+
+def active_assessment_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+    return assessments.active_assessment_cases(_raw(spark, source_dir).assessment_cases)
+
+
+def family_functioning_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return assessments.family_functioning_ratings(r.cansforms, r.assessment_cases)
+
+
+def caregiver_advocacy_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return assessments.caregiver_advocacy_ratings(r.cansforms, r.assessment_cases)
+
+
+def child_functioning_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return assessments.child_functioning_ratings(r.cansforms, r.assessment_cases)
+
+
+def caregiver_functioning_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return assessments.caregiver_functioning_ratings(r.cansforms, r.assessment_cases)
+
+
+def assessment_rating_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return assessments.assessment_rating_counts(r.cansforms, r.assessment_cases)
+
+
+def assessment_case_assignments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return assessments.assessment_case_assignments(_raw(spark, source_dir).cansforms)
+
+
+def assessment_common(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return assessments.assessment_common(r.cansforms, r.assessment_cases)
+
+
+def assessment_ratings_wide_legacy(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return assessments.assessment_ratings_wide_legacy(r.cansforms, r.assessment_cases)

@@ -67,18 +67,20 @@ def emergent_router_ids(routes: DataFrame) -> DataFrame:
 
 
 def child_versions(referrals: DataFrame, contracts: DataFrame) -> DataFrame:
-    """(version, child) rows of ingested tenant versions of never-deleted referrals.
+    """(version, child) rows of ingested tenant versions, with two per-referral marks.
 
-    "Never deleted" looks only at the ingested tenant versions that list
-    children, and rows without a child id are dropped.
+    ``_ever_deleted`` is set when some ingested tenant version of the referral
+    that lists children is deleted; rows without a child id are dropped.  The
+    marks are windows over the referral id, so the exploded rows are built
+    once and shuffled once.
     """
     ing = versions.ingested(tenant.tenant_versions(referrals, tenant.tenant_organization_ids(contracts)))
     kids = ing.select(
-        "id", "versionId", "isCurrentVersion", "createdAt", "updatedAt", "startDate",
-        "routingOrganizationId", "deletedAt",
-        F.inline(J.elements("childDetails", schemas.CHILD_DETAILS)))
-    kids = versions.drop_ever_deleted(kids)
-    return kids.where(F.col("childFamlinkPersonID").isNotNull()).select(
+        "id", "versionId", "isCurrentVersion", "updatedAt", "startDate", "routingOrganizationId",
+        "deletedAt", F.inline(J.elements("childDetails", schemas.CHILD_DETAILS)))
+    deleted = F.max(F.col("deletedAt").isNotNull()).over(Window.partitionBy("id"))
+    return kids.withColumn("_ever_deleted", deleted).where(
+        ~F.col("_ever_deleted") & F.col("childFamlinkPersonID").isNotNull()).select(
         "id", "versionId", "isCurrentVersion", "updatedAt", "startDate", "routingOrganizationId",
         F.col("childFamlinkPersonID").alias("id_child"), F.col("childFirstName").alias("first_name"),
         F.col("childLastName").alias("last_name"), C.safe_date("childOpd").alias("dt_opd"),
@@ -91,15 +93,22 @@ def child_opd_backfill(referrals: DataFrame, contracts: DataFrame) -> DataFrame:
     When the current version lacks the child's OPD, the OPD of the most
     recently updated version that has one is used (the earliest date on a tie).
     If a referral lists a child twice, the row with the earliest OPD is kept.
+    Both steps are windows over (referral, child), which the referral-id
+    partitioning of :func:`child_versions` already satisfies.
     """
     rows = child_versions(referrals, contracts)
-    current = rows.where(F.col("isCurrentVersion"))
-    filled = E.backfill_from_versions(current, rows, ["id", "id_child"], "dt_opd", out="dt_opd_backfilled")
-    pick = Window.partitionBy("id", "id_child").orderBy(
+    pair = Window.partitionBy("id", "id_child")
+    has_opd = F.col("dt_opd").isNotNull()
+    latest = F.max(F.when(has_opd, F.col("updatedAt"))).over(pair)
+    filled = rows.withColumn("_latest", latest).withColumn(
+        "_fill", F.min(F.when(has_opd & (F.col("updatedAt") == F.col("_latest")), F.col("dt_opd"))).over(pair))
+    current = filled.where(F.col("isCurrentVersion")).withColumn(
+        "dt_opd_backfilled", F.coalesce(F.col("dt_opd"), F.col("_fill")))
+    pick = pair.orderBy(
         F.col("dt_opd_backfilled").asc_nulls_last(), F.col("dt_opd").asc_nulls_last(),
         F.col("first_name").asc_nulls_last(), F.col("last_name").asc_nulls_last(),
         F.col("versionId").asc())
-    one = filled.withColumn("_rn", F.row_number().over(pick)).where(F.col("_rn") == 1).drop("_rn")
+    one = current.withColumn("_rn", F.row_number().over(pick)).where(F.col("_rn") == 1)
     return one.select(
         F.col("id").alias("id_visitation_referral"), "id_child", "first_name", "last_name",
         F.col("startDate").alias("dt_start"), "routingOrganizationId", "initial_visit_outcome",
