@@ -9,8 +9,10 @@ or to the caller.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from caseloom.plans import assessments, audits, base, episodes, incidents, providers, referrals, visits
+from caseloom.plans import (assessments, audits, base, episodes, incidents, marts, providers, referrals,
+                            visits)
 from caseloom.session import as_of, run_folder
 from caseloom.sources.readers import RawTables
 
@@ -278,3 +280,69 @@ def assessment_common(spark: SparkSession, source_dir: str) -> DataFrame:
 def assessment_ratings_wide_legacy(spark: SparkSession, source_dir: str) -> DataFrame:
     r = _raw(spark, source_dir)
     return assessments.assessment_ratings_wide_legacy(r.cansforms, r.assessment_cases)
+
+
+# ------------------------------------------------------------------ referral and visit marts
+
+def _visitation_referral(r: RawTables) -> DataFrame:
+    return marts.visitation_referral(r.service_referrals, r.timeline_stages, r.organizations,
+                                     r.organization_contracts, r.staff_users, r.visit_reports)
+
+
+def visitation_referral(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _visitation_referral(_raw(spark, source_dir))
+
+
+def _visitation_referral_participant(r: RawTables) -> DataFrame:
+    return marts.visitation_referral_participant(r.service_referrals, r.organization_contracts)
+
+
+def visitation_referral_participant(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _visitation_referral_participant(_raw(spark, source_dir))
+
+
+def _action_log(r: RawTables) -> DataFrame:
+    return marts.visitation_referral_action_log(r.service_referrals, r.timeline_stages, r.organizations,
+                                                r.organization_contracts, r.referral_routes, r.stage_types)
+
+
+def visitation_referral_action_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _action_log(_raw(spark, source_dir))
+
+
+def visit_report_with(spark: SparkSession, r: RawTables, assignments: DataFrame | None) -> DataFrame:
+    """The visit report mart over ``r``; ``assignments`` maps report versions to supervising users."""
+    return marts.visit_report(
+        r.service_referrals, r.visit_reports, r.organization_contracts, r.staff_users,
+        _visitation_referral(r), _action_log(r), _child_referral_episode(r, spark), as_of(spark),
+        assignments)
+
+
+def visit_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return visit_report_with(spark, _raw(spark, source_dir), None)
+
+
+def visit_report_participant(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return marts.visit_report_participant(r.service_referrals, r.visit_reports, r.organization_contracts,
+                                          _visitation_referral_participant(r))
+
+
+def attendee_roster_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return marts.attendee_roster_links(r.service_referrals, r.visit_reports)
+
+
+def guarded_visit_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per live report version: the owning provider's milestones that are not after the visit."""
+    r = _raw(spark, source_dir)
+    tenant_versions = base.tenant_service_referral_versions(r.service_referrals, r.organization_contracts)
+    live = visits.live_reports(r.visit_reports)
+    owned = marts.owner_at_report_time(live, tenant_versions, as_of(spark))
+    guarded = marts.guarded_milestones(live, _action_log(r), owned.select(
+        "versionId", "serviceReferralId", "date", "id_provider"))
+    return owned.join(guarded, "versionId").select(
+        F.col("id").alias("id_visit_report"), F.col("versionId").alias("version_id"),
+        F.col("serviceReferralId").alias("id_visitation_referral"), "id_provider",
+        F.col("date").alias("dt_visit"), "dt_provider_received", "dt_provider_accepted",
+        "dt_first_visit_scheduled")
