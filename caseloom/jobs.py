@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.plans import (assessments, audits, base, episodes, incidents, marts, providers, referrals,
-                            visits)
+                            refresh, visits)
+from caseloom.streaming import current_state
 from caseloom.session import as_of, run_folder
 from caseloom.sources.readers import RawTables
 
@@ -346,3 +347,54 @@ def guarded_visit_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("serviceReferralId").alias("id_visitation_referral"), "id_provider",
         F.col("date").alias("dt_visit"), "dt_provider_received", "dt_provider_accepted",
         "dt_first_visit_scheduled")
+
+
+def assessment_providers(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return assessments.assessment_providers(
+        r.assessment_cases, assessments.provider_directory_from_organizations(r.organizations))
+
+
+# ------------------------------------------------------------------ refresh and delivery
+# These jobs write under the session's shared output folder (caseloom.outputDir,
+# else spark.checkpoint.dir) in a fresh run folder, and return their manifest.
+
+def base_layer_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.base_layer_refresh(spark, _raw(spark, source_dir), run_folder(spark, "base"), as_of(spark))
+
+
+def mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.mart_refresh(spark, _raw(spark, source_dir), run_folder(spark, "marts"), as_of(spark))
+
+
+def mart_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the marts, then export the published run as dated CSV folders."""
+    marts_root = run_folder(spark, "marts")
+    stamp = as_of(spark)
+    refresh.mart_refresh(spark, _raw(spark, source_dir), marts_root, stamp)
+    return refresh.mart_csv_export(spark, marts_root, run_folder(spark, "csv_export"), stamp.date(), stamp)
+
+
+def assessment_ratings_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.assessment_ratings_export(spark, _raw(spark, source_dir),
+                                             run_folder(spark, "assessment_ratings"), as_of(spark))
+
+
+def assessment_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    directory = assessments.provider_directory_from_organizations(r.organizations)
+    return refresh.assessment_extract(spark, r, directory, run_folder(spark, "assessment_extract"),
+                                      as_of(spark))
+
+
+def assessment_tables_legacy_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.assessment_tables_legacy_load(spark, _raw(spark, source_dir),
+                                                 run_folder(spark, "assessment_legacy"))
+
+
+def referral_current_state_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the referral version files into the current-state table, then read it."""
+    folder = run_folder(spark, "referral_current_state")
+    source = f"{source_dir.rstrip('/')}/[s]ervice_referrals.parquet"
+    current_state.run_current_state(spark, source, f"{folder}/state", f"{folder}/checkpoint")
+    return current_state.current_state(spark, f"{folder}/state")

@@ -124,9 +124,21 @@ def assessment_case_assignments(forms: DataFrame) -> DataFrame:
         C.epoch_millis_to_timestamp("_a3").alias("dt_eoi"))
 
 
-def assessment_providers(providers: DataFrame) -> DataFrame:
-    """Provider list (id, name, phone, address), unfiltered."""
-    return providers.select(F.col("providerId").alias("id_organization"), "name", "phone", "address")
+def assessment_providers(cases: DataFrame, directory: DataFrame) -> DataFrame:
+    """Providers named by the assessment cases, with name, phone and address.
+
+    ``directory`` holds (providerId, name, phone, address): the case system's
+    provider collection, or its organization table with the billing address.
+    """
+    named = cases.where(F.col("providerId").isNotNull()).select("providerId").distinct()
+    return named.join(directory, "providerId", "left").select(
+        F.col("providerId").alias("id_organization"), "name", "phone", "address")
+
+
+def provider_directory_from_organizations(organizations: DataFrame) -> DataFrame:
+    """The organization table shaped as an assessment provider collection."""
+    return organizations.select(F.col("id").alias("providerId"), "name", "phone",
+                                F.col("billingAddress").alias("address"))
 
 
 COMMON_COLUMNS = (
