@@ -29,11 +29,6 @@ def tenant_organizations(spark: SparkSession, source_dir: str) -> DataFrame:
     return base.tenant_organizations(r.organizations, r.organization_contracts)
 
 
-def tenant_organization_locations(spark: SparkSession, source_dir: str) -> DataFrame:
-    r = _raw(spark, source_dir)
-    return base.tenant_organization_locations(r.organizations, r.organization_contracts)
-
-
 def tenant_service_referrals(spark: SparkSession, source_dir: str) -> DataFrame:
     r = _raw(spark, source_dir)
     return base.tenant_service_referrals(r.service_referrals, r.organization_contracts)
@@ -320,6 +315,7 @@ def visit_report_with(spark: SparkSession, r: RawTables, assignments: DataFrame
 
 
 def visit_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The visit report mart without supervisor assignments (supervisor columns stay NULL)."""
     return visit_report_with(spark, _raw(spark, source_dir), None)
 
 

@@ -34,23 +34,9 @@ def tenant_organizations(organizations: DataFrame, contracts: DataFrame) -> Data
 
 
 def tenant_organization_locations(organizations: DataFrame, contracts: DataFrame,
-                                  locations: DataFrame | None = None) -> DataFrame:
-    """Locations of tenant organizations.
-
-    With a ``locations`` table (id, organizationId, name, streetAddress, city,
-    state, postalCode, primaryLocation, audit) its rows are joined to the
-    tenant organizations.  Without one, each tenant organization's billing
-    address stands in as its single primary location, keyed by the
-    organization id.
-    """
+                                  locations: DataFrame) -> DataFrame:
+    """Locations (id, organizationId, name, address, primaryLocation, audit) of tenant organizations."""
     orgs = tenant.tenant_organizations(organizations, contracts)
-    if locations is None:
-        return orgs.select(
-            F.col("id"), F.col("id").alias("organization_id"), F.col("name"),
-            F.col("billingAddress").alias("street_address"), F.col("city"), F.col("state"),
-            F.col("postalCode").alias("postal_code"), F.lit(True).alias("primary_location"),
-            F.col("createdAt").alias("created_at"), F.col("updatedAt").alias("updated_at"),
-            F.col("deletedAt").alias("deleted_at"))
     return locations.join(orgs.select(F.col("id").alias("organizationId")), "organizationId",
                           "left_semi").select(
         F.col("id"), F.col("organizationId").alias("organization_id"), F.col("name"),

@@ -16,7 +16,7 @@ from caseloom.functions import columns as C
 from caseloom.operators import tenant, versions
 from caseloom.operators.roster import roster
 from caseloom.plans import base
-from caseloom.plans.providers import provider_directory
+from caseloom.plans.providers import external_provider_id, provider_directory
 
 REPORT_COLUMNS = (
     "id_incident_report", "id_visitation_referral", "incident_narrative", "dt_reported",
@@ -32,24 +32,35 @@ def _tenant_incidents(incidents: DataFrame, referrals: DataFrame, contracts: Dat
 
 
 def incident_report(incidents: DataFrame, referrals: DataFrame, organizations: DataFrame,
-                    contracts: DataFrame, users: DataFrame, ingested_only: bool = True) -> DataFrame:
-    """Incidents on live (ingested) tenant referrals with provider, case, staff and user names.
+                    contracts: DataFrame, users: DataFrame, draft: bool = False) -> DataFrame:
+    """Incidents on live ingested tenant referrals with provider, case, staff and user names.
 
-    ``ingested_only=False`` gives the draft variant that accepts any form version.
+    ``draft=True`` gives the unfinished variant: any form version of the
+    referral's live versions, owned by any organization, with the provider
+    taken from the whole organization table.
     """
     rows = _tenant_incidents(incidents, referrals, contracts)
-    current = versions.live(base.tenant_service_referral_versions(referrals, contracts))
-    if ingested_only:
-        current = versions.ingested(current)
+    if draft:
+        current = versions.live(referrals)
+        directory_source = organizations
+    else:
+        current = versions.ingested(versions.live(base.tenant_service_referral_versions(referrals, contracts)))
+        directory_source = None
     current = current.select(
         F.col("id").alias("serviceReferralId"), F.col("dshsOffice").alias("office"),
         F.col("organizationId").alias("id_provider"),
         C.first_space_last("socialWorkerFirstName", "socialWorkerLastName").alias("name_worker"),
         F.col("caseNumber").alias("id_case"),
         C.first_space_last("caseDetailsFirstName", "caseDetailsLastName").alias("case_name"))
-    directory = provider_directory(organizations, contracts).select(
-        "id_provider", "provider_name", "provider_contact_name", "provider_contact_phone",
-        "id_external_provider")
+    if directory_source is None:
+        directory = provider_directory(organizations, contracts)
+    else:
+        directory = directory_source.select(
+            F.col("id").alias("id_provider"), F.col("name").alias("provider_name"),
+            F.col("contactName").alias("provider_contact_name"), F.col("phone").alias("provider_contact_phone"),
+            external_provider_id().alias("id_external_provider"))
+    directory = directory.select("id_provider", "provider_name", "provider_contact_name",
+                                 "provider_contact_phone", "id_external_provider")
     names = users.select("id", C.first_space_last("firstName", "lastName").alias("_name"))
     approvers = names.select(F.col("id").alias("approvedById"), F.col("_name").alias("approved_by_name"))
     submitters = names.select(F.col("id").alias("submittedById"), F.col("_name").alias("submitted_by_name"))
@@ -82,7 +93,8 @@ def child_persons(referrals: DataFrame) -> DataFrame:
 
 def incident_report_participant(parties: DataFrame, incident_mart: DataFrame, referrals: DataFrame,
                                 party_types: DataFrame | None = None,
-                                drop_deleted_parties: bool = False) -> DataFrame:
+                                drop_deleted_parties: bool = False,
+                                role_from_text: bool = False) -> DataFrame:
     """Parties of dated incidents with age at the incident, role label and child person id.
 
     A party of type 1 (child) is linked by lower-cased first and last name to
@@ -102,7 +114,9 @@ def incident_report_participant(parties: DataFrame, incident_mart: DataFrame, re
             & (F.lower(joined["firstName"]) == kids["_first"])
             & (joined["involvedPartyTypeId"] == config.CHILD_PARTY_TYPE_ID))
     linked = joined.join(kids, link, "left")
-    if party_types is not None:
+    if role_from_text:
+        linked = linked.withColumn("role", F.col("otherInvolvedPartyType"))
+    elif party_types is not None:
         labels = party_types.where(F.col("deletedAt").isNull()).select(
             F.col("id").cast("int").alias("involvedPartyTypeId"), F.col("name").alias("role"))
         linked = linked.join(labels, "involvedPartyTypeId", "left")
@@ -140,13 +154,6 @@ def incident_report_action(actions: DataFrame, action_types: DataFrame,
         F.col("otherActionTaken").alias("other_action_taken"))
 
 
-def tenant_incident_rows(incidents: DataFrame, referrals: DataFrame, contracts: DataFrame) -> DataFrame:
-    return _tenant_incidents(incidents, referrals, contracts)
-
-
-def scoped_incidents(incidents: DataFrame, referrals: DataFrame, organizations: DataFrame,
-                     contracts: DataFrame) -> DataFrame:
-    """Incidents of referrals some tenant organization owned (the draft's scoping)."""
-    ids = tenant.tenant_organization_ids(contracts)
-    owned = tenant.tenant_versions(referrals, ids).select(F.col("id").alias("serviceReferralId")).distinct()
-    return incidents.join(owned, "serviceReferralId", "left_semi")
+def party_types_from(types: DataFrame) -> DataFrame:
+    """A party type dimension copy (id, name, default order, audit)."""
+    return base.dimension_copy(types)
