@@ -336,9 +336,7 @@ def guarded_visit_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
     tenant_versions = base.tenant_service_referral_versions(r.service_referrals, r.organization_contracts)
     live = visits.live_reports(r.visit_reports)
     owned = marts.owner_at_report_time(live, tenant_versions, as_of(spark))
-    guarded = marts.guarded_milestones(live, _action_log(r), owned.select(
-        "versionId", "serviceReferralId", "date", "id_provider"))
-    return owned.join(guarded, "versionId").select(
+    return marts.guarded_milestones(owned, _action_log(r)).select(
         F.col("id").alias("id_visit_report"), F.col("versionId").alias("version_id"),
         F.col("serviceReferralId").alias("id_visitation_referral"), "id_provider",
         F.col("date").alias("dt_visit"), "dt_provider_received", "dt_provider_accepted",

@@ -85,23 +85,27 @@ def array_profile(referral_versions: DataFrame) -> DataFrame:
     """Four any-true safety flags (1/NULL) and distinct child and parent counts per version.
 
     When any of the three arrays is missing, empty or unparseable, all six
-    outputs are NULL, as the referral mart has always reported them.
+    outputs are NULL, as the referral mart has always reported them.  Each
+    document is parsed once into a column that the flags and counts share.
     """
-    kids = J.parse_array("childDetails", schemas.CHILD_DETAILS)
-    adults = J.parse_array("parentGuardianDetails", schemas.PARENT_GUARDIAN_DETAILS)
-    issues = J.parse_array("safetyIssues", schemas.SAFETY_ISSUES)
+    parsed = (referral_versions
+              .withColumn("_kids", J.parse_array("childDetails", schemas.CHILD_DETAILS))
+              .withColumn("_adults", J.parse_array("parentGuardianDetails", schemas.PARENT_GUARDIAN_DETAILS))
+              .withColumn("_issues", J.parse_array("safetyIssues", schemas.SAFETY_ISSUES)))
+    kids, adults, issues = F.col("_kids"), F.col("_adults"), F.col("_issues")
     complete = (F.coalesce(F.size(kids), F.lit(0)) > 0) & (F.coalesce(F.size(adults), F.lit(0)) > 0) \
         & (F.coalesce(F.size(issues), F.lit(0)) > 0)
     child_ids = F.filter(F.transform(kids, lambda e: e["childFamlinkPersonID"]),
                          lambda x: x.isNotNull() & (x != ""))
     parent_ids = F.filter(F.transform(adults, lambda e: e["parentGuardianId"]), lambda x: x.isNotNull())
+
     def flagged(key: str):
         return lambda e: _is_true(e[key])
 
     flags = [F.when(complete & F.exists(issues, flagged(key)), F.lit(1)).alias(name)
              for name, key in SAFETY_FLAG_COLUMNS]
-    return referral_versions.select(
-        "*", *flags,
+    return parsed.select(
+        *referral_versions.columns, *flags,
         F.when(complete, F.size(F.array_distinct(child_ids)).cast("long")).alias("child_count"),
         F.when(complete, F.size(F.array_distinct(parent_ids)).cast("long")).alias("parent_count"))
 
@@ -125,7 +129,8 @@ def absence_flags(reports: DataFrame, roster_rows: DataFrame) -> DataFrame:
     """
     members = roster_by_referral(roster_rows).withColumnRenamed(
         "id_visitation_referral", "serviceReferralId")
-    attendees = J.elements("visitAttendees", schemas.VISIT_ATTENDEES)
+    reports = reports.withColumn("_attendees", J.elements("visitAttendees", schemas.VISIT_ATTENDEES))
+    attendees = F.col("_attendees")
 
     def absent(m: Column) -> Column:
         return ~F.exists(attendees, lambda a: (a["attendeeFirstName"] == m["first_name"])
@@ -140,4 +145,4 @@ def absence_flags(reports: DataFrame, roster_rows: DataFrame) -> DataFrame:
     return joined.select(
         "*",
         C.flag_10(missed | parent_absent).alias("fl_any_parent_missed"),
-        C.flag_10(missed | any_absent).alias("fl_any_missed")).drop("members")
+        C.flag_10(missed | any_absent).alias("fl_any_missed")).drop("members", "_attendees")

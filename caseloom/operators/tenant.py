@@ -55,15 +55,17 @@ def excluded_ids(versions: DataFrame, tenant_ids: DataFrame, key: str = "id",
             .select(key))
 
 
-def not_in(rows: DataFrame, key: str, excluded: DataFrame, excluded_key: str = "id") -> DataFrame:
+def not_in(rows: DataFrame, key: str, excluded: DataFrame, excluded_key: str = "id",
+           nullable: bool = True) -> DataFrame:
     """``rows WHERE key NOT IN (excluded)`` with SQL's NULL rules, without a broadcast.
 
     A non-NULL key is kept when it is absent from ``excluded`` (a shuffled
-    anti-join); a NULL key is kept only when ``excluded`` is empty, which is
-    evaluated once as an uncorrelated EXISTS subquery.
+    anti-join).  When the key column may hold NULL, a NULL key is kept only
+    when ``excluded`` is empty, evaluated once as an uncorrelated EXISTS
+    subquery; pass ``nullable=False`` for keys the extract promises are filled.
     """
     ex = excluded.select(F.col(excluded_key).alias("_ex_key")).where(F.col("_ex_key").isNotNull())
-    guarded = rows.where(F.col(key).isNotNull() | ~ex.exists())
+    guarded = rows.where(F.col(key).isNotNull() | ~ex.exists()) if nullable else rows
     return guarded.join(ex, guarded[key] == ex["_ex_key"], "left_anti")
 
 

@@ -40,6 +40,23 @@ def drop_ever_deleted(df: DataFrame, history: DataFrame | None = None, key: str
     return df.join(ever_deleted_ids(source, key, deleted), key, "left_anti")
 
 
+def never_deleted(df: DataFrame, key: str = "id", deleted: str = "deletedAt") -> DataFrame:
+    """Rows of entities none of whose rows in ``df`` is deleted.
+
+    A window over the entity's versions (a handful of rows per key), so the
+    versions are shuffled once and not joined back to themselves.
+    """
+    mark = F.max(F.col(deleted).isNotNull()).over(Window.partitionBy(key))
+    return df.withColumn("_ever_deleted", mark).where(~F.col("_ever_deleted")).drop("_ever_deleted")
+
+
+def at_group_maximum(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Rows at their group's maximum of ``value`` (ties kept), for small groups such as one
+    referral's versions; a window, so the rows are not joined back to themselves."""
+    top = F.max(value).over(Window.partitionBy(*keys))
+    return df.withColumn("_top", top).where(F.col(value) == F.col("_top")).drop("_top")
+
+
 def version_rank(df: DataFrame, key: str = "id", order: str = "versionId",
                  name: str = "version_rank") -> DataFrame:
     """1, 2, ... by ascending ``order`` within each key."""

@@ -110,12 +110,12 @@ def latest_actor(stages: DataFrame, users: DataFrame, stage: int = config.STAGE_
     """Users on the latest-created stage of a type per (referral, organization); ties kept.
 
     Returns (referral, organization, user id, 'last, first').  The latest time
-    is an aggregate joined back on the pair, so no group is sorted whole.
+    is a window over the pair's stages of that type (a few rows per pair).
     """
     typed = stages.where(F.col("StageTypeId") == stage).select(
         referral, organization, "UserId", "createdAt")
-    latest = typed.groupBy(referral, organization).agg(F.max("createdAt").alias("_latest"))
-    on_latest = typed.join(latest, [referral, organization]).where(F.col("createdAt") == F.col("_latest"))
+    latest = F.max("createdAt").over(Window.partitionBy(referral, organization))
+    on_latest = typed.withColumn("_latest", latest).where(F.col("createdAt") == F.col("_latest"))
     named = on_latest.join(
         users.select(F.col("id").alias("UserId"), "firstName", "lastName"), "UserId", "inner")
     return named.select(

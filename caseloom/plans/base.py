@@ -93,7 +93,7 @@ def tenant_timeline_stages(stages: DataFrame, excluded: DataFrame) -> DataFrame:
 
 def tenant_visit_report_versions(reports: DataFrame, excluded: DataFrame) -> DataFrame:
     """Distinct raw report versions whose referral is not excluded, raw columns kept."""
-    return tenant.not_in(dedupe_copies(reports, "versionId"), "serviceReferralId", excluded)
+    return tenant.not_in(dedupe_copies(reports, "versionId"), "serviceReferralId", excluded, nullable=False)
 
 
 def tenant_visit_reports(reports: DataFrame, excluded: DataFrame) -> DataFrame:

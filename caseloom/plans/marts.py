@@ -50,8 +50,7 @@ def visitation_referral(referrals: DataFrame, stages: DataFrame, organizations:
                         contracts: DataFrame, users: DataFrame, reports: DataFrame) -> DataFrame:
     """One row per live ingested tenant referral (coordinator ties repeat it)."""
     excluded = tenant.excluded_ids(referrals, tenant.tenant_organization_ids(contracts))
-    live = tenant.not_in(versions.drop_ever_deleted(versions.live_ingested(referrals),
-                                                    history=referrals), "id", excluded)
+    live = tenant.not_in(versions.live_ingested(versions.never_deleted(referrals)), "id", excluded, nullable=False)
     profiled = R.array_profile(live)
 
     orgs = organizations.select("id", "name", "famlinkId")
@@ -204,7 +203,7 @@ def visitation_referral_action_log(referrals: DataFrame, stages: DataFrame, orga
     routers = workflow.router_ids(organizations, exclude=intake)
     source = versions.ingested(referrals)
     if scope_handoffs:
-        source = tenant.not_in(source, "id", excluded)
+        source = tenant.not_in(source, "id", excluded, nullable=False)
     derived = workflow.handoff_events(source, routers).select(
         F.col("id").alias("id_visitation_referral"), F.col("organizationId").alias("id_organization"),
         C.utc_date("previous_at").alias("dt_event"), F.col("previous_at").alias("_ts"),
@@ -248,29 +247,29 @@ def tenant_roster(referrals: DataFrame, contracts: DataFrame) -> DataFrame:
     return R.roster(tenant_live_versions(referrals, contracts))
 
 
-def guarded_milestones(reports: DataFrame, log: DataFrame, owners: DataFrame) -> DataFrame:
-    """Latest queued, accepted and scheduled times of the owning provider, kept when not after the visit.
+def guarded_milestones(owned: DataFrame, log: DataFrame) -> DataFrame:
+    """Adds the owning provider's latest queued, accepted and scheduled times, each kept only
+    when not after the visit.
 
-    ``reports`` holds (versionId, serviceReferralId, date, organizationId of
-    the owner at report time); ``log`` is the action log.  The latest time is
-    taken first and then tested against the visit date (taken as midnight),
-    so an earlier milestone that would pass the test is not used.
+    ``owned`` holds report rows with serviceReferralId, date and id_provider
+    (the owner at report time); ``log`` is the action log.  The latest time
+    is taken first and then tested against the visit date (taken as
+    midnight), so an earlier milestone that would pass the test is not used.
     """
     latest = (log.where(F.col("cd_event").isin(config.STAGE_QUEUED, config.STAGE_ACCEPTED, config.STAGE_SCHEDULED))
-              .groupBy("id_visitation_referral", "id_organization")
+              .groupBy(F.col("id_visitation_referral").alias("serviceReferralId"),
+                       F.col("id_organization").alias("id_provider"))
               .agg(*[F.max(F.when(F.col("cd_event") == e, F.col(c))).alias(n) for e, c, n in (
                   (config.STAGE_QUEUED, "dt_action", "_received"),
                   (config.STAGE_ACCEPTED, "dt_action", "_accepted"),
                   (config.STAGE_SCHEDULED, "dt_event", "_scheduled"))]))
-    joined = owners.join(
-        latest, (owners["serviceReferralId"] == latest["id_visitation_referral"])
-        & (owners["id_provider"] == latest["id_organization"]), "left")
+    joined = owned.join(latest, ["serviceReferralId", "id_provider"], "left")
     visit_midnight = F.to_timestamp(F.concat(F.col("date").cast("string"), F.lit("T00:00:00Z")))
-    return joined.select(
-        "versionId",
-        F.when(visit_midnight >= F.col("_received"), F.col("_received")).alias("dt_provider_received"),
-        F.when(visit_midnight >= F.col("_accepted"), F.col("_accepted")).alias("dt_provider_accepted"),
-        F.when(F.col("date") >= F.col("_scheduled"), F.col("_scheduled")).alias("dt_first_visit_scheduled"))
+    return joined.withColumns({
+        "dt_provider_received": F.when(visit_midnight >= F.col("_received"), F.col("_received")),
+        "dt_provider_accepted": F.when(visit_midnight >= F.col("_accepted"), F.col("_accepted")),
+        "dt_first_visit_scheduled": F.when(F.col("date") >= F.col("_scheduled"), F.col("_scheduled")),
+    }).drop("_received", "_accepted", "_scheduled")
 
 
 def owner_at_report_time(reports: DataFrame, tenant_versions: DataFrame, as_of: _dt.datetime) -> DataFrame:
@@ -326,27 +325,19 @@ def visit_report(referrals: DataFrame, reports: DataFrame, contracts: DataFrame,
     tenant_versions = base.tenant_service_referral_versions(referrals, contracts)
     current = versions.live_ingested(tenant_versions).select(
         F.col("id").alias("serviceReferralId"), F.col("serviceType"))
-    live = tenant.not_in(versions.live(dedupe_copies(reports, "versionId")), "serviceReferralId", excluded)
+    live = tenant.not_in(versions.live(dedupe_copies(reports, "versionId")), "serviceReferralId", excluded, nullable=False)
     live = live.join(current, "serviceReferralId", "inner")
 
-    owned = owner_at_report_time(live, tenant_versions, as_of)
-    guarded = guarded_milestones(live, action_log, owned.select(
-        "versionId", "serviceReferralId", "date", "id_provider"))
-    absence = R.absence_flags(live, tenant_roster(referrals, contracts)).select(
-        "versionId", "fl_any_parent_missed", "fl_any_missed")
-    checklist = visits.decode_checklist(live.select("versionId", "observations")).drop("observations")
-    travel = visits.leg_totals(visits.clean_legs(live.select("versionId", "id", "date", "transportDetails")))
+    # One pipeline over the report rows: row-local columns first, then joins
+    # to per-referral and per-(referral, provider) tables.
+    rows = visits.decode_checklist(live).withColumn("_travel", visits.leg_summary())
+    rows = R.absence_flags(rows, tenant_roster(referrals, contracts))
+    rows = guarded_milestones(owner_at_report_time(rows, tenant_versions, as_of), action_log)
     referral_cols = referral_mart.select(
         F.col("id_visitation_referral").alias("serviceReferralId"), "cd_region", "region", "cd_office", "office",
         "id_worker", "worker_name", "parent_count", "child_count").distinct()
     outcome = outcome_per_referral(cre).withColumnRenamed("id_visitation_referral", "serviceReferralId")
-
-    rows = (owned.join(guarded, "versionId", "left")
-            .join(absence, "versionId", "left")
-            .join(checklist, "versionId", "left")
-            .join(travel.drop("id", "legs"), "versionId", "left")
-            .join(referral_cols, "serviceReferralId", "left")
-            .join(outcome, "serviceReferralId", "left"))
+    rows = rows.join(referral_cols, "serviceReferralId", "left").join(outcome, "serviceReferralId", "left")
     if assignments is not None:
         rows = rows.join(supervisors(assignments, users), "versionId", "left")
     else:
@@ -368,8 +359,8 @@ def visit_report(referrals: DataFrame, reports: DataFrame, contracts: DataFrame,
         modality.alias("cd_visit_modality"), C.decode(modality, sorted(labels.items())).alias("visit_modality"),
         C.flag_10(virtual).alias("fl_virtual"), C.flag_10(~virtual).alias("fl_in_person"),
         "fl_any_parent_missed", "fl_any_missed", *visits.checklist_columns(),
-        F.col("travel_distance").alias("travel_distance_child_to_visit"),
-        F.col("travel_duration").cast("int").alias("travel_duration_child_to_visit"),
+        F.col("_travel.travel_distance").alias("travel_distance_child_to_visit"),
+        F.col("_travel.travel_duration").cast("int").alias("travel_duration_child_to_visit"),
         "parent_count", "child_count",
         C.encode("state", config.REPORT_STATE_CODES).alias("cd_status"), F.col("state").alias("status"),
         C.flag_10(F.col("state") == "approved").alias("fl_approved"),
@@ -430,7 +421,7 @@ def visit_report_participant(referrals: DataFrame, reports: DataFrame, contracts
     excluded = base.excluded_referral_ids(referrals, contracts)
     tenant_current = tenant_live_versions(referrals, contracts)
     kinds = tenant_current.select(F.col("id").alias("serviceReferralId"), "serviceType", "formVersion")
-    people = tenant.not_in(attendees(reports), "serviceReferralId", excluded)
+    people = tenant.not_in(attendees(reports), "serviceReferralId", excluded, nullable=False)
     people = people.join(kinds.where(F.col("formVersion") == "Ingested").drop("formVersion"),
                          "serviceReferralId", "inner")
     linked = link_by_name(people, R.roster(tenant_current), match_role=True)

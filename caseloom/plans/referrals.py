@@ -91,9 +91,9 @@ def visitation_referral_provider(referrals: DataFrame, stages: DataFrame, organi
     never deleted among their ingested versions.
     """
     excluded = tenant.excluded_ids(referrals, tenant.tenant_organization_ids(contracts))
-    ing = tenant.not_in(versions.ingested(referrals), "id", excluded)
-    ing = versions.drop_ever_deleted(ing)
-    last = versions.extreme_per_group(ing, ["id", "organizationId"], "updatedAt")
+    ing = versions.never_deleted(versions.ingested(referrals))
+    ing = tenant.not_in(ing, "id", excluded, nullable=False)
+    last = versions.at_group_maximum(ing, ["id", "organizationId"], "updatedAt")
 
     orgs = organizations.select("id", "name", "famlinkId")
     routers = orgs.select(F.col("id").alias("routingOrganizationId"),
