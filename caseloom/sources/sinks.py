@@ -83,9 +83,10 @@ def read_snapshot(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 def export_csv(df: DataFrame, path: str, sep: str = ",", null_value: str = "NA",
                header: bool = True) -> str:
-    """Delimited text export (a folder of part files, one per task)."""
+    """Delimited text export (a folder of part files, one per task); values keep their spaces."""
     (df.write.mode("overwrite").option("header", header).option("sep", sep)
      .option("nullValue", null_value).option("emptyValue", "").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
     return path
 

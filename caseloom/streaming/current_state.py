@@ -5,9 +5,11 @@ the highest ``versionId`` seen so far (``max_by`` is idempotent, so replayed
 rows change nothing).  The aggregation's state and the source progress live
 in the query's checkpoint, so a restart resumes where the last committed
 micro-batch ended.  Each micro-batch merges the ids it changed into the state
-table with copy-on-write: the new table version is the previous one without
-those ids plus their new rows, written to a folder named by the batch id, so
-a replayed batch rewrites the same folder with the same rows.
+table with copy-on-write: the new version keeps, per id, the highest version
+among the previous table and the changed rows, and is published by a commit
+record written after the data.  Merging is idempotent and order-independent,
+so replays, restarts and even a fresh checkpoint over the same state table
+give the same rows.  One writer per state table is assumed.
 """
 
 from __future__ import annotations
@@ -50,30 +52,32 @@ def _state_schema() -> T.StructType:
 def _merge_batch(state_root: str):
     def merge(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        previous = _latest_state_folder(spark, state_root, before=batch_id)
-        if previous is None:
-            merged = changed
-        else:
-            old = spark.read.schema(_state_schema()).parquet(previous)
-            merged = old.join(changed.select("id"), "id", "left_anti").unionByName(changed)
-        folder = f"{state_root}/data/batch={batch_id:012d}"
+        seq, previous = _latest_commit(spark, state_root)
+        rows = changed
+        if previous is not None:
+            rows = spark.read.schema(_state_schema()).parquet(previous).unionByName(changed)
+        # Keep, per id, the row with the highest version: replaying a batch, or
+        # merging onto a state that already holds newer versions, changes nothing.
+        payload = F.struct(*[F.col(c) for c in STATE_COLUMNS[1:]])
+        merged = (rows.groupBy("id").agg(F.max_by(payload, F.col("version_id")).alias("_row"))
+                  .select("id", "_row.*"))
+        nxt = seq + 1
+        folder = f"{state_root}/data/seq={nxt:012d}"
         merged.write.mode("overwrite").parquet(folder)
         # The commit record is written only after the data folder is complete.
-        marker = spark.createDataFrame([(batch_id, folder)], "batch long, path string")
-        marker.write.mode("overwrite").parquet(f"{state_root}/_commits/batch={batch_id:012d}")
+        marker = spark.createDataFrame([(nxt, folder, batch_id)], "seq long, path string, batch long")
+        marker.write.mode("overwrite").parquet(f"{state_root}/_commits/seq={nxt:012d}")
     return merge
 
 
-def _latest_state_folder(spark: SparkSession, state_root: str, before: int | None = None) -> str | None:
-    """Folder of the latest committed state version (optionally before a batch id)."""
+def _latest_commit(spark: SparkSession, state_root: str) -> tuple[int, str | None]:
+    """(sequence number, folder) of the latest committed state version; (0, None) when none."""
     try:
-        commits = spark.read.schema("batch long, path string").parquet(f"{state_root}/_commits")
-        if before is not None:
-            commits = commits.where(F.col("batch") < before)
-        latest = commits.orderBy(F.col("batch").desc()).limit(1).collect()
+        commits = spark.read.schema("seq long, path string, batch long").parquet(f"{state_root}/_commits")
+        latest = commits.orderBy(F.col("seq").desc()).limit(1).collect()
     except AnalysisException:
-        return None
-    return latest[0]["path"] if latest else None
+        return 0, None
+    return (latest[0]["seq"], latest[0]["path"]) if latest else (0, None)
 
 
 def run_current_state(spark: SparkSession, source_glob: str, state_root: str, checkpoint: str,
@@ -92,7 +96,7 @@ def run_current_state(spark: SparkSession, source_glob: str, state_root: str, ch
 
 def current_state(spark: SparkSession, state_root: str) -> DataFrame:
     """Referrals whose highest version is current and not deleted, from the latest state version."""
-    folder = _latest_state_folder(spark, state_root)
+    _, folder = _latest_commit(spark, state_root)
     if folder is None:
         return spark.createDataFrame([], _state_schema()).select(*OUTPUT_COLUMNS)
     state = spark.read.schema(_state_schema()).parquet(folder)
