@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -145,3 +145,22 @@ def whole_years_between(later: str | Column, earlier: str | Column) -> Column:
     before_anniversary = (F.month(a) < F.month(b)) | (
         (F.month(a) == F.month(b)) & (F.dayofmonth(a) < F.dayofmonth(b)))
     return (years - F.when(before_anniversary, 1).otherwise(0)).cast("int")
+
+
+# ---------------------------------------------------------------- whole frames
+
+def apply_to_columns(df: DataFrame, fn, *, prefix: str | None = None,
+                     types: Sequence[type] | None = None) -> DataFrame:
+    """Apply ``fn(column)`` to every column chosen by name prefix and/or data type.
+
+    The selection reads ``df.schema``; the result is one projection, so the
+    expressions stay inside a single generated stage.
+    """
+    chosen = {}
+    for field in df.schema.fields:
+        if prefix is not None and not field.name.startswith(prefix):
+            continue
+        if types is not None and not isinstance(field.dataType, tuple(types)):
+            continue
+        chosen[field.name] = fn(F.col(field.name))
+    return df.withColumns(chosen) if chosen else df

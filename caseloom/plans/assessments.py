@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from caseloom import config
 from caseloom.functions import columns as C
@@ -178,31 +179,30 @@ def assessment_common(forms: DataFrame, cases: DataFrame, drop_deleted: bool = T
             .join(sheets, "id_case", "left"))
     sheet, eoi = F.col("_sheet"), F.col("EndOfIntervention")
 
-    def text(c: Column) -> Column:
-        return C.squish(c)
-
     def lowered(c: Column) -> Column:
-        return text(F.lower(F.nullif(c, F.lit(""))))
+        return F.lower(F.nullif(c, F.lit("")))
 
-    return rows.select(
-        text(F.col("id_case")).alias("id_case"), "id_organization",
+    wide = rows.select(
+        "id_case", "id_organization",
         F.lit(None).cast("date").alias("dt_submitted"),
-        text(sheet["ReferralID"]).alias("id_referral"),
+        sheet["ReferralID"].alias("id_referral"),
         lowered(sheet["Family"]).alias("tx_case_name"), lowered(sheet["Office"]).alias("tx_office"),
-        text(sheet["Agency"]).alias("tx_therapist_organization"), text(sheet["Provider"]).alias("tx_therapist"),
-        text(sheet["ServiceType"]).alias("tx_service_code"),
+        sheet["Agency"].alias("tx_therapist_organization"), sheet["Provider"].alias("tx_therapist"),
+        sheet["ServiceType"].alias("tx_service_code"),
         C.safe_date(sheet["DateReferral"]).alias("dt_referral_received"),
         C.safe_date(sheet["DateFirstMeeting"]).alias("dt_iff"),
         "dt_fpc", "dt_trans", "dt_eoi",
         sheet["NumCaregivers"].alias("int_caregiver_count"), sheet["NumChildren"].alias("int_child_count"),
-        text(sheet["ReasonForServiceReferral"]).alias("tx_reason_for_referral"),
-        text(eoi["ReasonForEOI"]).alias("tx_reason_for_eoi"),
-        text(eoi["NotCompleted"]).alias("tx_reason_for_not_completed"),
-        text(_joined_list(eoi["Community"])).alias("tx_natural_resources"),
-        text(_joined_list(eoi["Additional"])).alias("tx_additional_supports"),
+        sheet["ReasonForServiceReferral"].alias("tx_reason_for_referral"),
+        eoi["ReasonForEOI"].alias("tx_reason_for_eoi"),
+        eoi["NotCompleted"].alias("tx_reason_for_not_completed"),
+        _joined_list(eoi["Community"]).alias("tx_natural_resources"),
+        _joined_list(eoi["Additional"]).alias("tx_additional_supports"),
         C.safe_date(sheet["DateFPC"]).alias("dt_fpc_facesheet"),
         C.safe_date(sheet["DateTrans"]).alias("dt_trans_facesheet"),
         C.safe_date(sheet["DateEnd"]).alias("dt_end_facesheet"))
+    # every text column is whitespace-squished, as the delivered table always was
+    return C.apply_to_columns(wide, C.squish, types=[T.StringType])
 
 
 def case_level_common(forms: DataFrame, cases: DataFrame) -> DataFrame:
