@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseloom.plans import (assessments, audits, base, episodes, incidents, marts, providers, referrals,
-                            refresh, visits)
+from caseloom.plans import (assessments, audits, base, episodes, incidents, marts, metrics, providers,
+                            referrals, refresh, visits)
 from caseloom.streaming import current_state
 from caseloom.session import as_of, run_folder
 from caseloom.sources.readers import RawTables
@@ -392,3 +392,17 @@ def referral_current_state_stream(spark: SparkSession, source_dir: str) -> DataF
     source = f"{source_dir.rstrip('/')}/[s]ervice_referrals.parquet"
     current_state.run_current_state(spark, source, f"{folder}/state", f"{folder}/checkpoint")
     return current_state.current_state(spark, f"{folder}/state")
+
+
+# ------------------------------------------------------------------ operational measures
+
+def provider_response_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metrics.provider_response_times(visitation_referral_provider(spark, source_dir))
+
+
+def visit_attendance_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metrics.visit_attendance_summary(_raw(spark, source_dir).visit_reports)
+
+
+def episode_visit_timeliness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metrics.episode_visit_timeliness(child_removal_episode(spark, source_dir))

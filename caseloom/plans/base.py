@@ -18,8 +18,10 @@ def dedupe_copies(df: DataFrame, key: str) -> DataFrame:
     """Drop rows delivered twice.
 
     The extracts promise that rows sharing ``key`` are identical copies, so
-    deduplicating on the key alone equals a whole-row DISTINCT while shuffling
-    only one long column's hash.
+    deduplicating on the key alone equals a whole-row DISTINCT, while the
+    columns a plan does not use are still pruned from the scan.  Callers apply
+    their row filters first, so the filters reach the scan and fewer rows are
+    shuffled.
     """
     return df.dropDuplicates([key])
 

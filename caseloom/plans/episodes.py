@@ -36,7 +36,7 @@ def referral_end_dates(referrals: DataFrame, stages: DataFrame, stage_types: Dat
         "id", "startDate", "endDate", "createdAt", "referralState")
     types = stage_types.select(F.col("id").alias("StageTypeId"), F.col("defaultOrder"),
                                F.col("name").alias("_type_name"))
-    typed = (dedupe_copies(stages, "id").where(F.col("deletedAt").isNull())
+    typed = (dedupe_copies(stages.where(F.col("deletedAt").isNull()), "id")
              .select(F.col("id").alias("_stage_id"), F.col("ServiceReferralId").alias("id"), "StageTypeId",
                      "isEdit", "timestamp")
              .join(types, "StageTypeId", "inner"))
@@ -148,7 +148,7 @@ def child_first_contact(children: DataFrame, reports: DataFrame) -> DataFrame:
     Attendees are matched to the referral's children by exact first and last
     name; 'Parent' and 'Sibling' reports count as attended.
     """
-    live = (versions.live(dedupe_copies(reports, "versionId"))
+    live = (dedupe_copies(versions.live(reports), "versionId")
             .where(F.col("state") == "approved")
             .select(F.col("serviceReferralId").alias("id_visitation_referral"), F.col("id").alias("id_visit"),
                     F.col("date").alias("dt_visit"), "virtual", "reportType",
@@ -279,7 +279,7 @@ def supervision_changes(cre: DataFrame, referrals: DataFrame,
         F.col("id").alias("id_visitation_referral"), F.col("levelOfSupervision").alias("supervision_level_referral"))
     episodes = cre.select("id_child_removal_episode", "id_visitation_referral", "dt_start",
                           "dt_referral_resolved").join(planned, "id_visitation_referral", "left")
-    live = versions.live(dedupe_copies(reports, "versionId")).where(F.col("visitType").isNotNull())
+    live = dedupe_copies(versions.live(reports).where(F.col("visitType").isNotNull()), "versionId")
     firsts = (live.groupBy(F.col("serviceReferralId").alias("id_visitation_referral"),
                            F.col("visitType").alias("supervision_level_report"))
               .agg(F.min("id").alias("id_report")))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from caseloom import config
 from caseloom.functions import columns as C
-from caseloom.operators import tenant, versions
+from caseloom.operators import versions
 from caseloom.operators.roster import roster
 from caseloom.plans import base
 from caseloom.plans.providers import external_provider_id, provider_directory
@@ -26,20 +26,23 @@ REPORT_COLUMNS = (
     "contact_method", "submitted_by_name", "approved_by_name", "dt_approved")
 
 
-def _tenant_incidents(incidents: DataFrame, referrals: DataFrame, contracts: DataFrame) -> DataFrame:
-    excluded = base.excluded_referral_ids(referrals, contracts)
+def _tenant_incidents(incidents: DataFrame, referrals: DataFrame, contracts: DataFrame,
+                      excluded: DataFrame | None = None) -> DataFrame:
+    if excluded is None:
+        excluded = base.excluded_referral_ids(referrals, contracts)
     return base.tenant_incident_report_rows(incidents, excluded)
 
 
 def incident_report(incidents: DataFrame, referrals: DataFrame, organizations: DataFrame,
-                    contracts: DataFrame, users: DataFrame, draft: bool = False) -> DataFrame:
+                    contracts: DataFrame, users: DataFrame, draft: bool = False,
+                    excluded: DataFrame | None = None) -> DataFrame:
     """Incidents on live ingested tenant referrals with provider, case, staff and user names.
 
     ``draft=True`` gives the unfinished variant: any form version of the
     referral's live versions, owned by any organization, with the provider
     taken from the whole organization table.
     """
-    rows = _tenant_incidents(incidents, referrals, contracts)
+    rows = _tenant_incidents(incidents, referrals, contracts, excluded)
     if draft:
         current = versions.live(referrals)
         directory_source = organizations

@@ -35,7 +35,7 @@ def tenant_live_versions(referrals: DataFrame, contracts: DataFrame) -> DataFram
 
 def report_counts(reports: DataFrame) -> DataFrame:
     """Per referral: approved live report count, attended count and first attended visit date."""
-    approved = (versions.live(dedupe_copies(reports, "versionId"))
+    approved = (dedupe_copies(versions.live(reports), "versionId")
                 .where(F.col("state") == "approved"))
     attended = F.col("reportType").isin("Parent", "Sibling")
     return approved.groupBy(F.col("serviceReferralId").alias("id")).agg(
@@ -47,9 +47,11 @@ def report_counts(reports: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- referral mart
 
 def visitation_referral(referrals: DataFrame, stages: DataFrame, organizations: DataFrame,
-                        contracts: DataFrame, users: DataFrame, reports: DataFrame) -> DataFrame:
+                        contracts: DataFrame, users: DataFrame, reports: DataFrame,
+                        excluded: DataFrame | None = None) -> DataFrame:
     """One row per live ingested tenant referral (coordinator ties repeat it)."""
-    excluded = tenant.excluded_ids(referrals, tenant.tenant_organization_ids(contracts))
+    if excluded is None:
+        excluded = tenant.excluded_ids(referrals, tenant.tenant_organization_ids(contracts))
     live = tenant.not_in(versions.live_ingested(versions.never_deleted(referrals)), "id", excluded, nullable=False)
     profiled = R.array_profile(live)
 
@@ -58,7 +60,7 @@ def visitation_referral(referrals: DataFrame, stages: DataFrame, organizations:
                           F.col("name").alias("routing_organization_name"))
     providers = orgs.select(F.col("id").alias("organizationId"), F.col("name").alias("provider_name"),
                             "famlinkId")
-    st = dedupe_copies(stages, "id").where(F.col("ServiceReferralId").isNotNull())
+    st = dedupe_copies(stages.where(F.col("ServiceReferralId").isNotNull()), "id")
     marks = (workflow.milestones(st)
              .withColumnRenamed("ServiceReferralId", "id").withColumnRenamed("OrganizationId", "organizationId"))
     coordinators = workflow.latest_actor(st, users).select(
@@ -183,14 +185,15 @@ def emergent_destinations(routes: DataFrame, all_regions: bool) -> DataFrame:
 
 def visitation_referral_action_log(referrals: DataFrame, stages: DataFrame, organizations: DataFrame,
                                    contracts: DataFrame, routes: DataFrame, stage_types: DataFrame,
-                                   scope_handoffs: bool = False) -> DataFrame:
+                                   scope_handoffs: bool = False, excluded: DataFrame | None = None) -> DataFrame:
     """Recorded stages plus derived handoff (queued) events, recoded and ranked in workflow order.
 
     Handoffs come from every tenant's ingested versions unless ``scope_handoffs``
     keeps only referrals the tenant owned; 72-hour intake organizations do not
     count as routers here, and their Received stage is reported as queued.
     """
-    excluded = base.excluded_referral_ids(referrals, contracts)
+    if excluded is None:
+        excluded = base.excluded_referral_ids(referrals, contracts)
     kept = tenant.not_in(dedupe_copies(stages, "id"), "ServiceReferralId", excluded)
     recorded = kept.select(
         F.col("ServiceReferralId").alias("id_visitation_referral"),
@@ -313,7 +316,8 @@ def _clock_timestamp(day: str, clock: str) -> Column:
 
 def visit_report(referrals: DataFrame, reports: DataFrame, contracts: DataFrame, users: DataFrame,
                  referral_mart: DataFrame, action_log: DataFrame, cre: DataFrame,
-                 as_of: _dt.datetime, assignments: DataFrame | None = None) -> DataFrame:
+                 as_of: _dt.datetime, assignments: DataFrame | None = None,
+                 excluded: DataFrame | None = None) -> DataFrame:
     """One row per live report version of a live ingested tenant referral.
 
     Adds the provider owning the referral at report time and that provider's
@@ -321,11 +325,12 @@ def visit_report(referrals: DataFrame, reports: DataFrame, contracts: DataFrame,
     report versions, when given), absence flags, the checklist, travel totals,
     labels and the referral's lowest 72-hour outcome code.
     """
-    excluded = base.excluded_referral_ids(referrals, contracts)
+    if excluded is None:
+        excluded = base.excluded_referral_ids(referrals, contracts)
     tenant_versions = base.tenant_service_referral_versions(referrals, contracts)
     current = versions.live_ingested(tenant_versions).select(
         F.col("id").alias("serviceReferralId"), F.col("serviceType"))
-    live = tenant.not_in(versions.live(dedupe_copies(reports, "versionId")), "serviceReferralId", excluded, nullable=False)
+    live = tenant.not_in(dedupe_copies(versions.live(reports), "versionId"), "serviceReferralId", excluded, nullable=False)
     live = live.join(current, "serviceReferralId", "inner")
 
     # One pipeline over the report rows: row-local columns first, then joins
@@ -377,7 +382,7 @@ def visit_report(referrals: DataFrame, reports: DataFrame, contracts: DataFrame,
 
 def attendees(reports: DataFrame) -> DataFrame:
     """Distinct attendees of each live report version."""
-    return versions.live(dedupe_copies(reports, "versionId")).select(
+    return dedupe_copies(versions.live(reports), "versionId").select(
         "id", "versionId", "serviceReferralId", "reportType", "cancellationType", "causedBy",
         F.inline(J.elements("visitAttendees", schemas.VISIT_ATTENDEES))).select(
         "id", "versionId", "serviceReferralId", "reportType", "cancellationType", "causedBy",
@@ -416,9 +421,10 @@ def attendee_roster_links(referrals: DataFrame, reports: DataFrame) -> DataFrame
 
 
 def visit_report_participant(referrals: DataFrame, reports: DataFrame, contracts: DataFrame,
-                             participant_mart: DataFrame) -> DataFrame:
+                             participant_mart: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
     """Distinct attendees of live reports on live ingested tenant referrals, linked to the roster."""
-    excluded = base.excluded_referral_ids(referrals, contracts)
+    if excluded is None:
+        excluded = base.excluded_referral_ids(referrals, contracts)
     tenant_current = tenant_live_versions(referrals, contracts)
     kinds = tenant_current.select(F.col("id").alias("serviceReferralId"), "serviceType", "formVersion")
     people = tenant.not_in(attendees(reports), "serviceReferralId", excluded, nullable=False)

@@ -18,7 +18,7 @@ from caseloom.plans.base import dedupe_copies
 
 
 def _stages(stages: DataFrame) -> DataFrame:
-    return dedupe_copies(stages, "id").where(F.col("ServiceReferralId").isNotNull())
+    return dedupe_copies(stages.where(F.col("ServiceReferralId").isNotNull()), "id")
 
 
 def ever_deleted_referrals(referrals: DataFrame) -> DataFrame:
@@ -83,14 +83,16 @@ def famlink_part(famlink: str, part: int):
 
 
 def visitation_referral_provider(referrals: DataFrame, stages: DataFrame, organizations: DataFrame,
-                                 contracts: DataFrame, users: DataFrame) -> DataFrame:
+                                 contracts: DataFrame, users: DataFrame,
+                                 excluded: DataFrame | None = None) -> DataFrame:
     """Which provider received each referral, when, and whether it accepted it.
 
     One row per (referral, holding organization) from that pair's last-updated
     ingested versions (ties kept), for referrals the tenant owns and that were
     never deleted among their ingested versions.
     """
-    excluded = tenant.excluded_ids(referrals, tenant.tenant_organization_ids(contracts))
+    if excluded is None:
+        excluded = tenant.excluded_ids(referrals, tenant.tenant_organization_ids(contracts))
     ing = versions.never_deleted(versions.ingested(referrals))
     ing = tenant.not_in(ing, "id", excluded, nullable=False)
     last = versions.at_group_maximum(ing, ["id", "organizationId"], "updatedAt")

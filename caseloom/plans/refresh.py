@@ -62,12 +62,14 @@ def base_layer_refresh(spark: SparkSession, r: RawTables, root: str, as_of: _dt.
 
 def mart_refresh(spark: SparkSession, r: RawTables, root: str, as_of: _dt.datetime,
                  run_id: str | None = None, assignments: DataFrame | None = None,
-                 extra: dict[str, Callable[[], DataFrame]] | None = None) -> DataFrame:
+                 extra: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> DataFrame:
     """Rebuild every mart in dependency order as one published run.
 
     Upstream marts are written first and read back from their run folder by
-    the marts that depend on them.  ``extra`` adds marts built from inputs the
-    caller supplies (for example county bridges or incident actions).
+    the marts that depend on them, and the exclusion set is staged once.
+    ``extra`` adds marts built from inputs the caller supplies (for example
+    county bridges or incident actions); each builder receives the written
+    incident mart.
     """
     run = run_id or sinks.new_run_id()
     entries: list[tuple[str, int, str]] = []
@@ -77,6 +79,11 @@ def mart_refresh(spark: SparkSession, r: RawTables, root: str, as_of: _dt.dateti
         entries.append((name, sinks.count_written(spark, path), path))
         return spark.read.parquet(path).drop("dt_view_refreshed")
 
+    # The exclusion set feeds nearly every mart: compute it once per run.
+    staged = f"{root.rstrip('/')}/_staging/run={run}/excluded_referral_ids"
+    base.excluded_referral_ids(r.service_referrals, r.organization_contracts).write.mode("overwrite").parquet(staged)
+    excluded = spark.read.parquet(staged)
+
     cre = put("child_referral_episode", episodes.child_referral_episode(
         r.service_referrals, r.organization_contracts, r.referral_routes, r.timeline_stages,
         r.stage_types, r.visit_reports, as_of))
@@ -85,30 +92,32 @@ def mart_refresh(spark: SparkSession, r: RawTables, root: str, as_of: _dt.dateti
         episodes.child_removal_supervision_level(cre, r.service_referrals, r.visit_reports))
     referral_mart = put("visitation_referral", marts.visitation_referral(
         r.service_referrals, r.timeline_stages, r.organizations, r.organization_contracts, r.staff_users,
-        r.visit_reports))
+        r.visit_reports, excluded=excluded))
     put("visitation_referral_provider", referrals.visitation_referral_provider(
-        r.service_referrals, r.timeline_stages, r.organizations, r.organization_contracts, r.staff_users))
+        r.service_referrals, r.timeline_stages, r.organizations, r.organization_contracts, r.staff_users,
+        excluded=excluded))
     participants = put("visitation_referral_participant", marts.visitation_referral_participant(
         r.service_referrals, r.organization_contracts))
     log = put("visitation_referral_action_log", marts.visitation_referral_action_log(
         r.service_referrals, r.timeline_stages, r.organizations, r.organization_contracts,
-        r.referral_routes, r.stage_types))
+        r.referral_routes, r.stage_types, excluded=excluded))
     put("visit_report", marts.visit_report(
         r.service_referrals, r.visit_reports, r.organization_contracts, r.staff_users, referral_mart, log,
-        cre, as_of, assignments))
+        cre, as_of, assignments, excluded=excluded))
     put("visit_report_participant", marts.visit_report_participant(
-        r.service_referrals, r.visit_reports, r.organization_contracts, participants))
+        r.service_referrals, r.visit_reports, r.organization_contracts, participants, excluded=excluded))
     put("transport_detail", visits.transport_detail(
-        r.visit_reports, r.service_referrals, r.organization_contracts, r.staff_users))
+        r.visit_reports, r.service_referrals, r.organization_contracts, r.staff_users, excluded=excluded))
     put("provider_directory", providers.provider_directory(r.organizations, r.organization_contracts))
     put("provider_office_lookup", providers.provider_office_lookup(r.service_referrals, r.organization_contracts))
     put("provider_region_lookup", providers.provider_region_lookup(r.service_referrals, r.organization_contracts))
     incident_mart = put("incident_report", incidents.incident_report(
-        r.incident_reports, r.service_referrals, r.organizations, r.organization_contracts, r.staff_users))
+        r.incident_reports, r.service_referrals, r.organizations, r.organization_contracts, r.staff_users,
+        excluded=excluded))
     put("incident_report_participant", incidents.incident_report_participant(
         r.incident_parties, incident_mart, r.service_referrals))
     for name, build in (extra or {}).items():
-        put(name, build())
+        put(name, build(incident_mart))
     listing = sinks.manifest(spark, entries, as_of)
     sinks.publish(listing, root, run)
     return listing.select("table_name", "row_count")

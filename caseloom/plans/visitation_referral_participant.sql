@@ -1,0 +1,70 @@
+-- Reconciled roster of live ingested tenant versions with the first listed safety issue per person and role.
+WITH tenant_orgs AS (
+  SELECT contractedOrganizationId AS id FROM organization_contracts WHERE contractOwnerId = 21
+), live AS (
+  SELECT * FROM service_referrals
+  WHERE isCurrentVersion AND deletedAt IS NULL AND formVersion = 'Ingested'
+    AND organizationId IN (SELECT id FROM tenant_orgs)
+), kids AS (
+  SELECT id, unnest(CAST(childDetails AS JSON[])) AS e FROM live
+  WHERE json_valid(childDetails) AND json_type(childDetails) = 'ARRAY'
+), adults AS (
+  SELECT id, unnest(CAST(parentGuardianDetails AS JSON[])) AS e FROM live
+  WHERE json_valid(parentGuardianDetails) AND json_type(parentGuardianDetails) = 'ARRAY'
+), roster AS (
+  SELECT id AS id_visitation_referral, e->>'childFamlinkPersonID' AS id_person,
+         e->>'childFirstName' AS first_name, e->>'childLastName' AS last_name, 'Child' AS role, 1 AS cd_role,
+         CASE WHEN regexp_full_match(e->>'childOpd', '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN CAST(try_strptime(e->>'childOpd', '%Y-%m-%d') AS DATE) END AS dt_opd
+  FROM kids
+  UNION
+  SELECT id, e->>'parentGuardianId', e->>'parentGuardianFirstName', e->>'parentGuardianLastName',
+         'Parent', 2, CAST(NULL AS DATE)
+  FROM adults
+), kept AS (
+  SELECT * FROM roster WHERE id_person IS NOT NULL AND id_person <> ''
+), stats AS (
+  SELECT id_visitation_referral, id_person, count(*) AS n,
+         min(CASE WHEN role = 'Child' THEN dt_opd END) AS child_opd
+  FROM kept GROUP BY 1, 2
+), people AS (
+  SELECT DISTINCT k.id_visitation_referral, k.id_person, k.first_name, k.last_name,
+         CASE WHEN k.role = 'Parent' AND s.n > 1 AND s.child_opd IS NOT NULL THEN 'Child' ELSE k.role END AS role,
+         CASE WHEN k.role = 'Parent' AND s.n > 1 AND s.child_opd IS NOT NULL THEN 1 ELSE k.cd_role END AS cd_role,
+         CASE WHEN k.role = 'Parent' AND s.n > 1 AND s.child_opd IS NOT NULL THEN s.child_opd ELSE k.dt_opd END AS dt_opd
+  FROM kept k JOIN stats s USING (id_visitation_referral, id_person)
+), issue_rows AS (
+  SELECT id, versionId, safetyIssuesExplanation,
+         unnest(CAST(safetyIssues AS JSON[])) AS e,
+         generate_subscripts(CAST(safetyIssues AS JSON[]), 1) AS pos
+  FROM service_referrals
+  WHERE isCurrentVersion AND deletedAt IS NULL AND formVersion = 'Ingested'
+    AND json_valid(safetyIssues) AND json_type(safetyIssues) = 'ARRAY'
+), issues AS (
+  SELECT * FROM (
+    SELECT id AS id_visitation_referral, e->>'issueExhibitorId' AS id_person, e->>'issueExhibitorRole' AS role,
+           e, safetyIssuesExplanation,
+           row_number() OVER (PARTITION BY id, e->>'issueExhibitorId', e->>'issueExhibitorRole'
+                              ORDER BY versionId, pos) AS rn
+    FROM issue_rows WHERE e->>'issueExhibitorId' IS NOT NULL) x
+  WHERE rn = 1
+)
+SELECT concat_ws('_', p.id_person, CAST(p.id_visitation_referral AS VARCHAR), CAST(p.cd_role AS VARCHAR))
+         AS id_visitation_referral_participant,
+       p.id_visitation_referral, TRY_CAST(p.id_person AS BIGINT) AS id_person,
+       coalesce(p.first_name, '') || ' ' || coalesce(p.last_name, '') AS participant_name,
+       p.cd_role, p.role, p.dt_opd,
+       CASE WHEN (i.e->>'angerOutbursts') = 'true' THEN 1 ELSE 0 END AS fl_safety_issue_anger_outburst,
+       CASE WHEN (i.e->>'inappropriateTouching') = 'true' THEN 1 ELSE 0 END AS fl_safety_issue_inappropriate_touch,
+       CASE WHEN (i.e->>'inappropriateConversation') = 'true' THEN 1 ELSE 0 END AS fl_safety_issue_inappropriate_conversation,
+       CASE WHEN (i.e->>'substanceAbuse') = 'true' THEN 1 ELSE 0 END AS fl_safety_issue_substance_abuse,
+       CASE WHEN (i.e->>'leaveWithChild') = 'true' THEN 1 ELSE 0 END AS fl_safety_issue_try_to_leave,
+       CASE WHEN (i.e->>'threateningBehavior') = 'true' THEN 1 ELSE 0 END AS fl_safety_issue_threatening_behavior,
+       CASE WHEN (i.e->>'medicallyComplex') = 'true' THEN 1 ELSE 0 END AS fl_safety_issue_medically_complex,
+       CASE WHEN (i.e->>'restrainingOrder') = 'true' THEN 1 ELSE 0 END AS fl_safety_issue_no_contact_order,
+       CASE WHEN (i.e->>'domesticViolence') = 'true' THEN 1 ELSE 0 END AS fl_safety_issue_dv,
+       CASE WHEN (i.e->>'other') = 'true' THEN 1 ELSE 0 END AS fl_safety_issue_other,
+       i.safetyIssuesExplanation AS safety_issue_explanation
+FROM people p
+LEFT JOIN issues i ON p.id_visitation_referral = i.id_visitation_referral AND p.id_person = i.id_person
+                  AND p.role = i.role

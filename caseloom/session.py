@@ -1,9 +1,10 @@
 """Session settings and shared locations used by the jobs.
 
-Jobs never pick a machine-local folder: snapshots, quarantine tables and
-streaming progress live under the shared folder the cluster names in
-``spark.checkpoint.dir`` (or under ``caseloom.outputDir`` when a deployment
-sets one).  Only the caller that owns the session may set these.
+Jobs never pick a machine-local folder of their own: snapshots, quarantine
+tables and streaming progress live under ``caseloom.outputDir`` when a
+deployment sets one, else under the shared folder the cluster names in
+``spark.checkpoint.dir``, else under the session's table warehouse.  Only the
+caller that owns the session sets these.
 """
 
 from __future__ import annotations
@@ -50,16 +51,19 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Shared folder for tables the jobs write; raises when none is configured."""
+    """Shared folder for tables the jobs write.
+
+    ``caseloom.outputDir`` when set, else a folder under the cluster's
+    ``spark.checkpoint.dir``, else one under the session's table warehouse
+    (``spark.sql.warehouse.dir``), which a cluster also places on shared storage.
+    """
     explicit = spark.conf.get(OUTPUT_DIR_CONF_KEY, None)
     if explicit:
         return explicit.rstrip("/")
     shared = checkpoint_dir(spark)
-    if not shared:
-        raise RuntimeError(
-            "no shared output folder: set spark.checkpoint.dir or "
-            f"{OUTPUT_DIR_CONF_KEY} on the session")
-    return shared.rstrip("/") + "/caseloom"
+    if shared:
+        return shared.rstrip("/") + "/caseloom"
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/caseloom"
 
 
 def run_folder(spark: SparkSession, job_name: str) -> str:
