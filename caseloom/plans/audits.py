@@ -20,13 +20,18 @@ AUDIT_COLUMNS = ("table_name", "key_value", "copies", "identical")
 def duplicate_keys(df: DataFrame, table_name: str, key: str) -> DataFrame:
     """Key values held by two or more rows, with whether those rows are identical.
 
-    Whole rows are first grouped (copies collapse map-side), then grouped again
-    by key: a key is identical when it has one distinct row.  NULL keys are not
+    First the repeated keys are found from the key column alone (a cheap
+    partial aggregation); only the rows of those keys are then grouped whole,
+    and a key is identical when it has one distinct row.  NULL keys are not
     reported.
     """
-    variants = df.where(F.col(key).isNotNull()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    keyed = df.where(F.col(key).isNotNull())
+    repeated = (keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_copies"))
+                .where(F.col("_copies") > 1).select(key))
+    suspects = keyed.join(repeated, key, "left_semi")
+    variants = suspects.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_key = variants.groupBy(key).agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("_variants"))
-    return per_key.where(F.col("copies") > 1).select(
+    return per_key.select(
         F.lit(table_name).alias("table_name"), F.col(key).cast("string").alias("key_value"),
         F.col("copies").cast("long").alias("copies"), (F.col("_variants") == 1).alias("identical"))
 

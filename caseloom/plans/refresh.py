@@ -54,9 +54,33 @@ def _write_all(spark: SparkSession, tables: dict[str, DataFrame | Callable[[], D
 
 def base_layer_refresh(spark: SparkSession, r: RawTables, root: str, as_of: _dt.datetime,
                        run_id: str | None = None) -> DataFrame:
-    """Write the eight base tables as one published run; returns (table_name, row_count)."""
+    """Write the eight base tables as one published run; returns (table_name, row_count).
+
+    The exclusion set is written first and read back, so the stage, report and
+    incident tables filter against the written table instead of recomputing it.
+    """
     run = run_id or sinks.new_run_id()
-    listing = _write_all(spark, base_tables(r), root, run, as_of, UNSTAMPED_BASE)
+    path = sinks.write_snapshot(base.excluded_referral_ids(r.service_referrals, r.organization_contracts),
+                                root, "excluded_referral_ids", run)
+    excluded = spark.read.parquet(path)
+    entries = [("excluded_referral_ids", sinks.count_written(spark, path), path)]
+    incident_rows = base.tenant_incident_report_rows(r.incident_reports, excluded)
+    tables = {
+        "tenant_organizations": lambda: base.tenant_organizations(r.organizations, r.organization_contracts),
+        "tenant_service_referrals": lambda: base.tenant_service_referrals(r.service_referrals,
+                                                                          r.organization_contracts),
+        "tenant_timeline_stages": lambda: base.tenant_timeline_stages(r.timeline_stages, excluded),
+        "tenant_visit_reports": lambda: base.tenant_visit_reports(r.visit_reports, excluded),
+        "tenant_incident_reports": lambda: base.tenant_incident_reports(r.incident_reports, excluded),
+        "tenant_incident_parties": lambda: base.tenant_incident_parties(r.incident_parties, incident_rows),
+        "stage_types_copy": lambda: base.stage_types_copy(r.stage_types),
+    }
+    for name, build in tables.items():
+        stamp = None if name in UNSTAMPED_BASE else as_of
+        out = sinks.write_snapshot(build(), root, name, run, stamp)
+        entries.append((name, sinks.count_written(spark, out), out))
+    listing = sinks.manifest(spark, entries, as_of)
+    sinks.publish(listing, root, run)
     return listing.select("table_name", "row_count")
 
 

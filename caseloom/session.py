@@ -30,6 +30,28 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_settings(executor_cores_total: int) -> dict[str, str]:
+    """Settings sized for a large cluster reading tens of terabytes.
+
+    Scan splits and post-shuffle partitions target about 256 MB, so a task's
+    input fits executor memory with room to sort and spill; the initial
+    shuffle width is generous and adaptive execution coalesces it down.  Skew
+    handling splits a partition once it is five times the median and above
+    512 MB.  Dimension tables broadcast under 64 MB; anything larger is
+    joined by shuffle, because Spark checks the size before broadcasting.
+    """
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.shuffle.partitions": str(max(2000, 3 * executor_cores_total)),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.parquet.filterPushdown": "true",
+    }
+
+
 def build_session(master: str = "local[*]", app_name: str = "caseloom",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
