@@ -92,3 +92,15 @@ def test_marts_have_no_cartesian_products_or_python_udfs(spark, sample):
         plan = getattr(jobs, name)(spark, sample)._jdf.queryExecution().executedPlan().toString()
         for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
             assert bad not in plan, (name, bad)
+
+
+def test_mart_refresh_writes_every_mart_with_the_rows_of_its_query(spark, sample):
+    root = tempfile.mkdtemp(prefix="marts-")
+    raw = RawTables(spark, sample)
+    listing = {r.table_name: r.row_count for r in refresh.mart_refresh(spark, raw, root, AS_OF, "m1").collect()}
+    assert "visit_report" in listing and "child_removal_episode" in listing
+    for name in ("visitation_referral", "visitation_referral_provider", "visitation_referral_action_log",
+                 "visit_report_participant", "child_referral_episode", "incident_report", "transport_detail"):
+        assert getattr(jobs, name)(spark, sample).count() == listing[name], name
+    snapshot = sinks.read_snapshot(spark, root, "visitation_referral_provider")
+    assert snapshot.drop("dt_view_refreshed").exceptAll(jobs.visitation_referral_provider(spark, sample)).count() == 0
