@@ -1,0 +1,41 @@
+-- One row per (child, referral) on current ingested tenant versions of referrals none of whose
+-- child-listing versions was deleted; a missing OPD comes from the latest-updated version having one.
+WITH tenant_orgs AS (
+  SELECT contractedOrganizationId AS id FROM organization_contracts WHERE contractOwnerId = 21
+), ing AS (
+  SELECT * FROM service_referrals
+  WHERE formVersion = 'Ingested' AND organizationId IN (SELECT id FROM tenant_orgs)
+), kid_rows AS (
+  SELECT id, versionId, isCurrentVersion, updatedAt, startDate, routingOrganizationId, deletedAt,
+         unnest(CAST(childDetails AS JSON[])) AS e
+  FROM ing WHERE json_valid(childDetails) AND json_type(childDetails) = 'ARRAY'
+), marked AS (
+  SELECT *, bool_or(deletedAt IS NOT NULL) OVER (PARTITION BY id) AS ever_deleted FROM kid_rows
+), rows AS (
+  SELECT id, versionId, isCurrentVersion, updatedAt, startDate, routingOrganizationId,
+         e->>'childFamlinkPersonID' AS id_child, e->>'childFirstName' AS first_name,
+         e->>'childLastName' AS last_name,
+         CASE WHEN regexp_full_match(e->>'childOpd', '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN CAST(try_strptime(e->>'childOpd', '%Y-%m-%d') AS DATE) END AS dt_opd,
+         e->>'initialVisitOutcome' AS initial_visit_outcome
+  FROM marked WHERE NOT ever_deleted AND e->>'childFamlinkPersonID' IS NOT NULL
+), filled AS (
+  SELECT *, max(CASE WHEN dt_opd IS NOT NULL THEN updatedAt END) OVER (PARTITION BY id, id_child) AS latest
+  FROM rows
+), filled2 AS (
+  SELECT *, min(CASE WHEN dt_opd IS NOT NULL AND updatedAt = latest THEN dt_opd END)
+              OVER (PARTITION BY id, id_child) AS fill
+  FROM filled
+), cur AS (
+  SELECT *, coalesce(dt_opd, fill) AS dt_opd_backfilled FROM filled2 WHERE isCurrentVersion
+), picked AS (
+  SELECT *, row_number() OVER (PARTITION BY id, id_child
+                               ORDER BY dt_opd_backfilled ASC NULLS LAST, dt_opd ASC NULLS LAST,
+                                        first_name ASC NULLS LAST, last_name ASC NULLS LAST, versionId) AS rn
+  FROM cur
+), backfill AS (
+  SELECT id AS id_visitation_referral, id_child, first_name, last_name, startDate AS dt_start,
+         routingOrganizationId, initial_visit_outcome, dt_opd, dt_opd_backfilled
+  FROM picked WHERE rn = 1
+)
+SELECT * FROM backfill

@@ -130,9 +130,11 @@ def removal_episode_imputation(referrals: DataFrame, contracts: DataFrame, route
     base = with_emergent_flag(child_opd_backfill(referrals, contracts), routes)
     imputed = E.impute_episodes(base, entity="id_child", seq="id_visitation_referral",
                                 date="dt_opd_backfilled", emergent="fl_emergent", fallback="dt_start")
-    return imputed.withColumn(
-        "id_child_removal_episode",
-        F.concat_ws("_", F.col("id_child"), C.date_key("dt_opd_coalesced").cast("string")))
+    return imputed.select(
+        "id_visitation_referral", "id_child", "first_name", "last_name", "dt_start", "routingOrganizationId",
+        "initial_visit_outcome", "dt_opd", "dt_opd_backfilled", "fl_emergent", "dt_opd_coalesced",
+        F.concat_ws("_", F.col("id_child"), C.date_key("dt_opd_coalesced").cast("string"))
+        .alias("id_child_removal_episode"))
 
 
 def first_accepted(stages: DataFrame) -> DataFrame:

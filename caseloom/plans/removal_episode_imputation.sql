@@ -1,0 +1,87 @@
+-- Episode imputation: regular referrals take the nearest earlier first-anchor date, else their
+-- start; emergent referrals borrow the nearest later last-anchor date (the smaller of it and their
+-- own date when the child has several last anchors), else their start.
+WITH tenant_orgs AS (
+  SELECT contractedOrganizationId AS id FROM organization_contracts WHERE contractOwnerId = 21
+), ing AS (
+  SELECT * FROM service_referrals
+  WHERE formVersion = 'Ingested' AND organizationId IN (SELECT id FROM tenant_orgs)
+), kid_rows AS (
+  SELECT id, versionId, isCurrentVersion, updatedAt, startDate, routingOrganizationId, deletedAt,
+         unnest(CAST(childDetails AS JSON[])) AS e
+  FROM ing WHERE json_valid(childDetails) AND json_type(childDetails) = 'ARRAY'
+), marked AS (
+  SELECT *, bool_or(deletedAt IS NOT NULL) OVER (PARTITION BY id) AS ever_deleted FROM kid_rows
+), rows AS (
+  SELECT id, versionId, isCurrentVersion, updatedAt, startDate, routingOrganizationId,
+         e->>'childFamlinkPersonID' AS id_child, e->>'childFirstName' AS first_name,
+         e->>'childLastName' AS last_name,
+         CASE WHEN regexp_full_match(e->>'childOpd', '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN CAST(try_strptime(e->>'childOpd', '%Y-%m-%d') AS DATE) END AS dt_opd,
+         e->>'initialVisitOutcome' AS initial_visit_outcome
+  FROM marked WHERE NOT ever_deleted AND e->>'childFamlinkPersonID' IS NOT NULL
+), filled AS (
+  SELECT *, max(CASE WHEN dt_opd IS NOT NULL THEN updatedAt END) OVER (PARTITION BY id, id_child) AS latest
+  FROM rows
+), filled2 AS (
+  SELECT *, min(CASE WHEN dt_opd IS NOT NULL AND updatedAt = latest THEN dt_opd END)
+              OVER (PARTITION BY id, id_child) AS fill
+  FROM filled
+), cur AS (
+  SELECT *, coalesce(dt_opd, fill) AS dt_opd_backfilled FROM filled2 WHERE isCurrentVersion
+), picked AS (
+  SELECT *, row_number() OVER (PARTITION BY id, id_child
+                               ORDER BY dt_opd_backfilled ASC NULLS LAST, dt_opd ASC NULLS LAST,
+                                        first_name ASC NULLS LAST, last_name ASC NULLS LAST, versionId) AS rn
+  FROM cur
+), backfill AS (
+  SELECT id AS id_visitation_referral, id_child, first_name, last_name, startDate AS dt_start,
+         routingOrganizationId, initial_visit_outcome, dt_opd, dt_opd_backfilled
+  FROM picked WHERE rn = 1
+), emergent_routers AS (
+  SELECT DISTINCT destination_org_id AS id FROM referral_routes
+  WHERE routing_field_value LIKE '%Emergent 72-hour initial visit%' AND destination_org_id IS NOT NULL
+), flagged AS (
+  SELECT b.*,
+         CASE WHEN b.routingOrganizationId IN (SELECT id FROM emergent_routers)
+                   AND coalesce(b.initial_visit_outcome <> 'Not a 72 Hour Referral', false) THEN 1 ELSE 0 END AS fl_emergent
+  FROM backfill b
+), a1 AS (
+  SELECT *, fl_emergent = 0 AND dt_opd_backfilled IS NOT NULL
+            AND id_visitation_referral = min(CASE WHEN fl_emergent = 0 THEN id_visitation_referral END)
+                OVER (PARTITION BY id_child, dt_opd_backfilled) AS anchor1
+  FROM flagged
+), s1 AS (
+  SELECT *,
+         CASE WHEN fl_emergent = 0
+              THEN coalesce(dt_opd_backfilled,
+                            last_value(CASE WHEN anchor1 THEN dt_opd_backfilled END IGNORE NULLS)
+                              OVER (PARTITION BY id_child ORDER BY id_visitation_referral
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                            dt_start)
+              ELSE dt_opd_backfilled END AS d3
+  FROM a1
+), a2 AS (
+  SELECT *, fl_emergent = 0 AND d3 IS NOT NULL
+            AND id_visitation_referral = max(CASE WHEN fl_emergent = 0 THEN id_visitation_referral END)
+                OVER (PARTITION BY id_child, d3) AS anchor2
+  FROM s1
+), s2 AS (
+  SELECT *,
+         CASE WHEN fl_emergent = 1
+              THEN first_value(CASE WHEN anchor2 THEN d3 END IGNORE NULLS)
+                     OVER (PARTITION BY id_child ORDER BY id_visitation_referral
+                           ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) END AS n,
+         sum(CASE WHEN anchor2 THEN 1 ELSE 0 END) OVER (PARTITION BY id_child) AS anchors
+  FROM a2
+)
+SELECT id_visitation_referral, id_child, first_name, last_name, dt_start, routingOrganizationId,
+       initial_visit_outcome, dt_opd, dt_opd_backfilled, fl_emergent,
+       CASE WHEN fl_emergent = 0 THEN d3
+            ELSE coalesce(CASE WHEN n IS NULL THEN d3 WHEN anchors = 1 THEN n ELSE least(d3, n) END, dt_start)
+       END AS dt_opd_coalesced,
+       concat_ws('_', id_child, CAST(CAST(strftime(
+         CASE WHEN fl_emergent = 0 THEN d3
+              ELSE coalesce(CASE WHEN n IS NULL THEN d3 WHEN anchors = 1 THEN n ELSE least(d3, n) END, dt_start)
+         END, '%Y%m%d') AS INTEGER) AS VARCHAR)) AS id_child_removal_episode
+FROM s2
