@@ -85,9 +85,11 @@ def incident_report(incidents: DataFrame, referrals: DataFrame, organizations: D
         C.utc_date("approvedAt").alias("dt_approved"))
 
 
-def child_persons(referrals: DataFrame) -> DataFrame:
-    """Distinct (referral, person id, lower-cased names) of children on live ingested versions."""
-    kids = roster(versions.live_ingested(referrals)).where(
+def child_persons(referrals: DataFrame, contracts: DataFrame | None = None) -> DataFrame:
+    """Distinct (referral, person id, lower-cased names) of children on live ingested versions
+    (tenant-owned versions when ``contracts`` is given)."""
+    source = referrals if contracts is None else base.tenant_service_referral_versions(referrals, contracts)
+    kids = roster(versions.live_ingested(source)).where(
         (F.col("role") == config.ROLE_CHILD[0]) & F.col("id_person").isNotNull())
     return kids.select(
         F.col("id_visitation_referral").alias("_ref"), F.col("id_person").alias("_person"),
@@ -97,7 +99,8 @@ def child_persons(referrals: DataFrame) -> DataFrame:
 def incident_report_participant(parties: DataFrame, incident_mart: DataFrame, referrals: DataFrame,
                                 party_types: DataFrame | None = None,
                                 drop_deleted_parties: bool = False,
-                                role_from_text: bool = False) -> DataFrame:
+                                role_from_text: bool = False,
+                                contracts: DataFrame | None = None) -> DataFrame:
     """Parties of dated incidents with age at the incident, role label and child person id.
 
     A party of type 1 (child) is linked by lower-cased first and last name to
@@ -112,7 +115,7 @@ def incident_report_participant(parties: DataFrame, incident_mart: DataFrame, re
     if drop_deleted_parties:
         rows = rows.where(F.col("deletedAt").isNull())
     joined = rows.join(dated, "unusualIncidentReportId", "inner")
-    kids = child_persons(referrals)
+    kids = child_persons(referrals, contracts)
     link = ((joined["_incident_ref"] == kids["_ref"]) & (F.lower(joined["lastName"]) == kids["_last"])
             & (F.lower(joined["firstName"]) == kids["_first"])
             & (joined["involvedPartyTypeId"] == config.CHILD_PARTY_TYPE_ID))

@@ -210,3 +210,18 @@ def test_backfill_reads_history(spark):
                                     "id long, id_child string, dt_opd date, updatedAt timestamp")
     row = episodes.backfill_from_versions(current, history, ["id", "id_child"], "dt_opd").collect()[0]
     assert row.dt_opd == dt.date(2022, 1, 1)
+
+
+def test_group_extremes_keep_ties_and_first_per_group_keeps_one(spark):
+    df = spark.createDataFrame([(1, 5, "a"), (1, 5, "b"), (1, 3, "c"), (2, 1, "d")], "k long, v long, tag string")
+    tops = sorted(r.tag for r in versions.extreme_per_group(df, ["k"], "v").collect())
+    assert tops == ["a", "b", "d"]
+    assert sorted(r.tag for r in versions.at_group_maximum(df, ["k"], "v").collect()) == ["a", "b", "d"]
+    firsts = versions.first_per_group(df, ["k"], [F.col("v").desc(), F.col("tag").asc()]).collect()
+    assert sorted(r.tag for r in firsts) == ["a", "d"]
+
+
+def test_encode_first_match_wins_with_like_rules(spark):
+    rules = [("Initial", 1, False), ("%Emergent 72%", 6, True), ("%", 9, True)]
+    df = spark.createDataFrame([("Initial",), ("Emergent 72 hr",), ("x",), (None,)], "r string")
+    assert [r.c for r in df.select(C.encode("r", rules).alias("c")).collect()] == [1, 6, 9, None]
