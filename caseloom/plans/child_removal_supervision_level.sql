@@ -1,0 +1,188 @@
+-- Per removal episode and planned level: its first referral and every deviating report.
+WITH tenant_orgs AS (
+  SELECT contractedOrganizationId AS id FROM organization_contracts WHERE contractOwnerId = 21
+), ing AS (
+  SELECT * FROM service_referrals
+  WHERE formVersion = 'Ingested' AND organizationId IN (SELECT id FROM tenant_orgs)
+), kid_rows AS (
+  SELECT id, versionId, isCurrentVersion, updatedAt, startDate, routingOrganizationId, deletedAt,
+         unnest(CAST(childDetails AS JSON[])) AS e
+  FROM ing WHERE json_valid(childDetails) AND json_type(childDetails) = 'ARRAY'
+), marked AS (
+  SELECT *, bool_or(deletedAt IS NOT NULL) OVER (PARTITION BY id) AS ever_deleted FROM kid_rows
+), rows AS (
+  SELECT id, versionId, isCurrentVersion, updatedAt, startDate, routingOrganizationId,
+         e->>'childFamlinkPersonID' AS id_child, e->>'childFirstName' AS first_name,
+         e->>'childLastName' AS last_name,
+         CASE WHEN regexp_full_match(e->>'childOpd', '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN CAST(try_strptime(e->>'childOpd', '%Y-%m-%d') AS DATE) END AS dt_opd,
+         e->>'initialVisitOutcome' AS initial_visit_outcome
+  FROM marked WHERE NOT ever_deleted AND e->>'childFamlinkPersonID' IS NOT NULL
+), filled AS (
+  SELECT *, max(CASE WHEN dt_opd IS NOT NULL THEN updatedAt END) OVER (PARTITION BY id, id_child) AS latest
+  FROM rows
+), filled2 AS (
+  SELECT *, min(CASE WHEN dt_opd IS NOT NULL AND updatedAt = latest THEN dt_opd END)
+              OVER (PARTITION BY id, id_child) AS fill
+  FROM filled
+), cur AS (
+  SELECT *, coalesce(dt_opd, fill) AS dt_opd_backfilled FROM filled2 WHERE isCurrentVersion
+), picked AS (
+  SELECT *, row_number() OVER (PARTITION BY id, id_child
+                               ORDER BY dt_opd_backfilled ASC NULLS LAST, dt_opd ASC NULLS LAST,
+                                        first_name ASC NULLS LAST, last_name ASC NULLS LAST, versionId) AS rn
+  FROM cur
+), backfill AS (
+  SELECT id AS id_visitation_referral, id_child, first_name, last_name, startDate AS dt_start,
+         routingOrganizationId, initial_visit_outcome, dt_opd, dt_opd_backfilled
+  FROM picked WHERE rn = 1
+), emergent_routers AS (
+  SELECT DISTINCT destination_org_id AS id FROM referral_routes
+  WHERE routing_field_value LIKE '%Emergent 72-hour initial visit%' AND destination_org_id IS NOT NULL
+), flagged AS (
+  SELECT b.*,
+         CASE WHEN b.routingOrganizationId IN (SELECT id FROM emergent_routers)
+                   AND coalesce(b.initial_visit_outcome <> 'Not a 72 Hour Referral', false) THEN 1 ELSE 0 END AS fl_emergent
+  FROM backfill b
+), a1 AS (
+  SELECT *, fl_emergent = 0 AND dt_opd_backfilled IS NOT NULL
+            AND id_visitation_referral = min(CASE WHEN fl_emergent = 0 THEN id_visitation_referral END)
+                OVER (PARTITION BY id_child, dt_opd_backfilled) AS anchor1
+  FROM flagged
+), s1 AS (
+  SELECT *,
+         CASE WHEN fl_emergent = 0
+              THEN coalesce(dt_opd_backfilled,
+                            last_value(CASE WHEN anchor1 THEN dt_opd_backfilled END IGNORE NULLS)
+                              OVER (PARTITION BY id_child ORDER BY id_visitation_referral
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                            dt_start)
+              ELSE dt_opd_backfilled END AS d3
+  FROM a1
+), a2 AS (
+  SELECT *, fl_emergent = 0 AND d3 IS NOT NULL
+            AND id_visitation_referral = max(CASE WHEN fl_emergent = 0 THEN id_visitation_referral END)
+                OVER (PARTITION BY id_child, d3) AS anchor2
+  FROM s1
+), s2 AS (
+  SELECT *,
+         CASE WHEN fl_emergent = 1
+              THEN first_value(CASE WHEN anchor2 THEN d3 END IGNORE NULLS)
+                     OVER (PARTITION BY id_child ORDER BY id_visitation_referral
+                           ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) END AS n,
+         sum(CASE WHEN anchor2 THEN 1 ELSE 0 END) OVER (PARTITION BY id_child) AS anchors
+  FROM a2
+), imputed AS (
+SELECT id_visitation_referral, id_child, first_name, last_name, dt_start, routingOrganizationId,
+       initial_visit_outcome, dt_opd, dt_opd_backfilled, fl_emergent,
+       CASE WHEN fl_emergent = 0 THEN d3
+            ELSE coalesce(CASE WHEN n IS NULL THEN d3 WHEN anchors = 1 THEN n ELSE least(d3, n) END, dt_start)
+       END AS dt_opd_coalesced,
+       concat_ws('_', id_child, CAST(CAST(strftime(
+         CASE WHEN fl_emergent = 0 THEN d3
+              ELSE coalesce(CASE WHEN n IS NULL THEN d3 WHEN anchors = 1 THEN n ELSE least(d3, n) END, dt_start)
+         END, '%Y%m%d') AS INTEGER) AS VARCHAR)) AS id_child_removal_episode
+FROM s2
+), live_reports AS (
+  SELECT DISTINCT * FROM visit_reports WHERE isCurrentVersion AND deletedAt IS NULL AND state = 'approved'
+), attendee_rows AS (
+  SELECT serviceReferralId AS id_visitation_referral, id AS id_visit, date AS dt_visit, virtual, reportType,
+         e->>'attendeeFirstName' AS first_name, e->>'attendeeLastName' AS last_name
+  FROM (SELECT *, unnest(CAST(visitAttendees AS JSON[])) AS e FROM live_reports
+        WHERE json_valid(visitAttendees) AND json_type(visitAttendees) = 'ARRAY')
+), names AS (
+  SELECT DISTINCT id_visitation_referral, id_child, first_name, last_name FROM imputed
+), matched AS (
+  SELECT a.*, n.id_child, a.reportType IN ('Parent', 'Sibling') AS attended
+  FROM attendee_rows a JOIN names n
+    ON a.id_visitation_referral = n.id_visitation_referral AND a.first_name = n.first_name
+   AND a.last_name = n.last_name
+), contact AS (
+  SELECT id_visitation_referral, id_child,
+         min(id_visit) AS id_first_report,
+         arg_min_null(dt_visit, id_visit) AS dt_first_report,
+         arg_min_null(CASE WHEN attended THEN 'Attended' ELSE reportType END, id_visit) AS first_report_status,
+         min(CASE WHEN attended THEN id_visit END) AS id_first_attended_visit,
+         arg_min_null(CASE WHEN attended THEN dt_visit END, CASE WHEN attended THEN id_visit END) AS dt_first_attended_visit,
+         arg_min_null(CASE WHEN attended THEN coalesce(virtual, false) END, CASE WHEN attended THEN id_visit END) AS first_virtual
+  FROM matched GROUP BY 1, 2
+), live_ref AS (
+  SELECT * FROM service_referrals WHERE isCurrentVersion AND deletedAt IS NULL AND formVersion = 'Ingested'
+), typed AS (
+  SELECT DISTINCT t.*, st.defaultOrder, st.name AS type_name
+  FROM timeline_stages t JOIN stage_types st ON t.StageTypeId = st.id WHERE t.deletedAt IS NULL
+), starts AS (
+  SELECT ServiceReferralId AS id, max(id) AS start_id FROM typed WHERE defaultOrder = 1 AND NOT isEdit GROUP BY 1
+), res AS (
+  SELECT s.ServiceReferralId AS id, min(s.timestamp) AS resolved_at
+  FROM typed s LEFT JOIN starts ON s.ServiceReferralId = starts.id
+  WHERE s.type_name = 'Resolved' AND (starts.start_id IS NULL OR s.id >= starts.start_id) GROUP BY 1
+), ends AS (
+  SELECT l.id AS id_visitation_referral,
+         least(CASE WHEN coalesce(l.referralState <> 'Reopened', true) THEN CAST(timezone('UTC', r.resolved_at) AS DATE) END,
+               l.endDate,
+               CAST(coalesce(l.startDate, CAST(timezone('UTC', l.createdAt) AS DATE)) + INTERVAL 180 DAY AS DATE)) AS dt_referral_resolved
+  FROM live_ref l LEFT JOIN res r ON l.id = r.id
+), accepted AS (
+  SELECT ServiceReferralId AS id_visitation_referral, min(createdAt) AS first_accepted_at
+  FROM timeline_stages WHERE StageTypeId = 8 GROUP BY 1
+), cre AS (
+SELECT concat_ws('_', i.id_child, CAST(i.id_visitation_referral AS VARCHAR)) AS id_child_referral,
+       i.id_child_removal_episode, i.id_visitation_referral,
+       CASE WHEN regexp_full_match(i.id_child, '\s*[+-]?[0-9]+\s*') THEN TRY_CAST(trim(i.id_child) AS BIGINT) END AS id_person,
+       i.dt_opd,
+       CASE WHEN i.dt_opd IS NULL AND i.dt_opd_coalesced IS NOT NULL THEN i.dt_opd_coalesced END AS dt_opd_imputed,
+       CASE WHEN i.dt_opd IS NULL AND i.dt_opd_coalesced IS NOT NULL THEN 1 ELSE 0 END AS fl_imputed,
+       i.dt_start, i.dt_opd_coalesced, e.dt_referral_resolved,
+       CAST(timezone('UTC', a.first_accepted_at) AS DATE) AS dt_first_accepted,
+       c.id_first_report, c.dt_first_report, c.first_report_status, c.id_first_attended_visit,
+       c.dt_first_attended_visit, c.cd_first_visit_modality, c.first_visit_modality,
+       CASE WHEN e.dt_referral_resolved <= DATE '2025-01-01' THEN 1 ELSE 0 END AS fl_visitation_ended,
+       i.fl_emergent AS fl_referral_72_hour, i.initial_visit_outcome AS outcome_72_hour_visit
+FROM imputed i
+LEFT JOIN (SELECT id_visitation_referral, id_child, id_first_report, dt_first_report, first_report_status,
+       id_first_attended_visit, dt_first_attended_visit,
+       CASE WHEN id_first_attended_visit IS NOT NULL THEN CASE WHEN first_virtual THEN 1 ELSE 0 END END AS cd_first_visit_modality,
+       CASE WHEN id_first_attended_visit IS NOT NULL THEN CASE WHEN first_virtual THEN 'Virtual' ELSE 'In Person' END END AS first_visit_modality
+FROM contact) c ON i.id_visitation_referral = c.id_visitation_referral AND i.id_child = c.id_child
+LEFT JOIN ends e ON i.id_visitation_referral = e.id_visitation_referral
+LEFT JOIN accepted a ON i.id_visitation_referral = a.id_visitation_referral
+), planned AS (
+  SELECT id AS ref, levelOfSupervision AS supervision_level_referral FROM service_referrals
+  WHERE isCurrentVersion AND deletedAt IS NULL
+), episodes AS (
+  SELECT c.id_child_removal_episode, c.id_visitation_referral, c.dt_start, c.dt_referral_resolved,
+         p.supervision_level_referral
+  FROM cre c LEFT JOIN planned p ON c.id_visitation_referral = p.ref
+), rep AS (
+  SELECT DISTINCT * FROM visit_reports WHERE isCurrentVersion AND deletedAt IS NULL AND visitType IS NOT NULL
+), firsts AS (
+  SELECT serviceReferralId AS ref, visitType AS supervision_level_report, min(id) AS id_report FROM rep GROUP BY 1, 2
+), dated AS (
+  SELECT DISTINCT f.ref, f.supervision_level_report, f.id_report, r.date AS dt_report
+  FROM firsts f JOIN rep r ON f.id_report = r.id
+), changes AS (
+  SELECT DISTINCT d.ref AS id_visitation_referral, d.id_report, d.dt_report, d.supervision_level_report
+  FROM dated d JOIN (SELECT DISTINCT * FROM planned) p ON d.ref = p.ref
+  WHERE p.supervision_level_referral <> d.supervision_level_report
+    AND NOT (p.supervision_level_referral IN ('Unsupervised', 'Transport Only')
+             AND d.supervision_level_report IN ('Unsupervised', 'Transport Only'))
+)
+, stats AS (
+  SELECT id_child_removal_episode, supervision_level_referral, min(dt_start) AS s, max(dt_referral_resolved) AS e,
+         min(id_visitation_referral) AS first_ref
+  FROM episodes GROUP BY 1, 2
+), level_rows AS (
+  SELECT ep.*, ch.id_report, ch.dt_report, ch.supervision_level_report, st.s, st.e, st.first_ref
+  FROM episodes ep
+  LEFT JOIN changes ch ON ep.id_visitation_referral = ch.id_visitation_referral
+  JOIN stats st ON ep.id_child_removal_episode IS NOT DISTINCT FROM st.id_child_removal_episode
+               AND ep.supervision_level_referral IS NOT DISTINCT FROM st.supervision_level_referral
+)
+SELECT concat_ws('_', id_child_removal_episode, CAST(coalesce(id_report, id_visitation_referral) AS VARCHAR))
+         AS id_child_removal_supervision_level,
+       id_child_removal_episode, s AS dt_supervision_level_start_referral, e AS dt_supervision_level_end_referral,
+       id_visitation_referral AS id_referral_source, supervision_level_referral,
+       dt_report AS dt_supervision_level_report, id_report AS id_visit_source, supervision_level_report
+FROM level_rows
+WHERE id_visitation_referral = first_ref OR supervision_level_report IS NOT NULL
