@@ -1,7 +1,7 @@
 """Data products: tenant base layer, reporting marts, assessment extract and audits.
 
 Some tables come with an independently written DuckDB statement of what they
-return, stored beside the code as ``<table>.sql``; ``reference_sql`` lists them.
+return, stored beside the code as ``<table>.sql``; ``expected_results_sql`` lists them.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def expected_results_sql() -> dict[str, str]:
     """Table name -> DuckDB SQL over the raw tables registered under their names."""
     out = {}
     for entry in resources.files(__name__).iterdir():
