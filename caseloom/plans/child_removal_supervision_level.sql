@@ -155,9 +155,9 @@ LEFT JOIN accepted a ON i.id_visitation_referral = a.id_visitation_referral
          p.supervision_level_referral
   FROM cre c LEFT JOIN planned p ON c.id_visitation_referral = p.ref
 ), rep AS (
-  SELECT DISTINCT * FROM visit_reports WHERE isCurrentVersion AND deletedAt IS NULL AND visitType IS NOT NULL
+  SELECT DISTINCT * FROM visit_reports WHERE isCurrentVersion AND deletedAt IS NULL AND levelOfSupervision IS NOT NULL
 ), firsts AS (
-  SELECT serviceReferralId AS ref, visitType AS supervision_level_report, min(id) AS id_report FROM rep GROUP BY 1, 2
+  SELECT serviceReferralId AS ref, levelOfSupervision AS supervision_level_report, min(id) AS id_report FROM rep GROUP BY 1, 2
 ), dated AS (
   SELECT DISTINCT f.ref, f.supervision_level_report, f.id_report, r.date AS dt_report
   FROM firsts f JOIN rep r ON f.id_report = r.id

@@ -281,9 +281,9 @@ def supervision_changes(cre: DataFrame, referrals: DataFrame,
         F.col("id").alias("id_visitation_referral"), F.col("levelOfSupervision").alias("supervision_level_referral"))
     episodes = cre.select("id_child_removal_episode", "id_visitation_referral", "dt_start",
                           "dt_referral_resolved").join(planned, "id_visitation_referral", "left")
-    live = dedupe_copies(versions.live(reports).where(F.col("visitType").isNotNull()), "versionId")
+    live = dedupe_copies(versions.live(reports).where(F.col("levelOfSupervision").isNotNull()), "versionId")
     firsts = (live.groupBy(F.col("serviceReferralId").alias("id_visitation_referral"),
-                           F.col("visitType").alias("supervision_level_report"))
+                           F.col("levelOfSupervision").alias("supervision_level_report"))
               .agg(F.min("id").alias("id_report")))
     dated = firsts.join(live.select(F.col("id").alias("id_report"), F.col("date").alias("dt_report")).distinct(),
                         "id_report", "inner")

@@ -262,10 +262,11 @@ def guarded_milestones(owned: DataFrame, log: DataFrame) -> DataFrame:
     latest = (log.where(F.col("cd_event").isin(config.STAGE_QUEUED, config.STAGE_ACCEPTED, config.STAGE_SCHEDULED))
               .groupBy(F.col("id_visitation_referral").alias("serviceReferralId"),
                        F.col("id_organization").alias("id_provider"))
-              .agg(*[F.max(F.when(F.col("cd_event") == e, F.col(c))).alias(n) for e, c, n in (
-                  (config.STAGE_QUEUED, "dt_action", "_received"),
-                  (config.STAGE_ACCEPTED, "dt_action", "_accepted"),
-                  (config.STAGE_SCHEDULED, "dt_event", "_scheduled"))]))
+              .agg(*[F.max(F.when(F.col("cd_event") == e, c)).alias(n) for e, c, n in (
+                  (config.STAGE_QUEUED, F.col("dt_action"), "_received"),
+                  (config.STAGE_ACCEPTED, F.col("dt_action"), "_accepted"),
+                  # a scheduled stage carries no event date of its own; its action day stands in
+                  (config.STAGE_SCHEDULED, F.coalesce(F.col("dt_event"), C.utc_date("dt_action")), "_scheduled"))]))
     joined = owned.join(latest, ["serviceReferralId", "id_provider"], "left")
     visit_midnight = F.to_timestamp(F.concat(F.col("date").cast("string"), F.lit("T00:00:00Z")))
     return joined.withColumns({
@@ -371,8 +372,8 @@ def visit_report(referrals: DataFrame, reports: DataFrame, contracts: DataFrame,
         C.flag_10(F.col("state") == "approved").alias("fl_approved"),
         C.encode("visitLocationType", config.LOCATION_TYPE_CODES).alias("cd_location_type"),
         F.col("visitLocationType").alias("location_type"),
-        C.encode("visitType", config.VISIT_SUPERVISION_CODES).alias("cd_supervision_type"),
-        F.col("visitType").alias("supervision_type"),
+        C.encode("levelOfSupervision", config.VISIT_SUPERVISION_CODES).alias("cd_supervision_type"),
+        F.col("levelOfSupervision").alias("supervision_type"),
         C.encode("serviceType", config.VISIT_SERVICE_TYPE_CODES).alias("cd_visit_type"),
         F.col("serviceType").alias("visit_type"),
         "cd_outcome_72_hour_visit", "outcome_72_hour_visit")

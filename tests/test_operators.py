@@ -153,7 +153,7 @@ def test_deviation_skips_equivalent_labels_and_keeps_first_report(spark):
     refs = frame(spark, "service_referrals", [{"versionId": 1, "id": 10, "isCurrentVersion": True,
                                                "levelOfSupervision": "Unsupervised"}])
     reports = frame(spark, "visit_reports", [
-        {"versionId": i, "id": i, "isCurrentVersion": True, "serviceReferralId": 10, "visitType": t,
+        {"versionId": i, "id": i, "isCurrentVersion": True, "serviceReferralId": 10, "levelOfSupervision": t,
          "date": dt.date(2024, 2, i)} for i, t in ((1, "Transport Only"), (2, "Monitored"), (3, "Monitored"))])
     got = episode_plans.supervision_level_deviations(cre, refs, reports).collect()
     assert [(r.id_visit_report, r.supervision_level_report) for r in got] == [(2, "Monitored")]
