@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from caseloom.operators import tenant
 
 
+UNIQUE_KEY_METADATA = "caseloom.uniqueKey"
+
+
 def dedupe_copies(df: DataFrame, key: str) -> DataFrame:
     """Drop rows delivered twice.
 
@@ -21,11 +24,23 @@ def dedupe_copies(df: DataFrame, key: str) -> DataFrame:
     deduplicating on the key alone equals a whole-row DISTINCT, while the
     columns a plan does not use are still pruned from the scan.  Callers apply
     their row filters first, so the filters reach the scan and fewer rows are
-    shuffled.
+    shuffled.  A table already staged without copies (see ``mark_unique``)
+    is passed through without a shuffle.
     """
+    if df.schema[key].metadata.get(UNIQUE_KEY_METADATA):
+        return df
     return df.dropDuplicates([key])
 
 
+def mark_unique(df: DataFrame, key: str) -> DataFrame:
+    """Copies dropped, with the key column marked so later steps skip the work.
+
+    The mark is column metadata, which parquet keeps when the table is
+    written and read back.
+    """
+    return df.dropDuplicates([key]).withMetadata(key, {UNIQUE_KEY_METADATA: True})
+
+
 def tenant_organizations(organizations: DataFrame, contracts: DataFrame) -> DataFrame:
     """Organizations holding a contract of the tenant owner, deleted ones included."""
     return tenant.tenant_organizations(organizations, contracts).select(

@@ -103,10 +103,16 @@ def mart_refresh(spark: SparkSession, r: RawTables, root: str, as_of: _dt.dateti
         entries.append((name, sinks.count_written(spark, path), path))
         return spark.read.parquet(path).drop("dt_view_refreshed")
 
-    # The exclusion set feeds nearly every mart: compute it once per run.
-    staged = f"{root.rstrip('/')}/_staging/run={run}/excluded_referral_ids"
-    base.excluded_referral_ids(r.service_referrals, r.organization_contracts).write.mode("overwrite").parquet(staged)
-    excluded = spark.read.parquet(staged)
+    # Work every mart repeats is staged once per run: the exclusion set, and
+    # the stage and report tables with their copies dropped (marked unique, so
+    # the marts skip their own de-duplication shuffle).
+    staging = f"{root.rstrip('/')}/_staging/run={run}"
+    base.excluded_referral_ids(r.service_referrals, r.organization_contracts).write.mode("overwrite").parquet(
+        f"{staging}/excluded_referral_ids")
+    excluded = spark.read.parquet(f"{staging}/excluded_referral_ids")
+    for table, key in (("timeline_stages", "id"), ("visit_reports", "versionId")):
+        base.mark_unique(getattr(r, table), key).write.mode("overwrite").parquet(f"{staging}/{table}")
+        r = r.with_table(table, spark.read.parquet(f"{staging}/{table}"))
 
     cre = put("child_referral_episode", episodes.child_referral_episode(
         r.service_referrals, r.organization_contracts, r.referral_routes, r.timeline_stages,

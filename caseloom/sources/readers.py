@@ -76,6 +76,13 @@ class RawTables:
             self._frames[name] = read_table(self.spark, self.root, name, fmt=self.fmt)
         return self._frames[name]
 
+    def with_table(self, name: str, df: DataFrame) -> "RawTables":
+        """A view of the same folder with one table replaced (for staged tables)."""
+        other = RawTables(self.spark, self.root, self.fmt)
+        other._frames = dict(self._frames)
+        other._frames[name] = df
+        return other
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.RAW_TABLES:
             return self.table(name)

@@ -100,7 +100,19 @@ def test_mart_refresh_writes_every_mart_with_the_rows_of_its_query(spark, sample
     listing = {r.table_name: r.row_count for r in refresh.mart_refresh(spark, raw, root, AS_OF, "m1").collect()}
     assert "visit_report" in listing and "child_removal_episode" in listing
     for name in ("visitation_referral", "visitation_referral_provider", "visitation_referral_action_log",
-                 "visit_report_participant", "child_referral_episode", "incident_report", "transport_detail"):
+                 "visit_report_participant", "child_referral_episode", "incident_report", "transport_detail",
+                 "visit_report"):
         assert getattr(jobs, name)(spark, sample).count() == listing[name], name
     snapshot = sinks.read_snapshot(spark, root, "visitation_referral_provider")
     assert snapshot.drop("dt_view_refreshed").exceptAll(jobs.visitation_referral_provider(spark, sample)).count() == 0
+
+
+def test_marked_unique_tables_skip_the_copy_shuffle(spark, sample):
+    from caseloom.plans import base
+    folder = tempfile.mkdtemp(prefix="unique-")
+    raw = RawTables(spark, sample)
+    base.mark_unique(raw.visit_reports, "versionId").write.mode("overwrite").parquet(folder)
+    staged = spark.read.parquet(folder)
+    deduped = base.dedupe_copies(staged.where("isCurrentVersion"), "versionId")
+    assert "Exchange" not in deduped._jdf.queryExecution().executedPlan().toString()
+    assert deduped.count() == base.dedupe_copies(raw.visit_reports.where("isCurrentVersion"), "versionId").count()
