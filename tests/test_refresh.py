@@ -116,3 +116,13 @@ def test_marked_unique_tables_skip_the_copy_shuffle(spark, sample):
     deduped = base.dedupe_copies(staged.where("isCurrentVersion"), "versionId")
     assert "Exchange" not in deduped._jdf.queryExecution().executedPlan().toString()
     assert deduped.count() == base.dedupe_copies(raw.visit_reports.where("isCurrentVersion"), "versionId").count()
+
+
+def test_filters_reach_the_scan_and_unused_columns_are_pruned(spark, sample):
+    plan = jobs.visit_checklist(spark, sample)._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in plan.splitlines() if "FileScan parquet" in line and "visit_reports" in line)
+    assert "EqualTo(isCurrentVersion,true)" in scan and "IsNull(deletedAt)" in scan
+    read_schema = scan.split("ReadSchema:")[1]
+    assert "observations" in read_schema
+    for unused in ("comments", "transportDetails", "visitAttendees"):
+        assert unused not in read_schema, unused
