@@ -1,4 +1,4 @@
-"""The clock cleaning agrees with a plain Python model of its rules on generated texts."""
+"""Clock, distance, office-code and external-id cleaning agree with plain Python models on generated texts."""
 
 from __future__ import annotations
 
@@ -45,3 +45,28 @@ def test_clock_cleaning_matches_model(spark):
     got = [r.ts for r in df.select(visits.clock_on_date(F.lit(DAY), F.col("t")).alias("ts")).collect()]
     for text, value in zip(values, got):
         assert value == model(text), text
+
+
+def _int_or_none(text):
+    return int(text) if text and re.fullmatch(r"[0-9]+", text) and int(text) < 2**31 else None
+
+
+def test_text_rules_match_models(spark):
+    from caseloom.plans.providers import external_provider_id, office_code
+    rng = random.Random(5)
+    pieces = ["", "12", "12.5", "1,204", " mi", "n/a", ".", "7a", "/", "(", ")", "(712)", "Lakeview ", "(x1)", "9"]
+    values = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 4))) for _ in range(500)] + [None]
+    df = spark.createDataFrame([(v,) for v in values], "t string")
+    rows = df.select(visits.distance_miles(F.col("t")).alias("d"), office_code("t").alias("o"),
+                     external_provider_id("t").alias("x")).collect()
+    for text, row in zip(values, rows):
+        kept = re.sub(r"[^0-9.]", "", text) if text is not None else None
+        try:
+            want_d = float(kept) if kept else None
+        except ValueError:
+            want_d = None
+        assert row.d == want_d, text
+        m = re.search(r"\(([0-9].*)\)", text) if text is not None else None
+        assert row.o == (_int_or_none(m.group(1)) if m else None), text
+        first = text.split("/")[0] if text is not None else None
+        assert row.x == (_int_or_none(re.sub(r"[^0-9]", "", first)) if first is not None else None), text
