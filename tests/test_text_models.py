@@ -1,4 +1,4 @@
-"""Clock, distance, office-code and external-id cleaning agree with plain Python models on generated texts."""
+"""Cleaning rules and the NOT IN filter agree with plain Python models on generated inputs."""
 
 from __future__ import annotations
 
@@ -70,3 +70,19 @@ def test_text_rules_match_models(spark):
         assert row.o == (_int_or_none(m.group(1)) if m else None), text
         first = text.split("/")[0] if text is not None else None
         assert row.x == (_int_or_none(re.sub(r"[^0-9]", "", first)) if first is not None else None), text
+
+
+def test_not_in_matches_sql_null_rules(spark):
+    from caseloom.operators import tenant
+    rng = random.Random(9)
+    for trial in range(4):
+        rows = [(i, rng.choice([None, 1, 2, 3, 4])) for i in range(40)]
+        excluded = [rng.choice([1, 2, 5]) for _ in range(trial)]  # the first trial excludes nothing
+        left = spark.createDataFrame(rows, "i long, k long")
+        right = spark.createDataFrame([(e,) for e in excluded], "id long")
+        got = sorted(r.i for r in tenant.not_in(left, "k", right).collect())
+        if excluded:
+            want = sorted(i for i, k in rows if k is not None and k not in excluded)
+        else:
+            want = sorted(i for i, _ in rows)
+        assert got == want, trial
