@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.llm import (
+    decontamination,
     jaccard_join,
     language_id,
     lm_scoring,
     packing,
+    quality,
     sharding,
     token_counts,
     vector_dedup,
@@ -32,18 +34,19 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return lm_scoring.score_documents(_read(spark, source_dir, "documents"), held_out=_fold(1))
 
 
-def _tokenizer() -> str:
+def default_tokenizer() -> str:
+    """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1,024 tokens."""
-    return packing.pack_documents(_read(spark, source_dir, "documents"), _tokenizer())
+    return packing.pack_documents(_read(spark, source_dir, "documents"), default_tokenizer())
 
 
 def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and which exceed 512 tokens."""
-    counts = token_counts.count_tokens(_read(spark, source_dir, "documents"), _tokenizer())
+    counts = token_counts.count_tokens(_read(spark, source_dir, "documents"), default_tokenizer())
     return counts.withColumn("over_limit", F.col("n_tokens") > 512)
 
 
@@ -68,3 +71,25 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _read(spark, source_dir, "documents").select("doc_id", "text", "lang", _fold(0).alias("held_out"))
     found = language_id.identify_languages(docs, learn_from=~F.col("held_out"))
     return found.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
+
+
+def labelled_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Texts with a label: good ones are of quality 1 and not toxic."""
+    labels = _read(spark, source_dir, "labels").select(
+        "doc_id", ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good")
+    )
+    return _read(spark, source_dir, "documents").select("doc_id", "text").join(labels, "doc_id").drop("doc_id")
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How good every document is by its text and its source, and whether it is accepted."""
+    docs = _read(spark, source_dir, "documents")
+    rated = quality.classify_quality(docs, labelled_texts(spark, source_dir), F.col("source"), F.col("lang"))
+    return rated.select("doc_id", "text_score", "site_score", "quality_score", "accepted")
+
+
+def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, and where."""
+    return decontamination.find_benchmark_passages(
+        _read(spark, source_dir, "documents"), _read(spark, source_dir, "benchmark")
+    )
