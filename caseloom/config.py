@@ -6,7 +6,6 @@ are stated here as plain text in their natural order.
 
 from __future__ import annotations
 
-import datetime as _dt
 
 # Contract owner whose organizations form the tenant slice.
 TENANT_OWNER_ID = 21
@@ -35,9 +34,7 @@ STAGE_RESOLVED = 11
 STAGE_REJECTED = 12
 STAGE_QUEUED = 13  # derived: a handoff from a router to a provider
 
-# Default reporting instant, used when the session sets none
-# (Spark conf key ``caseloom.asOf``, ISO text, UTC).
-DEFAULT_AS_OF = _dt.datetime(2025, 1, 1, 0, 0, 0)
+# Session setting of the reporting instant (ISO text, UTC).
 AS_OF_CONF_KEY = "caseloom.asOf"
 
 # Route text that marks a 72-hour initial visit referral.

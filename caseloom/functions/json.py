@@ -17,20 +17,28 @@ from pyspark.sql import types as T
 from caseloom.functions.columns import col
 
 
-def _opens_with(c: Column, char: str) -> Column:
-    return F.startswith(F.ltrim(c), F.lit(char))
+def only_document(c: Column) -> Column:
+    """The text of the one complete JSON document that ``c`` holds, else NULL.
+
+    White space around it is dropped; text after it, or a document cut short, gives NULL.
+    """
+    documents = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>")
+    return F.when(F.size(documents) == 1, F.get(documents, 0))
+
+
+def _document(c: Column, opening: str) -> Column:
+    found = only_document(c)
+    return F.when(F.startswith(found, F.lit(opening)), found)
 
 
 def parse_array(c: str | Column, schema: T.ArrayType) -> Column:
     """Parse a JSON array column; NULL, non-array or unparseable text gives NULL."""
-    text = col(c)
-    return F.when(_opens_with(text, "["), F.from_json(text, schema))
+    return F.from_json(_document(col(c), "["), schema)
 
 
 def parse_object(c: str | Column, schema: T.DataType) -> Column:
     """Parse a JSON object column; NULL, non-object or unparseable text gives NULL."""
-    text = col(c)
-    return F.when(_opens_with(text, "{"), F.from_json(text, schema))
+    return F.from_json(_document(col(c), "{"), schema)
 
 
 def elements(c: str | Column, schema: T.ArrayType) -> Column:

@@ -164,6 +164,71 @@ def incident_report(spark: SparkSession, source_dir: str) -> DataFrame:
                                      r.organization_contracts, r.staff_users)
 
 
+def _plain(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    return spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
+
+
+def _incident_types(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
+    return _plain(spark, source_dir, "incident_types").where(F.col("kind") == kind)
+
+
+def incident_party_types_copy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The types that label involved parties, deleted ones included."""
+    types = _incident_types(spark, source_dir, "party")
+    return base.dimension_copy(types).withColumn("id", F.col("id").cast("long"))
+
+
+def incident_action_types_copy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The types that label actions taken, deleted ones included."""
+    types = _incident_types(spark, source_dir, "action")
+    return base.dimension_copy(types).withColumn("id", F.col("id").cast("long"))
+
+
+def incident_report_participant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Involved parties of dated tenant incidents."""
+    r = _raw(spark, source_dir)
+    return incidents.incident_report_participant(
+        r.incident_parties, incident_report(spark, source_dir), r.service_referrals,
+        _incident_types(spark, source_dir, "party"), contracts=r.organization_contracts)
+
+
+def incident_report_action(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Actions taken on the tenant's incidents."""
+    return incidents.incident_report_action(
+        _plain(spark, source_dir, "incident_actions"), _incident_types(spark, source_dir, "action"),
+        incident_report(spark, source_dir))
+
+
+def incident_report_action_unscoped(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Actions taken on any incident."""
+    return incidents.incident_report_action(
+        _plain(spark, source_dir, "incident_actions"), _incident_types(spark, source_dir, "action"))
+
+
+def incident_report_draft(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The draft incident mart: any form version, any owner, all organizations."""
+    r = _raw(spark, source_dir)
+    return incidents.incident_report(r.incident_reports, r.service_referrals, r.organizations,
+                                     r.organization_contracts, r.staff_users, draft=True)
+
+
+def tenant_organization_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Locations of the tenant's organizations."""
+    r = _raw(spark, source_dir)
+    return base.tenant_organization_locations(
+        r.organizations, r.organization_contracts, _plain(spark, source_dir, "organization_locations"))
+
+
+def provider_county_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counties that each tenant provider serves from any of its locations."""
+    r = _raw(spark, source_dir)
+    served = _plain(spark, source_dir, "organization_locations").where("deletedAt is null").select(
+        "organizationId", F.explode("countiesServed").alias("county")).where("county.id is not null")
+    bridge = served.select("organizationId", F.col("county.id").alias("countyId")).distinct()
+    counties = served.groupBy(F.col("county.id").alias("id")).agg(F.min("county.name").alias("name"))
+    return providers.provider_county_lookup(r.organizations, r.organization_contracts, bridge, counties)
+
+
 # ------------------------------------------------------------------ checks
 
 def key_uniqueness_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -306,17 +371,13 @@ def visitation_referral_action_log(spark: SparkSession, source_dir: str) -> Data
     return _action_log(_raw(spark, source_dir))
 
 
-def visit_report_with(spark: SparkSession, r: RawTables, assignments: DataFrame | None) -> DataFrame:
-    """The visit report mart over ``r``; ``assignments`` maps report versions to supervising users."""
+def visit_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per live report version, with the provider and supervisor of its time."""
+    r = _raw(spark, source_dir)
     return marts.visit_report(
         r.service_referrals, r.visit_reports, r.organization_contracts, r.staff_users,
         _visitation_referral(r), _action_log(r), _child_referral_episode(r, spark), as_of(spark),
-        assignments)
-
-
-def visit_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The visit report mart without supervisor assignments (supervisor columns stay NULL)."""
-    return visit_report_with(spark, _raw(spark, source_dir), None)
+        _plain(spark, source_dir, "user_assignments"))
 
 
 def visit_report_participant(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -335,7 +396,7 @@ def guarded_visit_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
     r = _raw(spark, source_dir)
     tenant_versions = base.tenant_service_referral_versions(r.service_referrals, r.organization_contracts)
     live = visits.live_reports(r.visit_reports)
-    owned = marts.owner_at_report_time(live, tenant_versions, as_of(spark))
+    owned = marts.owner_at_report_time(live, tenant_versions)
     return marts.guarded_milestones(owned, _action_log(r)).select(
         F.col("id").alias("id_visit_report"), F.col("versionId").alias("version_id"),
         F.col("serviceReferralId").alias("id_visitation_referral"), "id_provider",

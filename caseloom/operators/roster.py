@@ -133,9 +133,10 @@ def absence_flags(reports: DataFrame, roster_rows: DataFrame) -> DataFrame:
     attendees = F.col("_attendees")
 
     def absent(m: Column) -> Column:
-        return ~F.exists(attendees, lambda a: (a["attendeeFirstName"] == m["first_name"])
-                         & (a["attendeeLastName"] == m["last_name"])
-                         & (a["attendeeRelationship"] == m["role"]))
+        # an attendee with a missing field is nobody on the roster
+        return ~F.exists(attendees, lambda a: F.coalesce(
+            (a["attendeeFirstName"] == m["first_name"]) & (a["attendeeLastName"] == m["last_name"])
+            & (a["attendeeRelationship"] == m["role"]), F.lit(False)))
 
     roster_col = F.coalesce(F.col("members"), F.array().cast("array<struct<first_name:string,last_name:string,role:string>>"))
     missed = F.coalesce(F.col("reportType") == "Missed-no-show", F.lit(False))

@@ -28,6 +28,12 @@ def live_ingested(df: DataFrame) -> DataFrame:
     return ingested(live(df))
 
 
+def one_per_entity(df: DataFrame, *columns: str, key: str = "id", version: str = "versionId") -> DataFrame:
+    """``columns`` of the highest version of each entity, for entities with several live ones."""
+    latest = df.groupBy(key).agg(F.max_by(F.struct(*columns), version).alias("_latest"))
+    return latest.select(key, "_latest.*")
+
+
 def ever_deleted_ids(df: DataFrame, key: str = "id", deleted: str = "deletedAt") -> DataFrame:
     """Keys with at least one soft-deleted version, by a partial aggregation."""
     return (df.where(F.col(deleted).isNotNull()).select(key).distinct())

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseloom.functions.json import only_document
 from caseloom.plans.base import dedupe_copies
 from caseloom.sources import schemas
 
@@ -75,13 +76,12 @@ VALIDATION_COLUMNS = ("table_name", "column_name", "rows", "null_values", "empty
 
 def _marks(table: str, column: str):
     text = F.col(column)
-    parsed = F.try_parse_json(text)
-    kind_ok = F.startswith(F.schema_of_variant(parsed), F.lit(EXPECTED_KIND[column]))
-    bad = text.isNotNull() & (parsed.isNull() | ~F.coalesce(kind_ok, F.lit(False)))
+    opening = "[" if EXPECTED_KIND[column] == "ARRAY" else "{"
+    bad = text.isNotNull() & ~F.coalesce(F.startswith(only_document(text), F.lit(opening)), F.lit(False))
     return F.struct(
         F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
         text.isNull().alias("_null"),
-        F.coalesce(F.trim(text).isin("[]", "{}"), F.lit(False)).alias("_empty"),
+        F.coalesce(F.regexp_replace(text, r"^\s+|\s+$", "").isin("[]", "{}"), F.lit(False)).alias("_empty"),
         bad.alias("_bad"))
 
 

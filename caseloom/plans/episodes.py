@@ -70,7 +70,7 @@ def child_versions(referrals: DataFrame, contracts: DataFrame) -> DataFrame:
     """(version, child) rows of ingested tenant versions, with two per-referral marks.
 
     ``_ever_deleted`` is set when some ingested tenant version of the referral
-    that lists children is deleted; rows without a child id are dropped.  The
+    that lists children is deleted; rows whose child id is missing or blank are dropped.  The
     marks are windows over the referral id, so the exploded rows are built
     once and shuffled once.
     """
@@ -80,7 +80,7 @@ def child_versions(referrals: DataFrame, contracts: DataFrame) -> DataFrame:
         "deletedAt", F.inline(J.elements("childDetails", schemas.CHILD_DETAILS)))
     deleted = F.max(F.col("deletedAt").isNotNull()).over(Window.partitionBy("id"))
     return kids.withColumn("_ever_deleted", deleted).where(
-        ~F.col("_ever_deleted") & F.col("childFamlinkPersonID").isNotNull()).select(
+        ~F.col("_ever_deleted") & (F.trim("childFamlinkPersonID") != "")).select(
         "id", "versionId", "isCurrentVersion", "updatedAt", "startDate", "routingOrganizationId",
         F.col("childFamlinkPersonID").alias("id_child"), F.col("childFirstName").alias("first_name"),
         F.col("childLastName").alias("last_name"), C.safe_date("childOpd").alias("dt_opd"),

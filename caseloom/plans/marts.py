@@ -276,14 +276,15 @@ def guarded_milestones(owned: DataFrame, log: DataFrame) -> DataFrame:
     }).drop("_received", "_accepted", "_scheduled")
 
 
-def owner_at_report_time(reports: DataFrame, tenant_versions: DataFrame, as_of: _dt.datetime) -> DataFrame:
+def owner_at_report_time(reports: DataFrame, tenant_versions: DataFrame) -> DataFrame:
     """Each report version with the organization that owned its referral when it was created.
 
     An equi-join on the referral id with a residual time-range test; the
-    interval side has a handful of rows per referral.
+    interval side has a handful of rows per referral.  The last owner keeps a
+    referral for good, so late reports have one too.
     """
     intervals = workflow.ownership_intervals(
-        versions.ingested(tenant_versions).where(F.col("deletedAt").isNull()), as_of)
+        versions.ingested(tenant_versions).where(F.col("deletedAt").isNull()), _dt.datetime(9999, 12, 31))
     iv = intervals.select(F.col("id").alias("_rid"), F.col("organizationId").alias("id_provider"),
                           F.col("dt_start").alias("_from"), F.col("dt_end").alias("_to"))
     cond = ((reports["serviceReferralId"] == iv["_rid"]) & (reports["createdAt"] >= iv["_from"])
@@ -329,8 +330,8 @@ def visit_report(referrals: DataFrame, reports: DataFrame, contracts: DataFrame,
     if excluded is None:
         excluded = base.excluded_referral_ids(referrals, contracts)
     tenant_versions = base.tenant_service_referral_versions(referrals, contracts)
-    current = versions.live_ingested(tenant_versions).select(
-        F.col("id").alias("serviceReferralId"), F.col("serviceType"))
+    current = versions.one_per_entity(versions.live_ingested(tenant_versions), "serviceType").withColumnRenamed(
+        "id", "serviceReferralId")
     live = tenant.not_in(dedupe_copies(versions.live(reports), "versionId"), "serviceReferralId", excluded, nullable=False)
     live = live.join(current, "serviceReferralId", "inner")
 
@@ -338,7 +339,7 @@ def visit_report(referrals: DataFrame, reports: DataFrame, contracts: DataFrame,
     # to per-referral and per-(referral, provider) tables.
     rows = visits.decode_checklist(live).withColumn("_travel", visits.leg_summary())
     rows = R.absence_flags(rows, tenant_roster(referrals, contracts))
-    rows = guarded_milestones(owner_at_report_time(rows, tenant_versions, as_of), action_log)
+    rows = guarded_milestones(owner_at_report_time(rows, tenant_versions), action_log)
     referral_cols = referral_mart.select(
         F.col("id_visitation_referral").alias("serviceReferralId"), "cd_region", "region", "cd_office", "office",
         "id_worker", "worker_name", "parent_count", "child_count").distinct()

@@ -94,8 +94,8 @@ def run_folder(spark: SparkSession, job_name: str) -> str:
 
 
 def as_of(spark: SparkSession) -> _dt.datetime:
-    """Reporting instant: ``caseloom.asOf`` from the session, else the default."""
+    """Reporting instant (UTC): ``caseloom.asOf`` from the session, else the current time."""
     text = spark.conf.get(config.AS_OF_CONF_KEY, None)
     if text:
         return _dt.datetime.fromisoformat(text).replace(tzinfo=None)
-    return config.DEFAULT_AS_OF
+    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)

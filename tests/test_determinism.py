@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from caseloom.plans import episodes, marts, referrals
 from caseloom.sources.readers import RawTables
 
-from conftest import data_root
+from caseloom_helpers import data_root
 
 
 class Shuffled:

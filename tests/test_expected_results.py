@@ -9,7 +9,7 @@ import pytest
 from caseloom import jobs
 from caseloom.plans import expected_results_sql
 
-from conftest import assert_same, data_root, duck_for
+from caseloom_helpers import assert_same, data_root, duck_for
 
 FOLDERS = ("sf0.01", "odd")
 CASES = [(name, folder) for name in expected_results_sql() for folder in FOLDERS]

@@ -67,7 +67,7 @@ def test_owner_returning_keeps_first_start(spark):
         {"versionId": 3, "id": 10, "organizationId": 1, "versionCreatedAt": T(2024, 1, 9), "formVersion": "Ingested"}])
     reports = frame(spark, "visit_reports", [{"versionId": 7, "id": 70, "serviceReferralId": 10,
                                               "createdAt": T(2024, 1, 10)}])
-    owned = marts.owner_at_report_time(reports, refs, T(2025, 1, 1)).collect()
+    owned = marts.owner_at_report_time(reports, refs).collect()
     assert [r.id_provider for r in owned] == [2]
 
 

@@ -16,7 +16,7 @@ from caseloom.sources import sinks
 from caseloom.sources.readers import RawTables
 from caseloom.streaming import current_state
 
-from conftest import data_root
+from caseloom_helpers import data_root
 
 AS_OF = dt.datetime(2025, 1, 1)
 

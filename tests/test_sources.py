@@ -9,7 +9,7 @@ import pytest
 
 from caseloom.sources import readers, schemas
 
-from conftest import data_root
+from caseloom_helpers import data_root
 
 
 def test_read_tables_rejects_unknown_names(spark):

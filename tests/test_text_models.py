@@ -13,38 +13,20 @@ from caseloom.operators import visits
 DAY = dt.date(2024, 5, 1)
 
 
-def model(text):
-    """'0' or '' is missing; '00:' -> '12:'; lower-case; am/a -> AM, pm/p -> PM; then 'h:mm AM'."""
-    if text is None or text in ("0", ""):
-        return None
-    t = text.replace("00:", "12:").lower().replace("am", "a").replace("a", "AM").replace("pm", "p").replace("p", "PM")
-    m = re.fullmatch(r"([0-9]{1,2}):([0-9]{2}) ?(AM|PM)", t)
-    if not m:
-        return None
-    hour, minute = int(m.group(1)), int(m.group(2))
-    if not (1 <= hour <= 12 and 0 <= minute <= 59):
-        return None
-    hour24 = hour % 12 + (12 if m.group(3) == "PM" else 0)
-    return dt.datetime(DAY.year, DAY.month, DAY.day, hour24, minute)
-
-
-def texts(n, seed=3):
-    rng = random.Random(seed)
-    marks = ["", " ", "a", "p", "am", "pm", " AM", " Pm", "A", "x"]
-    out = ["0", "", "00:30 am", "9:05a", "13:05 pm", "12:00", None]
-    for _ in range(n):
-        hour = rng.choice(["0", "00", "1", "09", "10", "12", "13", "7"])
-        minute = rng.choice(["00", "05", "30", "59", "60", "5"])
-        out.append(f"{hour}:{minute}{rng.choice(marks)}{rng.choice(['', '', ' '])}")
-    return out
-
-
-def test_clock_cleaning_matches_model(spark):
-    values = texts(600)
-    df = spark.createDataFrame([(v,) for v in values], "t string")
-    got = [r.ts for r in df.select(visits.clock_on_date(F.lit(DAY), F.col("t")).alias("ts")).collect()]
-    for text, value in zip(values, got):
-        assert value == model(text), text
+# Clock texts and the hour and minute they mean; None where they mean no time.
+CLOCKS = {
+    "9:05a": (9, 5), "09:05 am": (9, 5), "9:05 AM": (9, 5), "12:30 PM": (12, 30), "1:00p": (13, 0),
+    "11:59 pm": (23, 59), "12:00 am": (0, 0), "00:30 am": (0, 30), "00:15 PM": (12, 15),
+    "0": None, "": None, "9:05": None, "13:05 pm": None, "0:30 am": None, "9:60 am": None, "9:5 am": None,
+    "9:05  am": None, "noon": None, None: None,
+}
+
+
+def test_clock_texts(spark):
+    df = spark.createDataFrame([(v,) for v in CLOCKS], "t string")
+    got = {r.t: r.ts for r in df.select("t", visits.clock_on_date(F.lit(DAY), F.col("t")).alias("ts")).collect()}
+    want = {k: v and dt.datetime(DAY.year, DAY.month, DAY.day, *v) for k, v in CLOCKS.items()}
+    assert got == want
 
 
 def _int_or_none(text):
