@@ -5,8 +5,9 @@ common order of shingles, linked documents share one among the first few of each
 prefix).  Ordering by document frequency makes those the rare ones, which other documents
 seldom hold.  What is left to compare:
 
-1. Every document is compared with the smallest id on each prefix shingle.  That joins most
-   copies of a text, however many there are, in one comparison each.
+1. In a few rounds, each prefix shingle names one of its documents, and every document is
+   compared with the one that most of its shingles name.  That joins most copies of a text,
+   however many there are.  Shingles that only one group holds are done with.
 2. Similar documents now form groups, cut into tiles of bounded size.  The matrix lists the
    tiles that hold each prefix shingle.  A document asks for the tiles of larger groups that
    share one with it; a tile is opened only if the union of its shingles can hold enough of
@@ -159,7 +160,16 @@ def _compare(members: DataFrame, queries: DataFrame, sets: DataFrame, percent: i
     return members.cogroup(queries).applyInArrow(_open_group(percent), "a long, b long")
 
 
-def similar_documents(docs: DataFrame, percent: int = 75, size: int = 5, tile: int = 256) -> DataFrame:
+def _grouped(able: DataFrame, links: DataFrame) -> DataFrame:
+    """The component (``group``) of every document that can have links."""
+    found = connected_components(links).withColumnRenamed("node", "doc_id")
+    grouped = able.select("doc_id").join(found, "doc_id", "left")
+    return stage(grouped.select("doc_id", F.coalesce("component_id", "doc_id").alias("group")), "groups")
+
+
+def similar_documents(
+    docs: DataFrame, percent: int = 75, size: int = 5, tile: int = 256, rounds: int = 3
+) -> DataFrame:
     """Components of documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
     Returns doc_id, n_shingles and component_id, the smallest id reachable by links.  Words
@@ -190,25 +200,29 @@ def similar_documents(docs: DataFrame, percent: int = 75, size: int = 5, tile: i
     able = sets.where("prefix is not null").select("doc_id", "n_shingles", "shared")
     postings = stage(sets.select("doc_id", F.explode("prefix").alias("shingle")), "postings")
 
-    leaders = stage(postings.groupBy("shingle").agg(F.min("doc_id").alias("gid")), "leaders")
-    asked = postings.join(leaders, "shingle").where("doc_id <> gid").select("gid", "doc_id").distinct()
-    asked = stage(asked, "asked")
-    alone = asked.select("gid").distinct().withColumn("doc_id", F.col("gid"))
-    links = stage(_compare(alone, asked, able, percent, most=1000), "links")
-
-    groups = connected_components(links)
-    grouped = able.select("doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    grouped = grouped.select("doc_id", F.coalesce("component_id", "doc_id").alias("group"))
-    sizes = grouped.groupBy("group").agg(F.count("*").alias("members"))
+    postings, links = postings.withColumn("group", F.col("doc_id")), None
+    for turn in range(rounds):
+        first = F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)), F.col("doc_id").alias("gid"), F.col("group").alias("of")))
+        leaders = stage(postings.groupBy("shingle").agg(first.alias("leader")).select("shingle", "leader.*"), "leaders")
+        met = postings.join(leaders, "shingle").where("group <> of").groupBy("doc_id", "gid").count()
+        closest = met.groupBy("doc_id").agg(F.max(F.struct("count", "gid")).alias("closest"))
+        asked = stage(closest.select("closest.gid", "doc_id"), "asked")
+        alone = asked.select("gid").distinct().withColumn("doc_id", F.col("gid"))
+        near = stage(_compare(alone, asked, able, percent, most=tile), "links")
+        links = near if links is None else links.unionByName(near)
+        groups = _grouped(able, links)
+        postings = postings.drop("group").join(groups, "doc_id")
+        spread = postings.groupBy("shingle").agg(F.min("group").alias("lo"), F.max("group").alias("hi"))
+        postings = stage(postings.join(spread.where("lo <> hi").select("shingle"), "shingle"), "postings")
+
+    sizes = groups.groupBy("group").agg(F.count("*").alias("members"))
     tile_no = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("members") / tile))
-    tiled = stage(grouped.join(sizes, "group").withColumn("gid", F.xxhash64("group", tile_no)), "tiles")
-    mixed = postings.join(tiled, "doc_id")
-    open_ = mixed.groupBy("shingle").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo <> hi")
-    mixed = stage(mixed.join(open_.select("shingle"), "shingle"), "mixed")
+    tiled = stage(groups.join(sizes, "group").withColumn("gid", F.xxhash64("group", tile_no)), "tiles")
+    mixed = postings.drop("group").join(tiled, "doc_id")
     matrix = mixed.select("shingle", "gid", F.struct("members", "group").alias("rank")).distinct()
     asking = mixed.select("shingle", "doc_id", F.struct("members", "group").alias("own"))
     asked = stage(asking.join(matrix, "shingle").where("own < rank").select("gid", "doc_id").distinct(), "asked")
-    across = _compare(tiled.select("gid", "doc_id"), asked, able, percent, most=1000)
+    across = _compare(tiled.select("gid", "doc_id"), asked, able, percent, most=tile)
 
     found = connected_components(links.unionByName(across)).withColumnRenamed("node", "doc_id")
     result = sets.select("doc_id", "n_shingles").join(found, "doc_id", "left")
