@@ -8,6 +8,7 @@ range, encoded once each, and their token counts are joined back to the frequenc
 from __future__ import annotations
 
 import secrets
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,12 +18,12 @@ from pyspark.sql import functions as F
 
 from caseloom.llm import textarrays
 from caseloom.llm.pretokens import PieceEncoder
-from caseloom.llm.storage import stage
+from caseloom.llm.storage import in_chunks, stage
 
 _BATCH = pa.schema(
     [
         ("batch", pa.int64()),
-        ("pieces", pa.list_(pa.string())),
+        ("pieces", pa.list_(pa.struct([("text", pa.string()), ("lengths", pa.binary())]))),
         ("doc_id", pa.list_(pa.int64())),
         ("n_bytes", pa.list_(pa.int64())),
         ("n_distinct", pa.list_(pa.int32())),
@@ -31,13 +32,16 @@ _BATCH = pa.schema(
     ]
 )
 _BATCH_SQL = (
-    "batch long, pieces array<string>, doc_id array<long>, n_bytes array<long>, "
+    "batch long, pieces array<struct<text: string, lengths: binary>>, doc_id array<long>, n_bytes array<long>, "
     "n_distinct array<int>, piece array<int>, times array<int>"
 )
 
 
-def _profile(tokenizer: str):
-    """List the distinct pieces of each batch, and each document's frequencies of them."""
+def _profile(tokenizer: str, ranges: int):
+    """List the distinct pieces of each batch by hash range, and each document's frequencies.
+
+    The pieces of a range are one text and the length of each; they are numbered through.
+    """
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(tokenizer)
@@ -52,14 +56,24 @@ def _profile(tokenizer: str):
                     pieces.append(own)
                     times.append(n.astype(np.int32))
                     distinct.append(len(own))
+                place = np.array([zlib.crc32(p.encode()) % ranges for p in number], np.int64)
+                order = np.argsort(place, kind="stable")
+                renumbered = np.empty(len(order), np.int32)
+                renumbered[order] = np.arange(len(order))
+                listed = list(number)
+                by_range = [
+                    [listed[i] for i in own] for own in np.split(order, np.searchsorted(place[order], range(1, ranges)))
+                ]
                 yield pa.RecordBatch.from_pydict(
                     {
                         "batch": [secrets.randbits(63)],
-                        "pieces": [list(number)],
+                        "pieces": [
+                            [{"text": "".join(x), "lengths": np.array([*map(len, x)], np.int32).tobytes()} for x in by_range]
+                        ],
                         "doc_id": [batch["doc_id"][a:b].to_pylist()],
                         "n_bytes": [np.diff(offsets[a : b + 1])],
                         "n_distinct": [distinct],
-                        "piece": [np.concatenate(pieces)],
+                        "piece": [renumbered[np.concatenate(pieces)]],
                         "times": [np.concatenate(times)],
                     },
                     schema=_BATCH,
@@ -73,17 +87,18 @@ def _encode(tokenizer: str):
 
     def encode(table: pa.Table) -> pa.Table:
         encoder = PieceEncoder(tokenizer, limit=1 << 62)
-        counts = [[len(encoder[p]) // 4 for p in own] for own in table["pieces"].to_pylist()]
-        numbers = pa.list_(pa.int32())
-        return pa.table({"batch": table["batch"], "at": table["at"].cast(numbers), "n": pa.array(counts, numbers)})
+        counts = []
+        for text, lengths in zip(table["text"].to_pylist(), table["lengths"].to_pylist()):
+            ends = np.cumsum(np.frombuffer(lengths, np.int32)).tolist()
+            sizes = [len(encoder[text[a:b]]) // 4 for a, b in zip([0, *ends], ends)]
+            counts.append(np.array(sizes, np.int32).tobytes())
+        return pa.table({"batch": table["batch"], "range": table["range"], "n": pa.array(counts, pa.binary())})
 
     return encode
 
 
 def _add_up(batch: pa.Table, answers: pa.Table) -> pa.Table:
-    size = np.zeros(len(batch["pieces"][0]), np.int64)
-    at, n = (answers[x].combine_chunks().flatten().to_numpy() for x in ("at", "n"))
-    size[at] = n
+    size = np.frombuffer(b"".join(answers.sort_by("range")["n"].to_pylist()), np.int32).astype(np.int64)
     row = {name: batch[name][0].values for name in ("doc_id", "n_bytes", "n_distinct", "piece", "times")}
     spent = size[row["piece"].to_numpy()] * row["times"].to_numpy()
     ends = np.cumsum(row["n_distinct"].to_numpy(), dtype=np.int64)
@@ -103,16 +118,18 @@ def count_tokens(docs: DataFrame, tokenizer: str, ranges: int | None = None) ->
     Counts are those of encoding the whole text without added tokens.  A null text counts as
     empty and has none; repeated rows are counted each; other columns are ignored.
     """
-    batches = stage(docs.select("doc_id", "text").mapInArrow(_profile(tokenizer), _BATCH_SQL), "pieces")
-    ranges = ranges or max(1, batches.count())
-    asked = (
-        batches.select("batch", F.posexplode("pieces").alias("at", "piece"))
-        .groupBy("batch", F.pmod(F.xxhash64("piece"), F.lit(ranges)).cast("int").alias("range"))
-        .agg(F.collect_list("at").alias("at"), F.collect_list("piece").alias("pieces"))
+    docs = docs.select("doc_id", "text")
+    ranges = ranges or in_chunks(docs)[1]
+    batches = stage(docs.mapInArrow(_profile(tokenizer, ranges), _BATCH_SQL), "pieces")
+    asked = batches.select("batch", F.posexplode("pieces").alias("range", "piece")).where("piece.text <> ''")
+    answers = (
+        asked.select("batch", "range", "piece.*")
+        .groupBy("range")
+        .applyInArrow(_encode(tokenizer), "batch long, range int, n binary")
     )
-    answers = asked.groupBy("range").applyInArrow(_encode(tokenizer), "batch long, at array<int>, n array<int>")
     return (
-        batches.groupBy("batch")
+        batches.drop("pieces")
+        .groupBy("batch")
         .cogroup(answers.groupBy("batch"))
         .applyInArrow(_add_up, "doc_id long, n_bytes long, n_tokens long")
     )
