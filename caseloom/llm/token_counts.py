@@ -27,16 +27,25 @@ _BATCH = pa.schema(
         ("doc_id", pa.list_(pa.int64())),
         ("n_bytes", pa.list_(pa.int64())),
         ("n_distinct", pa.list_(pa.int32())),
-        ("piece", pa.list_(pa.int32())),
-        ("times", pa.list_(pa.int32())),
+        ("piece", pa.binary()),
+        ("times", pa.binary()),
     ]
 )
 _BATCH_SQL = (
     "batch long, pieces array<struct<text: string, lengths: binary>>, doc_id array<long>, n_bytes array<long>, "
-    "n_distinct array<int>, piece array<int>, times array<int>"
+    "n_distinct array<int>, piece binary, times binary"
 )
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with their bytes grouped by rank, which compresses small ones well."""
+    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+
+
 def _profile(tokenizer: str, ranges: int):
     """List the distinct pieces of each batch by hash range, and each document's frequencies.
 
@@ -64,6 +73,8 @@ def _profile(tokenizer: str, ranges: int):
                 by_range = [
                     [listed[i] for i in own] for own in np.split(order, np.searchsorted(place[order], range(1, ranges)))
                 ]
+                piece = renumbered[np.concatenate(pieces)]
+                order = np.lexsort((piece, np.repeat(np.arange(b - a), distinct)))
                 yield pa.RecordBatch.from_pydict(
                     {
                         "batch": [secrets.randbits(63)],
@@ -73,8 +84,8 @@ def _profile(tokenizer: str, ranges: int):
                         "doc_id": [batch["doc_id"][a:b].to_pylist()],
                         "n_bytes": [np.diff(offsets[a : b + 1])],
                         "n_distinct": [distinct],
-                        "piece": [renumbered[np.concatenate(pieces)]],
-                        "times": [np.concatenate(times)],
+                        "piece": [_pack(np.diff(piece[order], prepend=0))],
+                        "times": [_pack(np.concatenate(times)[order])],
                     },
                     schema=_BATCH,
                 )
@@ -99,8 +110,9 @@ def _encode(tokenizer: str):
 
 def _add_up(batch: pa.Table, answers: pa.Table) -> pa.Table:
     size = np.frombuffer(b"".join(answers.sort_by("range")["n"].to_pylist()), np.int32).astype(np.int64)
-    row = {name: batch[name][0].values for name in ("doc_id", "n_bytes", "n_distinct", "piece", "times")}
-    spent = size[row["piece"].to_numpy()] * row["times"].to_numpy()
+    row = {name: batch[name][0].values for name in ("doc_id", "n_bytes", "n_distinct")}
+    piece = np.cumsum(_unpack(batch["piece"][0].as_py()), dtype=np.int64)
+    spent = size[piece] * _unpack(batch["times"][0].as_py())
     ends = np.cumsum(row["n_distinct"].to_numpy(), dtype=np.int64)
     total = np.r_[0, np.cumsum(spent)]
     return pa.table(
