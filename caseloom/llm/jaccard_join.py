@@ -10,8 +10,8 @@ seldom hold.  What is left to compare:
    however many there are.  Shingles that only one group holds are done with.
 2. Similar documents now form groups, cut into tiles of bounded size.  The matrix lists the
    tiles that hold each prefix shingle.  A document asks for the tiles of larger groups that
-   share one with it; a tile is opened only if the union of its shingles can hold enough of
-   the document's.
+   share one with it, early enough in both for the rest of the sets to overlap sufficiently;
+   a tile is opened only if the union of its shingles can hold enough of the document's.
 
 No pair within a group is ever listed, and no link between groups is lost.
 """
@@ -198,11 +198,19 @@ def similar_documents(
         "sets",
     )
     able = sets.where("prefix is not null").select("doc_id", "n_shingles", "shared")
-    postings = stage(sets.select("doc_id", F.explode("prefix").alias("shingle")), "postings")
+    # Documents whose first common shingle has so many others before it in either that the rest
+    # cannot overlap enough are no pair: ``need`` of each may not exceed ``reach`` of the other.
+    alone = F.col("n_shingles") - F.octet_length("shared") / 8  # shingles that no other holds come first
+    placed = sets.select("doc_id", "n_shingles", alone.cast("long").alias("alone"), F.posexplode("prefix").alias("at", "shingle"))
+    reach = 100 * F.col("n_shingles") - (100 + percent) * (F.col("alone") + F.col("at"))
+    postings = placed.select("doc_id", "shingle", (percent * F.col("n_shingles")).alias("need"), reach.alias("reach"))
+    postings = stage(postings, "postings")
 
     postings, links = postings.withColumn("group", F.col("doc_id")), None
     for turn in range(rounds):
-        first = F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)), F.col("doc_id").alias("gid"), F.col("group").alias("of")))
+        # Any document at first, then the one that differs least from those around it.
+        rank = F.xxhash64("doc_id") if turn == 0 else -F.col("reach")
+        first = F.min(F.struct(rank.alias("rank"), F.col("doc_id").alias("gid"), F.col("group").alias("of")))
         leaders = stage(postings.groupBy("shingle").agg(first.alias("leader")).select("shingle", "leader.*"), "leaders")
         met = postings.join(leaders, "shingle").where("group <> of").groupBy("doc_id", "gid").count()
         closest = met.groupBy("doc_id").agg(F.max(F.struct("count", "gid")).alias("closest"))
@@ -219,9 +227,12 @@ def similar_documents(
     tile_no = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("members") / tile))
     tiled = stage(groups.join(sizes, "group").withColumn("gid", F.xxhash64("group", tile_no)), "tiles")
     mixed = postings.drop("group").join(tiled, "doc_id")
-    matrix = mixed.select("shingle", "gid", F.struct("members", "group").alias("rank")).distinct()
-    asking = mixed.select("shingle", "doc_id", F.struct("members", "group").alias("own"))
-    asked = stage(asking.join(matrix, "shingle").where("own < rank").select("gid", "doc_id").distinct(), "asked")
+    matrix = mixed.groupBy("shingle", "gid", F.struct("members", "group").alias("rank")).agg(
+        F.min("need").alias("least_need"), F.max("reach").alias("most_reach")
+    )
+    asking = mixed.select("shingle", "doc_id", "need", "reach", F.struct("members", "group").alias("own"))
+    able_to_link = "own < rank and least_need <= reach and need <= most_reach"
+    asked = stage(asking.join(matrix, "shingle").where(able_to_link).select("gid", "doc_id").distinct(), "asked")
     across = _compare(tiled.select("gid", "doc_id"), asked, able, percent, most=tile)
 
     found = connected_components(links.unionByName(across)).withColumnRenamed("node", "doc_id")
