@@ -157,9 +157,9 @@ def _joined_list(c: Column) -> Column:
 def assessment_common(forms: DataFrame, cases: DataFrame, drop_deleted: bool = True) -> DataFrame:
     """Wide case table: one row per live case and form (a case without forms keeps one row).
 
-    Face-sheet fields come from the face sheet that names the case in its own
-    CaseID (when several forms' face sheets name it, the smallest sheet is
-    taken, so the row count never multiplies); end-of-intervention fields come
+    Face-sheet fields come from the form's own face sheet when its CaseID names
+    the case, else from the smallest face sheet of another form that does, so
+    the row count never multiplies; end-of-intervention fields come
     from the row's form; assignment times are per case.  Provider 1 (a
     placeholder) and cases without a provider are left out, and all text is
     whitespace-squished.
@@ -168,7 +168,7 @@ def assessment_common(forms: DataFrame, cases: DataFrame, drop_deleted: bool = T
         cases.select(F.col("caseId").alias("id_case"))
     referrals = cases.select(F.col("caseId").alias("id_case"), F.col("providerId").alias("id_organization")) \
         .join(case_rows, "id_case", "left_semi").distinct()
-    own_forms = forms.select(F.col("caseId").alias("id_case"), "EndOfIntervention")
+    own_forms = forms.select(F.col("caseId").alias("id_case"), "EndOfIntervention", "FaceSheet")
     sheets = (forms.where(F.col("FaceSheet.CaseID").isNotNull())
               .groupBy(F.col("FaceSheet.CaseID").alias("id_case"))
               .agg(F.min("FaceSheet").alias("_sheet")))
@@ -177,7 +177,9 @@ def assessment_common(forms: DataFrame, cases: DataFrame, drop_deleted: bool = T
             .join(own_forms, "id_case", "left")
             .join(assignments, "id_case", "left")
             .join(sheets, "id_case", "left"))
-    sheet, eoi = F.col("_sheet"), F.col("EndOfIntervention")
+    own = F.col("FaceSheet")
+    sheet = F.when(own["CaseID"] == F.col("id_case"), own).otherwise(F.col("_sheet"))
+    eoi = F.col("EndOfIntervention")
 
     def lowered(c: Column) -> Column:
         return F.lower(F.nullif(c, F.lit("")))

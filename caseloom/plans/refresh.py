@@ -169,7 +169,7 @@ def mart_csv_export(spark: SparkSession, marts_root: str, export_root: str, run_
         table = spark.read.parquet(entry["path"])
         out = sinks.export_csv(table, f"{folder}/{entry['table_name']}.csv")
         rows.append((entry["table_name"], sinks.count_written(
-            spark, out, "csv", header=True, nullValue="NA", multiLine=True), out))
+            spark, out, "csv", header=True, nullValue="NA", multiLine=True, escape='"'), out))
     result = sinks.manifest(spark, rows, exported_at).select(
         "table_name", "row_count", F.col("as_of").alias("exported_at"))
     sinks.export_csv(result, f"{folder}/manifest.csv")
@@ -182,7 +182,8 @@ def _delimited(spark: SparkSession, tables: dict[str, DataFrame], folder: str,
     for name, df in tables.items():
         stamped = df.withColumn("dt_extracted", timestamp_lit(extracted_at))
         out = sinks.export_csv(stamped, f"{folder}/{name}", sep="|", null_value="")
-        rows.append((name, sinks.count_written(spark, out, "csv", header=True, sep="|", multiLine=True), out))
+        rows.append((name, sinks.count_written(
+            spark, out, "csv", header=True, sep="|", multiLine=True, escape='"'), out))
     listing = sinks.manifest(spark, rows, extracted_at)
     sinks.export_csv(listing.select("table_name", "row_count"), f"{folder}/manifest", sep="|", null_value="")
     return listing.select("table_name", "row_count")
