@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from caseloom.plans import (assessments, audits, base, episodes, incidents, marts, metrics, providers,
                             referrals, refresh, visits)
 from caseloom.streaming import current_state
-from caseloom.session import as_of, run_folder
+from caseloom.session import as_of, job_folder, run_folder
 from caseloom.sources.readers import RawTables
 
 
@@ -242,8 +242,8 @@ def raw_json_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts per JSON column; the unparseable rows are written to a quarantine table first."""
     r = _raw(spark, source_dir)
     checks = audits.json_checks(r.service_referrals, r.visit_reports)
-    quarantine = run_folder(spark, "json_quarantine")
-    audits.json_quarantine(checks).write.mode("overwrite").parquet(quarantine)
+    quarantine = run_folder(spark, "json_quarantine", source_dir)
+    audits.json_quarantine(checks).write.parquet(quarantine)
     return audits.json_validation_counts(checks)
 
 
@@ -412,44 +412,46 @@ def assessment_providers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ refresh and delivery
 # These jobs write under the session's shared output folder (caseloom.outputDir,
-# else spark.checkpoint.dir) in a fresh run folder, and return their manifest.
+# else spark.checkpoint.dir) and return their manifest.  A job has one folder per
+# source: a rerun publishes a new run there, and the stream resumes.  Only the
+# legacy load, which never replaces a table, takes a fresh folder each time.
 
 def base_layer_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    return refresh.base_layer_refresh(spark, _raw(spark, source_dir), run_folder(spark, "base"), as_of(spark))
+    return refresh.base_layer_refresh(spark, _raw(spark, source_dir), job_folder(spark, "base", source_dir), as_of(spark))
 
 
 def mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    return refresh.mart_refresh(spark, _raw(spark, source_dir), run_folder(spark, "marts"), as_of(spark))
+    return refresh.mart_refresh(spark, _raw(spark, source_dir), job_folder(spark, "marts", source_dir), as_of(spark))
 
 
 def mart_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh the marts, then export the published run as dated CSV folders."""
-    marts_root = run_folder(spark, "marts")
+    marts_root = job_folder(spark, "marts", source_dir)
     stamp = as_of(spark)
     refresh.mart_refresh(spark, _raw(spark, source_dir), marts_root, stamp)
-    return refresh.mart_csv_export(spark, marts_root, run_folder(spark, "csv_export"), stamp.date(), stamp)
+    return refresh.mart_csv_export(spark, marts_root, job_folder(spark, "csv_export", source_dir), stamp.date(), stamp)
 
 
 def assessment_ratings_export(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.assessment_ratings_export(spark, _raw(spark, source_dir),
-                                             run_folder(spark, "assessment_ratings"), as_of(spark))
+                                             job_folder(spark, "assessment_ratings", source_dir), as_of(spark))
 
 
 def assessment_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     r = _raw(spark, source_dir)
     directory = assessments.provider_directory_from_organizations(r.organizations)
-    return refresh.assessment_extract(spark, r, directory, run_folder(spark, "assessment_extract"),
+    return refresh.assessment_extract(spark, r, directory, job_folder(spark, "assessment_extract", source_dir),
                                       as_of(spark))
 
 
 def assessment_tables_legacy_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.assessment_tables_legacy_load(spark, _raw(spark, source_dir),
-                                                 run_folder(spark, "assessment_legacy"))
+                                                 run_folder(spark, "assessment_legacy", source_dir))
 
 
 def referral_current_state_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the referral version files into the current-state table, then read it."""
-    folder = run_folder(spark, "referral_current_state")
+    folder = job_folder(spark, "referral_current_state", source_dir)
     source = f"{source_dir.rstrip('/')}/[s]ervice_referrals.parquet"
     current_state.run_current_state(spark, source, f"{folder}/state", f"{folder}/checkpoint")
     return current_state.current_state(spark, f"{folder}/state")

@@ -24,34 +24,6 @@ from caseloom.sources.readers import RawTables
 UNSTAMPED_BASE = ("excluded_referral_ids", "tenant_timeline_stages", "tenant_visit_reports")
 
 
-def base_tables(r: RawTables) -> dict[str, DataFrame]:
-    excluded = base.excluded_referral_ids(r.service_referrals, r.organization_contracts)
-    incidents_rows = base.tenant_incident_report_rows(r.incident_reports, excluded)
-    return {
-        "tenant_organizations": base.tenant_organizations(r.organizations, r.organization_contracts),
-        "tenant_service_referrals": base.tenant_service_referrals(r.service_referrals, r.organization_contracts),
-        "excluded_referral_ids": excluded,
-        "tenant_timeline_stages": base.tenant_timeline_stages(r.timeline_stages, excluded),
-        "tenant_visit_reports": base.tenant_visit_reports(r.visit_reports, excluded),
-        "tenant_incident_reports": base.tenant_incident_reports(r.incident_reports, excluded),
-        "tenant_incident_parties": base.tenant_incident_parties(r.incident_parties, incidents_rows),
-        "stage_types_copy": base.stage_types_copy(r.stage_types),
-    }
-
-
-def _write_all(spark: SparkSession, tables: dict[str, DataFrame | Callable[[], DataFrame]], root: str,
-               run_id: str, as_of: _dt.datetime, unstamped: tuple[str, ...] = ()) -> DataFrame:
-    entries = []
-    for name, table in tables.items():
-        df = table() if callable(table) else table
-        stamp = None if name in unstamped else as_of
-        path = sinks.write_snapshot(df, root, name, run_id, stamp)
-        entries.append((name, sinks.count_written(spark, path), path))
-    listing = sinks.manifest(spark, entries, as_of)
-    sinks.publish(listing, root, run_id)
-    return listing
-
-
 def base_layer_refresh(spark: SparkSession, r: RawTables, root: str, as_of: _dt.datetime,
                        run_id: str | None = None) -> DataFrame:
     """Write the eight base tables as one published run; returns (table_name, row_count).
@@ -60,10 +32,10 @@ def base_layer_refresh(spark: SparkSession, r: RawTables, root: str, as_of: _dt.
     incident tables filter against the written table instead of recomputing it.
     """
     run = run_id or sinks.new_run_id()
-    path = sinks.write_snapshot(base.excluded_referral_ids(r.service_referrals, r.organization_contracts),
-                                root, "excluded_referral_ids", run)
+    path, count = sinks.write_snapshot(base.excluded_referral_ids(r.service_referrals, r.organization_contracts),
+                                       root, "excluded_referral_ids", run)
     excluded = spark.read.parquet(path)
-    entries = [("excluded_referral_ids", sinks.count_written(spark, path), path)]
+    entries = [("excluded_referral_ids", count, path)]
     incident_rows = base.tenant_incident_report_rows(r.incident_reports, excluded)
     tables = {
         "tenant_organizations": lambda: base.tenant_organizations(r.organizations, r.organization_contracts),
@@ -77,8 +49,8 @@ def base_layer_refresh(spark: SparkSession, r: RawTables, root: str, as_of: _dt.
     }
     for name, build in tables.items():
         stamp = None if name in UNSTAMPED_BASE else as_of
-        out = sinks.write_snapshot(build(), root, name, run, stamp)
-        entries.append((name, sinks.count_written(spark, out), out))
+        path, count = sinks.write_snapshot(build(), root, name, run, stamp)
+        entries.append((name, count, path))
     listing = sinks.manifest(spark, entries, as_of)
     sinks.publish(listing, root, run)
     return listing.select("table_name", "row_count")
@@ -99,8 +71,8 @@ def mart_refresh(spark: SparkSession, r: RawTables, root: str, as_of: _dt.dateti
     entries: list[tuple[str, int, str]] = []
 
     def put(name: str, df: DataFrame) -> DataFrame:
-        path = sinks.write_snapshot(df, root, name, run, as_of)
-        entries.append((name, sinks.count_written(spark, path), path))
+        path, count = sinks.write_snapshot(df, root, name, run, as_of)
+        entries.append((name, count, path))
         return spark.read.parquet(path).drop("dt_view_refreshed")
 
     # Work every mart repeats is staged once per run: the exclusion set, and
@@ -157,35 +129,38 @@ def mart_csv_export(spark: SparkSession, marts_root: str, export_root: str, run_
                     exported_at: _dt.datetime) -> DataFrame:
     """Export the latest published marts as comma-separated folders under a dated folder.
 
+    Each run has a folder of its own there and is published in ``export_root`` when complete.
     Missing values are written as ``NA``.  Returns the manifest (table_name,
     row_count, exported_at), which is also written beside the files.
     """
     runs = sinks.published_runs(spark, marts_root)
     latest_run = runs.agg(F.max("run")).first()[0]
     listing = runs.where(F.col("run") == latest_run).select("table_name", "path").collect()
-    folder = f"{export_root.rstrip('/')}/{run_date.isoformat()}"
+    run = sinks.new_run_id()
+    folder = f"{export_root.rstrip('/')}/{run_date.isoformat()}/run={run}"
     rows = []
     for entry in listing:
-        table = spark.read.parquet(entry["path"])
-        out = sinks.export_csv(table, f"{folder}/{entry['table_name']}.csv")
-        rows.append((entry["table_name"], sinks.count_written(
-            spark, out, "csv", header=True, nullValue="NA", multiLine=True, escape='"'), out))
-    result = sinks.manifest(spark, rows, exported_at).select(
-        "table_name", "row_count", F.col("as_of").alias("exported_at"))
+        out = f"{folder}/{entry['table_name']}.csv"
+        rows.append((entry["table_name"], sinks.export_csv(spark.read.parquet(entry["path"]), out), out))
+    listing = sinks.manifest(spark, rows, exported_at)
+    result = listing.select("table_name", "row_count", F.col("as_of").alias("exported_at"))
     sinks.export_csv(result, f"{folder}/manifest.csv")
+    sinks.publish(listing, export_root, run)
     return result
 
 
-def _delimited(spark: SparkSession, tables: dict[str, DataFrame], folder: str,
+def _delimited(spark: SparkSession, tables: dict[str, DataFrame], root: str,
                extracted_at: _dt.datetime) -> DataFrame:
-    rows = []
+    """Write pipe-delimited tables as one published run, which replaces the run before for readers."""
+    run, rows = sinks.new_run_id(), []
+    folder = f"{root.rstrip('/')}/run={run}"
     for name, df in tables.items():
         stamped = df.withColumn("dt_extracted", timestamp_lit(extracted_at))
-        out = sinks.export_csv(stamped, f"{folder}/{name}", sep="|", null_value="")
-        rows.append((name, sinks.count_written(
-            spark, out, "csv", header=True, sep="|", multiLine=True, escape='"'), out))
+        out = f"{folder}/{name}"
+        rows.append((name, sinks.export_csv(stamped, out, sep="|", null_value=""), out))
     listing = sinks.manifest(spark, rows, extracted_at)
     sinks.export_csv(listing.select("table_name", "row_count"), f"{folder}/manifest", sep="|", null_value="")
+    sinks.publish(listing, root, run)
     return listing.select("table_name", "row_count")
 
 
@@ -211,6 +186,6 @@ def assessment_tables_legacy_load(spark: SparkSession, r: RawTables, folder: str
     """Load the retired wide rating tables as new tables; an existing table stops the load."""
     rows = []
     for name, df in assessments.legacy_rating_tables(r.cansforms, r.assessment_cases).items():
-        path = sinks.write_table(df, f"{folder}/{name}")
-        rows.append((name, sinks.count_written(spark, path), path))
+        path = f"{folder}/{name}"
+        rows.append((name, sinks.write_table(df, path), path))
     return sinks.manifest(spark, rows, _dt.datetime(1970, 1, 1)).select("table_name", "row_count")

@@ -10,6 +10,7 @@ caller that owns the session sets these.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -66,10 +67,8 @@ def build_session(master: str = "local[*]", app_name: str = "caseloom",
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder of the session, if one is set."""
-    found = spark.sparkContext.getCheckpointDir()
-    if found:
-        return found
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+    # The context's own folder lies below the setting and is new in every session.
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
 
 
 def output_root(spark: SparkSession) -> str:
@@ -88,9 +87,15 @@ def output_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/caseloom"
 
 
-def run_folder(spark: SparkSession, job_name: str) -> str:
-    """A fresh folder for one run of a job under the shared output root."""
-    return f"{output_root(spark)}/{job_name}/run-{uuid.uuid4().hex[:12]}"
+def job_folder(spark: SparkSession, job_name: str, source_dir: str) -> str:
+    """The folder of a job over one source, the same in every run."""
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{output_root(spark)}/{job_name}/source-{source}"
+
+
+def run_folder(spark: SparkSession, job_name: str, source_dir: str) -> str:
+    """A fresh folder for one run of a job."""
+    return f"{job_folder(spark, job_name, source_dir)}/run-{uuid.uuid4().hex[:12]}"
 
 
 def as_of(spark: SparkSession) -> _dt.datetime:

@@ -5,17 +5,18 @@ Snapshots are never overwritten in place.  Each run writes every table into a
 fresh ``<root>/<table>/run=<run_id>`` folder and publishes the run last, as a
 row-count manifest under ``<root>/_manifests/run=<run_id>``.  A run that stops
 part-way never publishes, so readers (``read_snapshot``) keep seeing the last
-complete run; a rerun writes a new version and publishes it.  Every write is a
-distributed Spark write; nothing passes through the driver or a single task.
+complete run; a rerun writes a new version and publishes it.  Delimited exports
+are published in the same way.  Rows are counted while they are written.  Every
+write is a distributed Spark write; nothing passes through the driver or a single task.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,18 +38,19 @@ def with_refresh_stamp(df: DataFrame, as_of: _dt.datetime, column: str = "dt_vie
     return df.withColumn(column, timestamp_lit(as_of))
 
 
-def write_snapshot(df: DataFrame, root: str, table: str, run_id: str,
-                   as_of: _dt.datetime | None = None, stamp_column: str = "dt_view_refreshed") -> str:
-    """Write one table version into its own run folder; returns the folder."""
-    out = df if as_of is None else with_refresh_stamp(df, as_of, stamp_column)
-    path = f"{root.rstrip('/')}/{table}/run={run_id}"
-    out.write.mode("overwrite").parquet(path)
-    return path
+def _count_while(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Write a table; returns the number of rows that went by."""
+    seen = Observation()
+    write(df.observe(seen, F.count(F.lit(1)).alias("rows")))
+    return seen.get["rows"]
 
 
-def count_written(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> int:
-    """Rows in a written folder, read back (parquet counts come from file footers)."""
-    return spark.read.format(fmt).options(**options).load(path).count()
+def write_snapshot(df: DataFrame, root: str, table: str, run_id: str, as_of: _dt.datetime | None = None,
+                   stamp_column: str = "dt_view_refreshed") -> tuple[str, int]:
+    """Write one table version into its own run folder; returns the folder and the row count."""
+    out = df if as_of is None else with_refresh_stamp(df, as_of, stamp_column)
+    path = f"{root.rstrip('/')}/{table}/run={run_id}"
+    return path, _count_while(out, lambda rows: rows.write.parquet(path))
 
 
 def manifest(spark: SparkSession, entries: Iterable[tuple[str, int, str]], as_of: _dt.datetime) -> DataFrame:
@@ -61,7 +63,7 @@ def manifest(spark: SparkSession, entries: Iterable[tuple[str, int, str]], as_of
 def publish(manifest_df: DataFrame, root: str, run_id: str) -> str:
     """Publish a run: its manifest becomes visible only once completely written."""
     path = f"{root.rstrip('/')}/_manifests/run={run_id}"
-    manifest_df.write.mode("overwrite").parquet(path)
+    manifest_df.write.parquet(path)
     return path
 
 
@@ -72,32 +74,33 @@ def published_runs(spark: SparkSession, root: str) -> DataFrame:
         f"{root.rstrip('/')}/_manifests")
 
 
-def read_snapshot(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """The table as written by the latest published run."""
+def latest_path(spark: SparkSession, root: str, table: str) -> str:
+    """Where the latest published run wrote the table."""
     latest = (published_runs(spark, root).where(F.col("table_name") == table)
               .orderBy(F.col("run").desc()).limit(1).collect())
     if not latest:
         raise FileNotFoundError(f"no published snapshot of {table} under {root}")
-    return spark.read.parquet(latest[0]["path"])
+    return latest[0]["path"]
 
 
-def export_csv(df: DataFrame, path: str, sep: str = ",", null_value: str = "NA",
-               header: bool = True) -> str:
-    """Delimited text export (a folder of part files, one per task); values keep their spaces."""
-    (df.write.mode("overwrite").option("header", header).option("sep", sep)
-     .option("nullValue", null_value).option("emptyValue", "").option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
-    return path
+def read_snapshot(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The table as written by the latest published run."""
+    return spark.read.parquet(latest_path(spark, root, table))
 
 
-def read_csv_back(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
-                  null_value: str = "NA") -> DataFrame:
-    return (spark.read.schema(schema).option("header", True).option("sep", sep)
-            .option("nullValue", null_value).csv(path))
+def export_csv(df: DataFrame, path: str, sep: str = ",", null_value: str = "NA",
+               header: bool = True) -> int:
+    """Delimited text export into a new folder of part files, one per task; returns the row count.
 
+    Values keep their spaces.
+    """
+    return _count_while(df, lambda rows: (
+        rows.write.option("header", header).option("sep", sep)
+        .option("nullValue", null_value).option("emptyValue", "").option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(path)))
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Load into a new table location; fails when the table already exists."""
-    df.write.mode("errorifexists").format(fmt).save(path)
-    return path
+
+def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
+    """Load into a new table location and count the rows; fails when the table already exists."""
+    return _count_while(df, lambda rows: rows.write.mode("errorifexists").format(fmt).save(path))

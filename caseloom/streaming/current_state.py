@@ -75,7 +75,9 @@ def _latest_commit(spark: SparkSession, state_root: str) -> tuple[int, str | Non
     try:
         commits = spark.read.schema("seq long, path string, batch long").parquet(f"{state_root}/_commits")
         latest = commits.orderBy(F.col("seq").desc()).limit(1).collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # unreadable commits must not start a new table
+            raise
         return 0, None
     return (latest[0]["seq"], latest[0]["path"]) if latest else (0, None)
 

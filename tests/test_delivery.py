@@ -6,10 +6,16 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from caseloom import jobs
 from caseloom.plans import assessments, refresh
+from caseloom.session import job_folder
+from caseloom.sources import sinks
 from caseloom.sources.readers import RawTables
+from caseloom.streaming import current_state
 
 from caseloom_helpers import data_root
 
@@ -34,3 +40,46 @@ def test_a_text_that_ends_in_a_backslash_is_one_row(spark):
     rows = spark.createDataFrame([('a "b|" \\',), ("c|d\\",), ("e",)], "note string").coalesce(1)
     listing = refresh._delimited(spark, {"notes": rows}, tempfile.mkdtemp(prefix="notes-"), dt.datetime(2025, 1, 1))
     assert listing.first()["row_count"] == 3
+
+
+def test_a_later_export_is_the_one_that_readers_find(spark):
+    root = tempfile.mkdtemp(prefix="notes-")
+    for count in (2, 0, 3):
+        listing = refresh._delimited(spark, {"notes": spark.range(count)}, root, dt.datetime(2025, 1, 1))
+        assert listing.first()["row_count"] == count
+        found = spark.read.option("header", True).option("sep", "|").csv(sinks.latest_path(spark, root, "notes"))
+        assert found.count() == count
+
+
+def test_a_filter_that_leaves_nothing_counts_no_rows(spark):
+    root = tempfile.mkdtemp(prefix="none-")
+    none = spark.range(9).groupBy("id").count().where("id < 0").join(spark.range(5), "id")
+    assert sinks.write_snapshot(none, root, "none", "r1")[1] == 0
+
+
+def test_a_legacy_table_is_loaded_once(spark):
+    folder = tempfile.mkdtemp(prefix="legacy-")
+    raw = RawTables(spark, os.path.join(data_root(), "sf0.01"))
+    refresh.assessment_tables_legacy_load(spark, raw, folder)
+    with pytest.raises(AnalysisException, match="already exists"):
+        refresh.assessment_tables_legacy_load(spark, raw, folder)
+
+
+def test_the_referral_stream_resumes_in_its_folder(spark):
+    source = os.path.join(data_root(), "sf0.01")
+    first = jobs.referral_current_state_stream(spark, source)
+    state = f"{job_folder(spark, 'referral_current_state', source)}/state"
+    commits = current_state._latest_commit(spark, state)
+    again = jobs.referral_current_state_stream(spark, source)
+    assert current_state._latest_commit(spark, state) == commits
+    assert first.count() == again.count() > 0
+
+
+def test_unreadable_commits_stop_the_stream(spark):
+    state = tempfile.mkdtemp(prefix="state-")
+    assert current_state._latest_commit(spark, state) == (0, None)
+    os.mkdir(f"{state}/_commits")
+    with open(f"{state}/_commits/part.parquet", "w") as file:
+        file.write("not a table")  # deliberately damaged
+    with pytest.raises(Exception, match="(?i)parquet"):
+        current_state._latest_commit(spark, state)

@@ -30,7 +30,9 @@ def test_base_layer_manifest_matches_queries_and_rerun_publishes_new_version(spa
     root = tempfile.mkdtemp(prefix="base-")
     raw = RawTables(spark, sample)
     first = {r.table_name: r.row_count for r in refresh.base_layer_refresh(spark, raw, root, AS_OF, "r1").collect()}
-    assert set(first) == set(refresh.base_tables(raw))
+    assert set(first) == {
+        "tenant_organizations", "tenant_service_referrals", "excluded_referral_ids", "tenant_timeline_stages",
+        "tenant_visit_reports", "tenant_incident_reports", "tenant_incident_parties", "stage_types_copy"}
     for name, count in first.items():
         assert getattr(jobs, name)(spark, sample).count() == count, name
     stamped = sinks.read_snapshot(spark, root, "tenant_organizations")
@@ -59,7 +61,7 @@ def test_rating_files_read_back_to_the_same_rows(spark, sample):
         expected = getattr(jobs, name)(spark, sample)
         back = (spark.read.option("header", True).option("sep", "|").option("multiLine", True)
                 .schema(T.StructType(expected.schema.fields + [T.StructField("dt_extracted", T.TimestampType())]))
-                .csv(f"{folder}/{name}"))
+                .csv(sinks.latest_path(spark, folder, name)))
         assert back.count() == count == expected.count(), name
         text_cols = [c for c, t in expected.dtypes if t == "string"]
         # empty fields read back as NULL, so compare with blanks treated alike
