@@ -104,7 +104,7 @@ def fit_text_model(labelled: DataFrame, most: int = 20_000, least: int = 10, ste
     square, square_bias = np.full(len(names), 1e-8), 1e-8
     for _ in range(steps):
         margin = np.bincount(rows, w[column] * value, total) + bias
-        error = 1 / (1 + np.exp(-margin)) - good
+        error = 0.5 + 0.5 * np.tanh(margin / 2) - good  # logistic function, safe for any margin
         slope = np.bincount(column, error[rows] * value, len(names)) / total + 1e-4 * w
         square, square_bias = square + slope**2, square_bias + error.mean() ** 2
         w -= 0.3 * slope / np.sqrt(square)
