@@ -421,14 +421,24 @@ def base_layer_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    return refresh.mart_refresh(spark, _raw(spark, source_dir), job_folder(spark, "marts", source_dir), as_of(spark))
+    """Rebuild all marts as one published run."""
+    return refresh.mart_refresh(
+        spark, _raw(spark, source_dir), job_folder(spark, "marts", source_dir), as_of(spark),
+        assignments=_plain(spark, source_dir, "user_assignments"),
+        party_types=_incident_types(spark, source_dir, "party"),
+        extra={
+            "provider_county_lookup": lambda _: provider_county_lookup(spark, source_dir),
+            "incident_report_action": lambda incident_mart: incidents.incident_report_action(
+                _plain(spark, source_dir, "incident_actions"), _incident_types(spark, source_dir, "action"),
+                incident_mart),
+        })
 
 
 def mart_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh the marts, then export the published run as dated CSV folders."""
     marts_root = job_folder(spark, "marts", source_dir)
     stamp = as_of(spark)
-    refresh.mart_refresh(spark, _raw(spark, source_dir), marts_root, stamp)
+    mart_refresh(spark, source_dir)
     return refresh.mart_csv_export(spark, marts_root, job_folder(spark, "csv_export", source_dir), stamp.date(), stamp)
 
 

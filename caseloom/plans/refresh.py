@@ -58,6 +58,7 @@ def base_layer_refresh(spark: SparkSession, r: RawTables, root: str, as_of: _dt.
 
 def mart_refresh(spark: SparkSession, r: RawTables, root: str, as_of: _dt.datetime,
                  run_id: str | None = None, assignments: DataFrame | None = None,
+                 party_types: DataFrame | None = None,
                  extra: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> DataFrame:
     """Rebuild every mart in dependency order as one published run.
 
@@ -117,7 +118,7 @@ def mart_refresh(spark: SparkSession, r: RawTables, root: str, as_of: _dt.dateti
         r.incident_reports, r.service_referrals, r.organizations, r.organization_contracts, r.staff_users,
         excluded=excluded))
     put("incident_report_participant", incidents.incident_report_participant(
-        r.incident_parties, incident_mart, r.service_referrals, contracts=r.organization_contracts))
+        r.incident_parties, incident_mart, r.service_referrals, party_types, contracts=r.organization_contracts))
     for name, build in (extra or {}).items():
         put(name, build(incident_mart))
     listing = sinks.manifest(spark, entries, as_of)

@@ -83,3 +83,15 @@ def test_unreadable_commits_stop_the_stream(spark):
         file.write("not a table")  # deliberately damaged
     with pytest.raises(Exception, match="(?i)parquet"):
         current_state._latest_commit(spark, state)
+
+
+def test_the_refresh_holds_all_marts_with_their_labels(spark):
+    source = os.path.join(data_root(), "sf0.001")
+    listing = {r.table_name: r.row_count for r in jobs.mart_refresh(spark, source).collect()}
+    assert len(listing) == 17
+    root = job_folder(spark, "marts", source)
+    for name in ("provider_county_lookup", "incident_report_action", "incident_report_participant"):
+        written = sinks.read_snapshot(spark, root, name).drop("dt_view_refreshed")
+        expected = getattr(jobs, name)(spark, source)
+        assert written.count() == expected.count() == listing[name]
+        assert written.exceptAll(expected).count() == 0
