@@ -1,9 +1,13 @@
 """Log-probability of documents under a byte-level PPM model and a word unigram model.
 
-Two models are learned from the training documents.  The context trie of prediction by
-partial matching is counted with Spark and broadcast; ``max_nodes`` bounds it.  The word
-counts have no bound, so they stay distributed: each chunk of documents asks for the words
-it holds, the words are counted by hash range, and the answers return to the chunk.
+Two models are learned from the training documents: word counts, and the context trie of
+prediction by partial matching.  Both grow with the corpus, so they stay distributed: each
+chunk of documents asks for the words and byte runs it holds, these are counted by hash
+range, and the answers return to the chunk.
+
+A byte run is coded in its longest known context, which may be a shorter one.  So distinct
+runs are dealt by the last bytes of their context, which brings together all that longer
+contexts need.  Only the counts of shorter runs are broadcast; the alphabet bounds them.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +25,8 @@ from caseloom.llm.storage import in_chunks, stage
 
 _END_WORD = np.uint64(0)
 _END_BYTE = 10
+#: Larger chunks repeat fewer words and runs that others ask for too, but take more memory.
+_CHUNK_BYTES = 16 << 20
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
@@ -58,7 +65,9 @@ def _count_chunk(order: int, ranges: int):
             keys, row = _document_words(part, bounds)
             found["word"].append(textarrays.total_by_key(keys, learn[a:b][row].astype(np.int64)))
             keys, row = _document_runs(part, bounds, order)
-            found["run"].append(np.unique(keys[learn[a:b][row]], return_counts=True))
+            taught = learn[a:b][row]
+            asked = np.unique(keys[~taught])
+            found["run"] += [np.unique(keys[taught], return_counts=True), (asked, np.zeros(len(asked), np.int64))]
         out: dict[str, list] = {"kind": [], "range": [], "chunk": [], "keys": [], "counts": []}
         for kind, parts in found.items():
             keys, counts = textarrays.total_by_key(*(np.concatenate(x) for x in zip(*parts)))
@@ -103,22 +112,41 @@ def _answer_words(table: pa.Table) -> pa.Table:
     )
 
 
-def _sum_runs(table: pa.Table) -> pa.Table:
+def _sum_runs(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
     _, keys, counts = _merge(table)
-    return pa.table({"run": keys.view(np.int64), "seen": counts})
+    return pa.table({"range": np.full(len(keys), key[0].as_py(), np.int32), "run": keys.view(np.int64), "seen": counts})
 
 
-def context_trie(counted: DataFrame, order: int, max_nodes: int) -> ppm.ContextTrie:
-    """The trie of the ``max_nodes`` most frequent byte runs of the training documents."""
-    runs = stage(counted.where("kind = 'run'").groupBy("range").applyInArrow(_sum_runs, "run long, seen long"), "runs")
-    if runs.count() > max_nodes:
-        runs = runs.orderBy(F.desc("seen"), "run").limit(max_nodes)
-    table = runs.toArrow()
-    keys, seen = table["run"].to_numpy().view(np.uint64), table["seen"].to_numpy()
-    return ppm.ContextTrie(keys, seen, order)
+def _answer_runs(asked: pa.Table, coded: pa.Table) -> pa.Table:
+    """log10 probabilities of the runs that each chunk asked for, in the order it asked."""
+    runs, length = coded["run"].to_numpy().view(np.uint64), coded["length"].to_numpy()
+    order = np.argsort(runs)
+    runs, length = runs[order], length[order]
+    found = [length[np.searchsorted(runs, np.frombuffer(x, np.uint64))].tobytes() for x in asked["keys"].to_pylist()]
+    return pa.table(
+        {"chunk": asked["chunk"], "kind": asked["kind"], "keys": asked["keys"], "found": pa.array(found, pa.binary())}
+    )
+
+
+def code_runs(runs: DataFrame, order: int, groups: int) -> DataFrame:
+    """Add ``length``, the log10 probability of each distinct run, to range, run and seen."""
+    short = F.col("run").bitwiseAND(F.lit((1 << 8 * (ppm.SHORT + 1)) - 1))
+    table = runs.where("seen > 0").groupBy(short.alias("run")).agg(F.sum("seen").alias("seen")).toArrow()
+    shorter = runs.sparkSession.sparkContext.broadcast(
+        (table["run"].to_numpy().view(np.uint64), table["seen"].to_numpy())
+    )
 
+    def code(part: pa.Table) -> pa.Table:
+        keys, seen = part["run"].to_numpy().view(np.uint64), part["seen"].to_numpy()
+        trie = ppm.ContextTrie(keys[seen > 0], seen[seen > 0], order, shorter.value)
+        return pa.table({"range": part["range"], "run": part["run"], "length": trie.log10(keys)})
 
-def score_documents(docs: DataFrame, held_out: Column, order: int = 5, max_nodes: int = 4_000_000) -> DataFrame:
+    context = F.shiftrightunsigned("run", 8).bitwiseAND(F.lit((1 << 8 * (ppm.SHORT + 1)) - 1))
+    dealt = runs.withColumn("group", F.pmod(F.xxhash64(context), F.lit(groups)))
+    return dealt.groupBy("group").applyInArrow(code, "range int, run long, length double")
+
+
+def score_documents(docs: DataFrame, held_out: Column, order: int = 5) -> DataFrame:
     """Score every document by models learned from those that are not ``held_out``.
 
     A document is its lower-cased (A-Z) words, split at white space, and an end mark.
@@ -127,11 +155,10 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = 5, max_nodes
     counts tokens that training documents hold.  A null text counts as empty, and an empty
     text is its end mark alone; repeated rows are scored each; other columns are ignored.
 
-    ``order`` is the longest context in bytes (7 at most).  Beyond ``max_nodes`` byte runs,
-    the trie keeps the most frequent ones, which bounds what is broadcast.
+    ``order`` is the longest context in bytes (5 at most).
     """
     rows = docs.select("doc_id", "text", (~held_out).alias("learn"))
-    chunked, ranges = in_chunks(rows)
+    chunked, ranges = in_chunks(rows, _CHUNK_BYTES)
     counted = stage(
         chunked.groupBy("chunk").applyInArrow(
             _count_chunk(order, ranges), "kind string, range int, chunk int, keys binary, counts binary"
@@ -145,19 +172,35 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = 5, max_nodes
         "answers",
     )
     distinct, total = (x or 0 for x in answers.agg(F.sum("distinct"), F.sum("total")).first())
-    trie = docs.sparkSession.sparkContext.broadcast(context_trie(counted, order, max_nodes))
+    asked = counted.where("kind = 'run'")
+    runs = stage(asked.groupBy("range").applyInArrow(_sum_runs, "range int, run long, seen long"), "runs")
+    lengths = (
+        asked.select("range", "chunk", "kind", "keys").groupBy("range")
+        .cogroup(code_runs(runs, order, ranges).groupBy("range"))
+        .applyInArrow(_answer_runs, "chunk int, kind string, keys binary, found binary")
+    )
+    known = answers.select("chunk", F.lit("word").alias("kind"), "keys", F.col("counts").alias("found")).union(lengths)
 
     def score(table: pa.Table, known: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(list(_score_chunk(table, known, trie.value, distinct, total)))
+        return pa.Table.from_batches(list(_score_chunk(table, known, order, distinct, total)))
 
-    known = answers.select("chunk", "keys", "counts")
     return chunked.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(score, _SCORES)
 
 
+def _known(table: pa.Table, kind: str, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of one kind in order, and what was found for each."""
+    own = table.filter(pc.equal(table["kind"], kind))
+    keys = np.concatenate([np.frombuffer(x, np.uint64) for x in own["keys"].to_pylist()])
+    found = np.concatenate([np.frombuffer(x, dtype) for x in own["found"].to_pylist()])
+    order = np.argsort(keys)
+    return keys[order], found[order]
+
+
 def _score_chunk(
-    table: pa.Table, known: pa.Table, trie: ppm.ContextTrie, distinct: int, total: int
+    table: pa.Table, known: pa.Table, order: int, distinct: int, total: int
 ) -> Iterator[pa.RecordBatch]:
-    _, words, counts = _merge(known)
+    words, counts = _known(known, "word", np.int64)
+    known_runs, lengths = _known(known, "run", np.float64)
     logs = np.log10((counts + 0.5) / (total + 0.5 * (distinct + 1)))
     data, offsets = textarrays.utf8(table["text"].combine_chunks())
     learn, ids = table["learn"].combine_chunks(), table["doc_id"].combine_chunks()
@@ -165,12 +208,12 @@ def _score_chunk(
         part, bounds, n = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], b - a
         keys, row = _document_words(part, bounds)
         at = np.searchsorted(words, keys)
-        runs, of = _document_runs(part, bounds, trie.order)
+        runs, of = _document_runs(part, bounds, order)
         # Sorting runs with their row in the low bits groups equal runs, so each is looked up once.
-        runs, inverse_counts = np.unique(runs << np.uint64(16) | of.astype(np.uint64), return_counts=True)
+        runs, times = np.unique(runs << np.uint64(16) | of.astype(np.uint64), return_counts=True)
         run = runs >> np.uint64(16)
         first = np.r_[True, run[1:] != run[:-1]]
-        length = trie.log10(run[first])[np.cumsum(first) - 1] * inverse_counts
+        length = lengths[np.searchsorted(known_runs, run[first])][np.cumsum(first) - 1] * times
         yield pa.record_batch(
             {
                 "doc_id": ids[a:b].cast(pa.int64()),

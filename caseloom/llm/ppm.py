@@ -15,6 +15,9 @@ import numpy as np
 #: The part of each distinct follower's count that is set aside for bytes not seen yet.
 ESCAPE = 0.5
 
+#: Contexts of up to so many bytes count as short: the alphabet bounds how many there are.
+SHORT = 2
+
 
 def grams(data: np.ndarray, order: int) -> np.ndarray:
     """Each byte of ``data`` from ``order`` on, packed with the ``order`` bytes before it."""
@@ -25,12 +28,19 @@ def grams(data: np.ndarray, order: int) -> np.ndarray:
 
 
 class ContextTrie:
-    """Code lengths under PPM with exclusion, from the counts of ``order + 1``-byte runs."""
+    """Code lengths under PPM with exclusion, from the counts of ``order + 1``-byte runs.
+
+    ``shorter`` has the runs and counts from which short contexts are learned.  With it,
+    ``runs`` can be a part of all: those whose contexts end in some of the ``SHORT + 1`` bytes.
+    """
 
-    def __init__(self, runs: np.ndarray, counts: np.ndarray, order: int) -> None:
-        self.order = order
+    def __init__(
+        self, runs: np.ndarray, counts: np.ndarray, order: int, shorter: tuple[np.ndarray, np.ndarray] | None = None
+    ) -> None:
         self._levels = []
         for k in range(order, 0, -1):
+            if k == min(order, SHORT) and shorter is not None:
+                runs, counts = shorter
             nodes, inverse = np.unique(runs & np.uint64((1 << 8 * (k + 1)) - 1), return_inverse=True)
             self._levels.append((k, nodes, np.bincount(inverse, counts, len(nodes))))
         self._contexts = {}

@@ -23,6 +23,7 @@ from caseloom.llm import (
     language_id,
     lm_scoring,
     packing,
+    ppm,
     quality,
     sharding,
     token_counts,
@@ -77,6 +78,22 @@ def test_scores_follow_both_models(docs, texts):
         assert got[i].score < 0
 
 
+def test_scores_use_every_context_of_a_large_varied_corpus(spark):
+    # Random letters, made up here: nearly every run of six is another one, over four million in all.
+    letters = np.random.default_rng(8).choice(np.frombuffer(b"abcdefghijklmnopqrstuvwxyz ", np.uint8), (60, 100_000))
+    made = [" ".join(row.tobytes().decode().split()) for row in letters]
+    held = made[0][:500] + made[1][700:900]
+    df = spark.createDataFrame([*enumerate(made), (100, held)], "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.score for r in lm_scoring.score_documents(df, F.col("doc_id") == 100).collect()}
+
+    def runs(text):
+        return ppm.grams(np.frombuffer(b"\n" * 5 + text.encode() + b"\n", np.uint8), 5)
+
+    trie = ppm.ContextTrie(*np.unique(np.concatenate([runs(t) for t in made]), return_counts=True), 5)
+    for i, text in [(0, made[0]), (59, made[59]), (100, held)]:
+        assert got[i] == pytest.approx(trie.log10(runs(text)).sum(), rel=1e-9)
+
+
 def test_token_counts_and_packing_match_the_tokenizer(docs, texts, tokenizer):
     encoder = Tokenizer.from_file(tokenizer)
     want = {i: len(encoder.encode(t or "", add_special_tokens=False).ids) for i, t in texts.items()}
