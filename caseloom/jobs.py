@@ -463,7 +463,8 @@ def referral_current_state_stream(spark: SparkSession, source_dir: str) -> DataF
     """Stream the referral version files into the current-state table, then read it."""
     folder = job_folder(spark, "referral_current_state", source_dir)
     source = f"{source_dir.rstrip('/')}/[s]ervice_referrals.parquet"
-    current_state.run_current_state(spark, source, f"{folder}/state", f"{folder}/checkpoint")
+    checkpoint = current_state.checkpoint_for(spark, source, folder)
+    current_state.run_current_state(spark, source, f"{folder}/state", checkpoint)
     return current_state.current_state(spark, f"{folder}/state")
 
 

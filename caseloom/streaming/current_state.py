@@ -9,7 +9,8 @@ table with copy-on-write: the new version keeps, per id, the highest version
 among the previous table and the changed rows, and is published by a commit
 record written after the data.  Merging is idempotent and order-independent,
 so replays, restarts and even a fresh checkpoint over the same state table
-give the same rows.  One writer per state table is assumed.
+give the same rows.  A fresh checkpoint is taken when a source file has been
+replaced under its name, since the file source knows files by path alone.  One writer per state table is assumed.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ STATE_COLUMNS = ("id", "version_id", "organization_id", "routing_organization_id
 
 OUTPUT_COLUMNS = STATE_COLUMNS[:-2]
 
+_KNOWN_FILES = "path string, modificationTime timestamp, length long, turn int"
+
 
 def latest_versions(stream: DataFrame) -> DataFrame:
     """Per referral id, the columns of its highest-versionId version (streaming aggregate)."""
@@ -53,13 +56,15 @@ def _merge_batch(state_root: str):
     def merge(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         seq, previous = _latest_commit(spark, state_root)
-        rows = changed
+        rows = changed.withColumn("_read", F.lit(1))
         if previous is not None:
-            rows = spark.read.schema(_state_schema()).parquet(previous).unionByName(changed)
+            before = spark.read.schema(_state_schema()).parquet(previous)
+            rows = before.withColumn("_read", F.lit(0)).unionByName(rows)
         # Keep, per id, the row with the highest version: replaying a batch, or
         # merging onto a state that already holds newer versions, changes nothing.
+        # A version that a replaced file corrects counts as just read.
         payload = F.struct(*[F.col(c) for c in STATE_COLUMNS[1:]])
-        merged = (rows.groupBy("id").agg(F.max_by(payload, F.col("version_id")).alias("_row"))
+        merged = (rows.groupBy("id").agg(F.max_by(payload, F.struct("version_id", "_read")).alias("_row"))
                   .select("id", "_row.*"))
         nxt = seq + 1
         folder = f"{state_root}/data/seq={nxt:012d}"
@@ -82,6 +87,26 @@ def _latest_commit(spark: SparkSession, state_root: str) -> tuple[int, str | Non
     return (latest[0]["seq"], latest[0]["path"]) if latest else (0, None)
 
 
+def checkpoint_for(spark: SparkSession, source_glob: str, root: str) -> str:
+    """The checkpoint under ``root`` to resume from: a fresh one if a known file was replaced."""
+    files = spark.read.format("binaryFile").load(source_glob).select("path", "modificationTime", "length")
+    try:
+        known = spark.read.schema(_KNOWN_FILES).parquet(f"{root}/files")
+        turn = known.agg(F.max("turn")).first()[0] or 0
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        known, turn = spark.createDataFrame([], _KNOWN_FILES), 0
+    known = known.where(F.col("turn") == turn).drop("turn")
+    unseen = files.join(known, files.columns, "left_anti")
+    if not unseen.isEmpty():
+        if not unseen.join(known, "path", "left_semi").isEmpty():
+            turn, unseen = turn + 1, files
+        # Noted before they are read: a file replaced meanwhile is read again next time.
+        unseen.withColumn("turn", F.lit(turn)).write.mode("append").parquet(f"{root}/files")
+    return f"{root}/checkpoint-{turn}"
+
+
 def run_current_state(spark: SparkSession, source_glob: str, state_root: str, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> None:
     """Process every available version file into the state table, then stop."""

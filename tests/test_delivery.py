@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -75,6 +76,18 @@ def test_the_referral_stream_resumes_in_its_folder(spark):
     assert first.count() == again.count() > 0
 
 
+def test_a_file_replaced_under_its_name_is_streamed_again(spark):
+    source = tempfile.mkdtemp(prefix="source-")
+    rows = pq.read_table(os.path.join(data_root(), "sf0.001", "service_referrals.parquet"))
+    file = f"{source}/service_referrals.parquet"
+    pq.write_table(rows.slice(0, len(rows) // 3), file)
+    before = jobs.referral_current_state_stream(spark, source).count()
+    pq.write_table(rows, file)
+    whole = jobs.referral_current_state_stream(spark, os.path.join(data_root(), "sf0.001"))
+    after = jobs.referral_current_state_stream(spark, source)
+    assert before < after.count() and sorted(after.collect()) == sorted(whole.collect())
+
+
 def test_unreadable_commits_stop_the_stream(spark):
     state = tempfile.mkdtemp(prefix="state-")
     assert current_state._latest_commit(spark, state) == (0, None)
