@@ -1,24 +1,16 @@
-"""Documents that hold benchmark items, by fingerprints of item-sized windows.
+"""Documents that hold benchmark items, by the shingles of item-sized windows.
 
-A window of a document is as long as an item.  Its 64-bit SimHash is compared with those of
-the items of that length: fingerprints within ``radius`` bits agree in at least one of
-``radius + 1`` blocks, so an equality join on blocks finds all of them.  Candidates are then
-verified by the exact similarity of their word shingles, weighted by how often each occurs.
-
-A window that is similar enough shares a run of shingles with the item.  So only every few
-words a document's shingle is looked up among those of the items, and only windows laid over
-one that is found are fingerprinted.
+A window of a document is as long as an item.  One that is similar enough shares a run of
+shingles with the item.  So only every few words a document's shingle is looked up among
+those of the items, and where one is found, the window laid over it is compared with that
+item: by the exact similarity of their word shingles, weighted by how often each occurs.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BITS = 64
-
 
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), "[ \\t-\\r]+"), "")
@@ -41,26 +33,6 @@ def _surest_run(similarity: float, size: int) -> Column:
     return F.ceil(shared / (F.floor((n - shared) / max(size - 1, 1)) + 1))
 
 
-def with_simhash(rows: DataFrame, words: str, name: str) -> DataFrame:
-    """Add the 64-bit fingerprint of a column of words: each bit is the majority of that bit
-    over the words' hashes.  Equal rows become one."""
-    hashed = rows.withColumn("_word", F.explode(words)).withColumn("_hash", F.xxhash64("_word"))
-    votes = [F.sum(F.getbit("_hash", F.lit(k)).cast("int")).alias(f"_{k}") for k in range(_BITS)]
-    counted = hashed.groupBy(*rows.columns).agg(F.count("*").alias("_n"), *votes)
-    bits = [
-        F.shiftleft(F.when(F.col(f"_{k}") * 2 > F.col("_n"), F.lit(1)).otherwise(0).cast("long"), k)
-        for k in range(_BITS)
-    ]
-    return counted.select(*rows.columns, reduce(Column.bitwiseOR, bits).alias(name))
-
-
-def _blocks(fingerprint: str, radius: int) -> Column:
-    """Number and bits of each of ``radius + 1`` blocks of a fingerprint."""
-    cuts = [round(_BITS * k / (radius + 1)) for k in range(radius + 2)]
-    bits = [F.shiftrightunsigned(fingerprint, a).bitwiseAND(F.lit((1 << b - a) - 1)) for a, b in zip(cuts, cuts[1:])]
-    return F.explode(F.array(*(F.struct(F.lit(k).alias("number"), x.alias("bits")) for k, x in enumerate(bits))))
-
-
 def _weighted_similarity(a: str, b: str) -> Column:
     """Shared over all shingles of two lists, each as often as it occurs."""
     both = F.array_distinct(F.array_intersect(F.col(a), F.col(b)))
@@ -77,7 +49,6 @@ def find_benchmark_passages(
     items: DataFrame,
     similarity: float = 0.75,
     size: int = 5,
-    radius: int = 15,
     most_broadcast: int = 2_000_000,
 ) -> DataFrame:
     """Windows of documents (doc_id, text) that repeat a benchmark item (item_id, text).
@@ -88,16 +59,17 @@ def find_benchmark_passages(
     one shingle and is found only where it is a document's whole text.  Null or empty texts
     match nothing.  A repeated document or item counts once.
 
-    The items' shingles are broadcast up to ``most_broadcast`` of them, else joined by shuffle.
+    The items and their shingles are broadcast up to ``most_broadcast`` of them, else joined by shuffle.
     """
     items = items.where("text is not null").select("item_id", _words(F.col("text")).alias("item_words")).distinct()
     items = items.where(F.size("item_words") > 0).withColumns(
         {"n_words": F.size("item_words"), "item_shingles": _shingles(F.col("item_words"), size)}
     )
-    known = items.select("n_words", F.posexplode("item_shingles").alias("at", "shingle")).distinct()
-    spots = known.groupBy("shingle").agg(F.collect_set(F.struct("n_words", "at")).alias("spots"))
+    known = items.select("item_id", "n_words", F.posexplode("item_shingles").alias("at", "shingle")).distinct()
+    spots = known.groupBy("shingle").agg(F.collect_set(F.struct("item_id", "n_words", "at")).alias("spots"))
+    sought = items.select("item_id", "n_words", "item_shingles")
     if known.count() <= most_broadcast:
-        spots = F.broadcast(spots)
+        spots, sought = F.broadcast(spots), F.broadcast(sought)
 
     split = docs.where("text is not null").select("doc_id", _words(F.col("text")).alias("words"))
     step = int(items.agg(F.min(_surest_run(similarity, size))).first()[0] or 1)
@@ -106,18 +78,14 @@ def find_benchmark_passages(
     hits = hits.select("doc_id", "words", (F.col("nth") * step).alias("pos"), F.explode("spots").alias("spot"))
     start = F.greatest(F.lit(0), F.least(F.col("pos") - F.col("spot.at"), F.size("words") - F.col("spot.n_words")))
     windows = (
-        hits.select("doc_id", start.alias("start"), F.col("spot.n_words").alias("n_words"), "words")
-        .select("doc_id", "start", "n_words", F.slice("words", F.col("start") + 1, F.col("n_words")).alias("window"))
-        .withColumn("shingles", _shingles(F.col("window"), size))
+        hits.select("doc_id", start.alias("start"), "spot.item_id", "spot.n_words", "words")
+        .withColumn("window", F.slice("words", F.col("start") + 1, F.col("n_words")))
+        .drop("words")
         .distinct()
+        .withColumn("shingles", _shingles(F.col("window"), size))
     )
-    marked = with_simhash(windows, "window", "fingerprint")
-    sought = with_simhash(items, "item_words", "item_fingerprint")
-    differing = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
     near = (
-        marked.withColumn("block", _blocks("fingerprint", radius))
-        .join(sought.withColumn("block", _blocks("item_fingerprint", radius)), ["n_words", "block"])
-        .where(differing <= radius)
+        windows.join(sought, ["item_id", "n_words"])
         .withColumn("similarity", _weighted_similarity("shingles", "item_shingles"))
         .where(F.col("similarity") >= similarity)
     )

@@ -189,6 +189,16 @@ def test_benchmark_passages_are_found(spark, docs, texts):
     assert [(r.doc_id, r.item_id, r.start, r.n_words, r.similarity) for r in found] == [(9, 1, 500, 40, 1.0)]
 
 
+def test_benchmark_passages_with_other_endings_are_found(spark):
+    items = [(i, sentence(1000 + i, 40)) for i in range(400)]
+    # Five of 40 words differ: 31 of 41 shingles are shared.
+    held = [(i, " ".join([*t.split()[:35], sentence(5000 + i, 30)])) for i, t in items]
+    found = decontamination.find_benchmark_passages(
+        spark.createDataFrame(held, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i, _ in items}
+
+
 def test_empty_tables_give_empty_results(docs, tokenizer):
     none = docs.limit(0)
     assert lm_scoring.score_documents(none, F.lit(False)).count() == 0
