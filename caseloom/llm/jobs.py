@@ -78,7 +78,7 @@ def labelled_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     labels = _read(spark, source_dir, "labels").select(
         "doc_id", ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good")
     )
-    return _read(spark, source_dir, "documents").select("doc_id", "text").join(labels, "doc_id").drop("doc_id")
+    return _read(spark, source_dir, "documents").select("doc_id", "text", "lang").join(labels, "doc_id").drop("doc_id")
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -62,14 +62,29 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return rows, features
 
 
-def fit_text_model(labelled: DataFrame, most: int = 20_000, least: int = 10, steps: int = 300) -> tuple[np.ndarray, float]:
+def draw_examples(labelled: DataFrame, most: int) -> DataFrame:
+    """At most about ``most`` rows with text, good and weight (how many rows each stands for).
+
+    Half are drawn from all rows alike and half evenly from each language (column ``lang``, if
+    there is one) and label, so rare languages are learned too.  A hash of the text decides.
+    """
+    lang = F.coalesce("lang", F.lit("")) if "lang" in labelled.columns else F.lit("")
+    rows = labelled.select("text", "good", lang.alias("part"))
+    sizes = rows.groupBy("part", "good").agg(F.count("*").alias("n"))
+    total, parts = sizes.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    even = most / 2 / max(total, 1) + most / 2 / max(parts, 1) / F.col("n")
+    share = F.lit(1.0) if total <= most else F.least(F.lit(1.0), even)
+    drawn = rows.join(F.broadcast(sizes.withColumn("share", share)), ["part", "good"])
+    drawn = drawn.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    return drawn.select("text", "good", (1 / F.col("share")).alias("weight"))
+
+
+def fit_text_model(labelled: DataFrame, most: int = 20_000, steps: int = 300) -> tuple[np.ndarray, float]:
     """Weights per feature and intercept, from ``text`` and boolean ``good`` of at most about ``most`` rows.
 
-    The rows are chosen by a hash of their text.  Features of fewer than ``least`` texts are
-    left out.  Without examples of both kinds, every text is rated alike.
+    Without examples of both kinds, every text is rated alike.
     """
-    share = min(1.0, most / max(labelled.count(), 1))
-    sample = labelled.select("text", "good").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = draw_examples(labelled, most)
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,38 +92,41 @@ def fit_text_model(labelled: DataFrame, most: int = 20_000, least: int = 10, ste
             order = np.argsort(rows, kind="stable")
             parts = np.split(features[order].astype(np.int32), np.searchsorted(rows[order], np.arange(1, len(batch))))
             yield pa.record_batch(
-                [pa.array([x.tobytes() for x in parts], pa.binary()), batch["good"]], ["features", "good"]
+                [pa.array([x.tobytes() for x in parts], pa.binary()), batch["good"], batch["weight"]], ["features", "good", "weight"]
             )
 
-    table = sample.mapInArrow(featurize, "features binary, good boolean").toArrow()
-    good = table["good"].to_numpy().astype(float)
+    table = sample.mapInArrow(featurize, "features binary, good boolean, weight double").toArrow()
+    parts = [np.frombuffer(x, np.int32) for x in table["features"].to_pylist()]
+    return learn_weights(parts, table["good"].to_numpy().astype(float), table["weight"].to_numpy(), steps)
+
+
+def learn_weights(parts: list[np.ndarray], good: np.ndarray, stands_for: np.ndarray, steps: int) -> tuple[np.ndarray, float]:
+    """Weights per feature and intercept, from each text's features, label and weight."""
     weights = np.zeros(1 << _BITS)
     if not 0 < good.sum() < len(good):
         return weights, 4.0 if good.sum() or not len(good) else -4.0
-    parts = [np.frombuffer(x, np.int32) for x in table["features"].to_pylist()]
     rows, features = np.repeat(np.arange(len(parts)), [len(x) for x in parts]), np.concatenate(parts)
-    held = np.bincount(features, minlength=1 << _BITS)
-    frequent = held[features] >= least
-    rows, features = rows[frequent], features[frequent]
     names, column = np.unique(features, return_inverse=True)
 
     # Features weigh by how well their presence alone tells the kinds apart, so the many
-    # words that say nothing cannot drown the few that do.
+    # words that say nothing cannot drown the few that do.  They fade in above what
+    # chance gives most words, so those of languages with few examples count too.
     n, total = np.bincount(column), len(good)
     expected = n * good.mean()
     signal = (np.bincount(column, good[rows]) - expected) / np.sqrt(expected * (1 - good.mean()) + 1)
-    scale = np.where(np.abs(signal) > 4, np.minimum(np.abs(signal) / 4, 4), 0)
+    scale = np.clip(np.abs(signal) - 2, 0, 4)
     value = scale[column]
     rows, column, value = rows[value > 0], column[value > 0], value[value > 0]
-    w, bias = np.zeros(len(names)), np.log(good.mean() / (1 - good.mean()))
+    share = stands_for / stands_for.sum()
+    w, bias = np.zeros(len(names)), np.log(share @ good / (1 - share @ good))
     square, square_bias = np.full(len(names), 1e-8), 1e-8
     for _ in range(steps):
         margin = np.bincount(rows, w[column] * value, total) + bias
-        error = 0.5 + 0.5 * np.tanh(margin / 2) - good  # logistic function, safe for any margin
-        slope = np.bincount(column, error[rows] * value, len(names)) / total + 1e-4 * w
-        square, square_bias = square + slope**2, square_bias + error.mean() ** 2
+        error = share * (0.5 + 0.5 * np.tanh(margin / 2) - good)  # logistic function, safe for any margin
+        slope = np.bincount(column, error[rows] * value, len(names)) + 1e-4 * w
+        square, square_bias = square + slope**2, square_bias + error.sum() ** 2
         w -= 0.3 * slope / np.sqrt(square)
-        bias -= 0.3 * error.mean() / np.sqrt(square_bias)
+        bias -= 0.3 * error.sum() / np.sqrt(square_bias)
     weights[names] = w * scale
     return weights, float(bias)
 

@@ -182,6 +182,19 @@ def test_quality_tells_bad_texts(spark):
     assert all(r.accepted == r.good for r in got if r.doc_id >= 300) and len(got) == 400
 
 
+def test_quality_learns_rare_languages_of_a_large_table(spark):
+    # Made-up languages: "b" has one row in fifty, and its own word for rubbish.
+    rows = []
+    for i in range(4000):
+        lang, bad = ("b", i % 100 == 0) if i % 50 == 0 else ("a", i % 4 == 1)
+        text = sentence(i, 20) if lang == "a" else sentence(i, 20).replace("a", "ö")
+        rows.append((i, text + (" abfall" if lang == "b" else " rubbish") * bad, not bad, lang))
+    df = spark.createDataFrame(rows, "doc_id long, text string, good boolean, lang string")
+    got = quality.classify_quality(df, df.where("doc_id < 3000"), F.lit(None), F.lit(None), most=400).collect()
+    rare = [r for r in got if r.doc_id >= 3000 and r.lang == "b"]
+    assert len(rare) == 20 and all(r.accepted == r.good for r in rare)
+
+
 def test_benchmark_passages_are_found(spark, docs, texts):
     item = " ".join(words(texts[9])[500:540])
     items = spark.createDataFrame([(1, item), (2, sentence(77, 30)), (3, None), (4, "")], "item_id long, text string")
