@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.llm import (
+    alignment,
+    centroids,
     decontamination,
     jaccard_join,
     language_id,
     lm_scoring,
     packing,
+    piece_merges,
     quality,
     sharding,
     token_counts,
@@ -39,6 +42,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_model() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1,024 tokens."""
     return packing.pack_documents(_read(spark, source_dir, "documents"), default_tokenizer())
@@ -93,3 +101,18 @@ def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     return decontamination.find_benchmark_passages(
         _read(spark, source_dir, "documents"), _read(spark, source_dir, "benchmark")
     )
+
+
+def tokenizer_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece vocabulary align in every document."""
+    return alignment.align_tokenizers(_read(spark, source_dir, "documents"), default_tokenizer(), piece_model())
+
+
+def piece_encodings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text they decode to."""
+    return piece_merges.encode_and_decode(_read(spark, source_dir, "documents"), piece_model())
+
+
+def embedding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eight clusters of the embeddings, after ten rounds of exact k-means."""
+    return centroids.cluster_vectors(_read(spark, source_dir, "embeddings"))
