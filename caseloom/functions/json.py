@@ -20,10 +20,13 @@ from caseloom.functions.columns import col
 def only_document(c: Column) -> Column:
     """The text of the one complete JSON document that ``c`` holds, else NULL.
 
-    White space around it is dropped; text after it, or a document cut short, gives NULL.
+    White space around it is dropped; text after it, a document cut short, or a JSON string
+    that itself holds a document gives NULL.
     """
     documents = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>")
-    return F.when(F.size(documents) == 1, F.get(documents, 0))
+    found = F.get(documents, 0)
+    opening = F.left(F.ltrim(c, F.lit(" \t\r\n")), F.lit(1))
+    return F.when((F.size(documents) == 1) & F.startswith(found, opening), found)
 
 
 def _document(c: Column, opening: str) -> Column:

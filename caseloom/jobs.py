@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseloom.plans import (assessments, audits, base, episodes, incidents, marts, metrics, providers,
-                            referrals, refresh, visits)
+from caseloom.plans import (assessments, audits, base, caseload, episodes, identities, incidents, marts, metrics,
+                            providers, referrals, refresh, visits)
 from caseloom.streaming import current_state
 from caseloom.session import as_of, job_folder, run_folder
 from caseloom.sources.readers import RawTables
@@ -372,11 +372,11 @@ def visitation_referral_action_log(spark: SparkSession, source_dir: str) -> Data
 
 
 def visit_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per live report version, with the provider and supervisor of its time."""
+    """One row per live report, with the provider and supervisor of its time."""
     r = _raw(spark, source_dir)
     return marts.visit_report(
         r.service_referrals, r.visit_reports, r.organization_contracts, r.staff_users,
-        _visitation_referral(r), _action_log(r), _child_referral_episode(r, spark), as_of(spark),
+        _visitation_referral(r), _action_log(r), _child_referral_episode(r, spark),
         _plain(spark, source_dir, "user_assignments"))
 
 
@@ -394,14 +394,7 @@ def attendee_roster_links(spark: SparkSession, source_dir: str) -> DataFrame:
 def guarded_visit_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per live report version: the owning provider's milestones that are not after the visit."""
     r = _raw(spark, source_dir)
-    tenant_versions = base.tenant_service_referral_versions(r.service_referrals, r.organization_contracts)
-    live = visits.live_reports(r.visit_reports)
-    owned = marts.owner_at_report_time(live, tenant_versions)
-    return marts.guarded_milestones(owned, _action_log(r)).select(
-        F.col("id").alias("id_visit_report"), F.col("versionId").alias("version_id"),
-        F.col("serviceReferralId").alias("id_visitation_referral"), "id_provider",
-        F.col("date").alias("dt_visit"), "dt_provider_received", "dt_provider_accepted",
-        "dt_first_visit_scheduled")
+    return marts.guarded_visit_milestones(r.service_referrals, r.visit_reports, r.organization_contracts, _action_log(r))
 
 
 def assessment_providers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -480,3 +473,18 @@ def visit_attendance_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def episode_visit_timeliness(spark: SparkSession, source_dir: str) -> DataFrame:
     return metrics.episode_visit_timeliness(child_removal_episode(spark, source_dir))
+
+
+def daily_open_referrals(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return caseload.daily_open_referrals(r.service_referrals, r.timeline_stages, r.stage_types, r.organizations,
+                                         r.organization_contracts)
+
+
+def missing_child_id_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return identities.missing_child_id_resolution(_raw(spark, source_dir).service_referrals)
+
+
+def assessment_item_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return assessments.assessment_item_change(r.cansforms, r.assessment_cases)

@@ -3,8 +3,8 @@
 A referral lists its children and parents as JSON arrays; visit reports list
 attendees.  Rosters are built with generators and higher-order array
 functions on each row, so the only shuffles are the final de-duplication and
-the joins to the reports on the referral id (where adaptive execution splits a
-referral that owns a large share of the reports).
+the joins to the reports on the referral id, where a referral that owns a large
+share of the reports is dealt over several tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from caseloom import config
 from caseloom.functions import columns as C
 from caseloom.functions import json as J
+from caseloom.operators.skew import HotKeys, split_join
 from caseloom.sources import schemas
 
 ROSTER_COLUMNS = ("id_visitation_referral", "id_person", "first_name", "last_name", "role",
@@ -120,15 +121,20 @@ def roster_by_referral(roster_rows: DataFrame) -> DataFrame:
         F.array_distinct(F.collect_list(F.struct("first_name", "last_name", "role"))).alias("members"))
 
 
-def absence_flags(reports: DataFrame, roster_rows: DataFrame) -> DataFrame:
-    """fl_any_parent_missed and fl_any_missed per report version.
+def absence_flags(reports: DataFrame, roster_rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """fl_any_parent_missed and fl_any_missed per report version; ``hot`` lists referrals with many reports."""
+    members = roster_by_referral(roster_rows).withColumnRenamed(
+        "id_visitation_referral", "serviceReferralId")
+    return mark_absences(split_join(reports, members, "serviceReferralId", "left", hot or [], "versionId"))
+
+
+def mark_absences(reports: DataFrame) -> DataFrame:
+    """fl_any_parent_missed and fl_any_missed of reports with their referral's roster in ``members``.
 
     A member is absent when no attendee has the same first and last name and a
     relationship equal to the member's role.  A 'Missed-no-show' report sets
-    both flags.  One row per report version.
+    both flags.
     """
-    members = roster_by_referral(roster_rows).withColumnRenamed(
-        "id_visitation_referral", "serviceReferralId")
     reports = reports.withColumn("_attendees", J.elements("visitAttendees", schemas.VISIT_ATTENDEES))
     attendees = F.col("_attendees")
 
@@ -142,8 +148,7 @@ def absence_flags(reports: DataFrame, roster_rows: DataFrame) -> DataFrame:
     missed = F.coalesce(F.col("reportType") == "Missed-no-show", F.lit(False))
     any_absent = F.exists(roster_col, absent)
     parent_absent = F.exists(roster_col, lambda m: (m["role"] == config.ROLE_PARENT[0]) & absent(m))
-    joined = reports.join(members, "serviceReferralId", "left")
-    return joined.select(
+    return reports.select(
         "*",
         C.flag_10(missed | parent_absent).alias("fl_any_parent_missed"),
         C.flag_10(missed | any_absent).alias("fl_any_missed")).drop("members", "_attendees")

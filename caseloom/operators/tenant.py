@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom import config
+from caseloom.operators.skew import HotKeys, split_join
 
 
 def tenant_organization_ids(contracts: DataFrame,
@@ -56,26 +57,16 @@ def excluded_ids(versions: DataFrame, tenant_ids: DataFrame, key: str = "id",
 
 
 def not_in(rows: DataFrame, key: str, excluded: DataFrame, excluded_key: str = "id",
-           nullable: bool = True) -> DataFrame:
+           nullable: bool = True, hot: HotKeys | None = None, spread: str = "versionId") -> DataFrame:
     """``rows WHERE key NOT IN (excluded)`` with SQL's NULL rules, without a broadcast.
 
     A non-NULL key is kept when it is absent from ``excluded`` (a shuffled
     anti-join).  When the key column may hold NULL, a NULL key is kept only
     when ``excluded`` is empty, evaluated once as an uncorrelated EXISTS
     subquery; pass ``nullable=False`` for keys the extract promises are filled.
+    Rows of the keys in ``hot`` are dealt over several tasks by the column ``spread``.
     """
-    ex = excluded.select(F.col(excluded_key).alias("_ex_key")).where(F.col("_ex_key").isNotNull())
+    ex = excluded.select(F.col(excluded_key).alias(key)).where(F.col(key).isNotNull())
     guarded = rows.where(F.col(key).isNotNull() | ~ex.exists()) if nullable else rows
-    return guarded.join(ex, guarded[key] == ex["_ex_key"], "left_anti")
-
-
-def scope_to_tenant(versions: DataFrame, contracts: DataFrame,
-                    children: dict[str, tuple[DataFrame, str]],
-                    owner_id: int = config.TENANT_OWNER_ID) -> dict[str, DataFrame]:
-    """Tenant versions plus each child table with excluded parents removed."""
-    ids = tenant_organization_ids(contracts, owner_id)
-    ex = excluded_ids(versions, ids)
-    out = {"versions": tenant_versions(versions, ids)}
-    for name, (frame, key) in children.items():
-        out[name] = not_in(frame, key, ex)
-    return out
+    return split_join(guarded, ex, key, "left_anti", hot or [], spread)
+

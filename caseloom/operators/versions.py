@@ -39,13 +39,6 @@ def ever_deleted_ids(df: DataFrame, key: str = "id", deleted: str = "deletedAt")
     return (df.where(F.col(deleted).isNotNull()).select(key).distinct())
 
 
-def drop_ever_deleted(df: DataFrame, history: DataFrame | None = None, key: str = "id",
-                      deleted: str = "deletedAt") -> DataFrame:
-    """Drop every entity of which some version in ``history`` (default ``df``) is deleted."""
-    source = df if history is None else history
-    return df.join(ever_deleted_ids(source, key, deleted), key, "left_anti")
-
-
 def never_deleted(df: DataFrame, key: str = "id", deleted: str = "deletedAt") -> DataFrame:
     """Rows of entities none of whose rows in ``df`` is deleted.
 
@@ -69,20 +62,12 @@ def version_rank(df: DataFrame, key: str = "id", order: str = "versionId",
     return df.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(F.col(order).asc())))
 
 
-def extreme_per_group(df: DataFrame, keys: Sequence[str], value: str, largest: bool = True) -> DataFrame:
-    """Rows at the group's maximum (or minimum) of ``value``; ties are all kept.
-
-    Written as an aggregate joined back on the keys rather than a window, so a
-    group of any size is combined map-side instead of being sorted in one task.
-    NULL keys form their own group, as in SQL window partitions.
-    """
-    agg = F.max(value) if largest else F.min(value)
-    tops = df.groupBy(*keys).agg(agg.alias("_extreme"))
-    cond = [df[k].eqNullSafe(tops[k]) for k in keys] + [df[value] == tops["_extreme"]]
-    return df.join(tops, cond, "left_semi")
-
-
 def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Exactly one row per key: the first by ``order`` (give a full tie-break)."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def latest_version(df: DataFrame, key: str = "id", version: str = "versionId") -> DataFrame:
+    """The whole row of each entity's highest version; of copies, one."""
+    return first_per_group(df, [key], [F.col(version).desc()])

@@ -109,6 +109,53 @@ def assessment_rating_counts(forms: DataFrame, cases: DataFrame) -> DataFrame:
         F.count_distinct("assessment_sequence").alias("assessments"))
 
 
+def _rated_items(kind: str, ratings: Column, person: Column, assessment: Column) -> Column:
+    """Valid ratings of one list as (series, assessment, rating); a series is one item of one person."""
+    items = F.transform(ratings, lambda r: F.struct(
+        F.struct(F.lit(kind).alias("type_of_assessment"), person.cast("string").alias("person_id"),
+                 r["Id"].alias("item_id")).alias("series"),
+        assessment.alias("assessment"), _rating(r["Rating"]).alias("rating")))
+    return F.filter(items, lambda r: r["rating"].isNotNull())
+
+
+def _flat(nested: Column) -> Column:
+    """The elements of an array of arrays, of which some may be NULL."""
+    return F.flatten(F.filter(nested, lambda x: x.isNotNull()))
+
+
+def assessment_item_change(forms: DataFrame, cases: DataFrame) -> DataFrame:
+    """Per rated item: how many series fell, stayed or rose from a form's first assessment to its last.
+
+    A series needs ratings in two assessments; where one assessment rates it twice, the first
+    listed rating counts.  Each form is worked out within its own row.
+    """
+    def of_family(kind: str) -> Column:
+        return _flat(F.transform("Assessments", lambda a, n: _rated_items(kind, a[kind], F.lit(None), n)))
+
+    def of_people(kind: str) -> Column:
+        return _flat(F.transform("Assessments", lambda a, n: _flat(
+            F.transform(a[kind], lambda p: _rated_items(kind, p["Ratings"], p["id"], n)))))
+
+    items = [*map(of_family, config.ASSESSMENT_ITEM_LISTS), *map(of_people, config.ASSESSMENT_PERSON_LISTS)]
+    rated = forms_of_active_cases(forms, cases).select(F.concat(*[
+        F.coalesce(x, F.array()) for x in items]).alias("rated"))
+
+    def first_and_last(series: Column) -> Column:
+        own = F.filter("rated", lambda r: r["series"].eqNullSafe(series))
+        last = F.element_at(own, -1)["assessment"]
+        return F.struct(series["type_of_assessment"].alias("type_of_assessment"), series["item_id"].alias("item_id"),
+                        (F.get(own, 0)["assessment"] < last).alias("repeated"),
+                        (F.get(F.filter(own, lambda r: r["assessment"] == last), 0)["rating"]
+                         - F.get(own, 0)["rating"]).alias("change"))
+
+    series = F.array_distinct(F.transform("rated", lambda r: r["series"]))
+    moves = rated.select(F.inline(F.transform(series, first_and_last))).where("repeated")
+    return moves.groupBy("type_of_assessment", "item_id").agg(
+        F.count("*").alias("series"), F.count_if(F.col("change") < 0).alias("fell"),
+        F.count_if(F.col("change") == 0).alias("unchanged"), F.count_if(F.col("change") > 0).alias("rose"),
+        F.avg("change").alias("mean_change"))
+
+
 def max_unless_missing(c: str) -> Column:
     """Maximum over the group, NULL when any input is NULL."""
     return F.when(F.count(F.col(c)) == F.count(F.lit(1)), F.max(c))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseloom.operators import tenant
+from caseloom.operators.skew import hot_keys
 
 
 UNIQUE_KEY_METADATA = "caseloom.uniqueKey"
@@ -110,7 +111,8 @@ def tenant_timeline_stages(stages: DataFrame, excluded: DataFrame) -> DataFrame:
 
 def tenant_visit_report_versions(reports: DataFrame, excluded: DataFrame) -> DataFrame:
     """Distinct raw report versions whose referral is not excluded, raw columns kept."""
-    return tenant.not_in(dedupe_copies(reports, "versionId"), "serviceReferralId", excluded, nullable=False)
+    hot = hot_keys(reports, "serviceReferralId")
+    return tenant.not_in(dedupe_copies(reports, "versionId"), "serviceReferralId", excluded, nullable=False, hot=hot)
 
 
 def tenant_visit_reports(reports: DataFrame, excluded: DataFrame) -> DataFrame:

@@ -194,7 +194,8 @@ def child_referral_episode(referrals: DataFrame, contracts: DataFrame, routes: D
     """One row per child and referral with imputed OPD, episode, resolution and first visits."""
     rows = removal_episode_imputation(referrals, contracts, routes)
     contact = child_first_contact(rows, reports)
-    resolved = referral_end_dates(referrals, stages, stage_types).select(
+    latest = versions.latest_version(versions.live_ingested(referrals))
+    resolved = referral_end_dates(latest, stages, stage_types).select(
         "id_visitation_referral", "dt_referral_resolved")
     accepted = first_accepted(stages)
     joined = (rows.join(contact, ["id_visitation_referral", "id_child"], "left")
@@ -269,61 +270,51 @@ def _equivalent(a: str, b: str):
     return F.col(a).isin(*same) & F.col(b).isin(*same)
 
 
-def supervision_changes(cre: DataFrame, referrals: DataFrame,
-                        reports: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Episode rows with their planned level, and the deviating reports of their referrals.
+def planned_levels(referrals: DataFrame) -> DataFrame:
+    """The planned supervision level of each referral, from its latest live version of any form."""
+    return versions.one_per_entity(versions.live(referrals), "levelOfSupervision").select(
+        F.col("id").alias("id_visitation_referral"), F.col("levelOfSupervision").alias("supervision_level_referral"))
+
 
-    A deviating report is the first live report of a supervision level on a
-    referral whose level differs from a planned level of that referral, labels
-    treated as equivalent not counting as a difference.
+def supervision_level_deviations(cre: DataFrame, referrals: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per referral, the first report of each supervision level that departs from the planned one.
+
+    The latest live version of a report counts.  Labels treated as equivalent do not depart, nor
+    does any from a referral without a planned level.
     """
-    planned = versions.live(referrals).select(
-        F.col("id").alias("id_visitation_referral"), F.col("levelOfSupervision").alias("supervision_level_referral"))
-    episodes = cre.select("id_child_removal_episode", "id_visitation_referral", "dt_start",
-                          "dt_referral_resolved").join(planned, "id_visitation_referral", "left")
-    live = dedupe_copies(versions.live(reports).where(F.col("levelOfSupervision").isNotNull()), "versionId")
-    firsts = (live.groupBy(F.col("serviceReferralId").alias("id_visitation_referral"),
-                           F.col("levelOfSupervision").alias("supervision_level_report"))
-              .agg(F.min("id").alias("id_report")))
-    dated = firsts.join(live.select(F.col("id").alias("id_report"), F.col("date").alias("dt_report")).distinct(),
-                        "id_report", "inner")
-    plan = planned.distinct()
-    changes = (dated.join(plan, "id_visitation_referral", "inner")
-               .where((F.col("supervision_level_referral") != F.col("supervision_level_report"))
-                      & ~_equivalent("supervision_level_referral", "supervision_level_report"))
-               .select("id_visitation_referral", "id_report", "dt_report", "supervision_level_report")
-               .distinct())
-    return episodes, changes
+    latest = versions.live(reports).groupBy("id").agg(
+        F.max_by(F.struct("serviceReferralId", "levelOfSupervision", "date"), "versionId").alias("_v"))
+    firsts = (latest.where(F.col("_v.levelOfSupervision").isNotNull())
+              .groupBy(F.col("_v.serviceReferralId").alias("id_visitation_referral"),
+                       F.col("_v.levelOfSupervision").alias("supervision_level_report"))
+              .agg(F.min("id").alias("id_visit_source"),
+                   F.min_by("_v.date", "id").alias("dt_supervision_level_report")))
+    covered = planned_levels(referrals).join(
+        cre.select("id_visitation_referral").distinct(), "id_visitation_referral", "left_semi")
+    return (firsts.join(covered, "id_visitation_referral", "inner")
+            .where((F.col("supervision_level_referral") != F.col("supervision_level_report"))
+                   & ~_equivalent("supervision_level_referral", "supervision_level_report"))
+            .select("id_visitation_referral", "id_visit_source", "dt_supervision_level_report",
+                    "supervision_level_referral", "supervision_level_report"))
 
 
 def child_removal_supervision_level(cre: DataFrame, referrals: DataFrame, reports: DataFrame) -> DataFrame:
-    """Per episode and planned level: its first referral, and every deviating report."""
-    episodes, changes = supervision_changes(cre, referrals, reports)
-    rows = episodes.join(changes, "id_visitation_referral", "left")
+    """Per episode and planned level: every deviating report, and its first referral even without one."""
     group = ["id_child_removal_episode", "supervision_level_referral"]
-    stats = episodes.groupBy(*group).agg(
-        F.min("dt_start").alias("dt_supervision_level_start_referral"),
-        F.max("dt_referral_resolved").alias("dt_supervision_level_end_referral"),
-        F.min("id_visitation_referral").alias("_first_referral"))
-    cond = [rows[k].eqNullSafe(stats[k]) for k in group]
-    joined = rows.join(stats, cond, "inner").select(rows["*"], *[stats[c] for c in (
-        "dt_supervision_level_start_referral", "dt_supervision_level_end_referral", "_first_referral")])
-    kept = joined.where((F.col("id_visitation_referral") == F.col("_first_referral"))
-                        | F.col("supervision_level_report").isNotNull())
-    coalesced = F.coalesce(F.col("id_report"), F.col("id_visitation_referral")).cast("string")
+    episodes = cre.select("id_child_removal_episode", "id_visitation_referral", "dt_start", "dt_referral_resolved").join(
+        planned_levels(referrals), "id_visitation_referral", "left")
+    span = Window.partitionBy(*group)  # the few referrals of one removal
+    episodes = episodes.select(
+        "id_child_removal_episode", "id_visitation_referral", "supervision_level_referral",
+        F.min("dt_start").over(span).alias("dt_supervision_level_start_referral"),
+        F.max("dt_referral_resolved").over(span).alias("dt_supervision_level_end_referral"),
+        (F.col("id_visitation_referral") == F.min("id_visitation_referral").over(span)).alias("_first"))
+    changes = supervision_level_deviations(cre, referrals, reports).drop("supervision_level_referral")
+    kept = episodes.join(changes, "id_visitation_referral", "left").where(
+        F.col("_first") | F.col("id_visit_source").isNotNull())
+    source = F.coalesce("id_visit_source", "id_visitation_referral").cast("string")
     return kept.select(
-        F.concat_ws("_", "id_child_removal_episode", coalesced).alias("id_child_removal_supervision_level"),
-        "id_child_removal_episode", "dt_supervision_level_start_referral",
-        "dt_supervision_level_end_referral",
+        F.concat_ws("_", "id_child_removal_episode", source).alias("id_child_removal_supervision_level"),
+        "id_child_removal_episode", "dt_supervision_level_start_referral", "dt_supervision_level_end_referral",
         F.col("id_visitation_referral").alias("id_referral_source"), "supervision_level_referral",
-        F.col("dt_report").alias("dt_supervision_level_report"), F.col("id_report").alias("id_visit_source"),
-        "supervision_level_report")
-
-
-def supervision_level_deviations(cre: DataFrame, referrals: DataFrame, reports: DataFrame) -> DataFrame:
-    """Deviating reports with the episode and the planned level they deviate from."""
-    episodes, changes = supervision_changes(cre, referrals, reports)
-    return episodes.join(changes, "id_visitation_referral", "inner").select(
-        "id_child_removal_episode", "id_visitation_referral", "supervision_level_referral",
-        F.col("id_report").alias("id_visit_report"), F.col("dt_report").alias("dt_visit"),
-        "supervision_level_report").distinct()
+        "dt_supervision_level_report", "id_visit_source", "supervision_level_report")

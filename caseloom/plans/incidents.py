@@ -158,8 +158,3 @@ def incident_report_action(actions: DataFrame, action_types: DataFrame,
         F.col("unusualIncidentReportId").alias("id_incident_report"),
         F.col("actionTakenId").alias("cd_action_taken"), "action_taken",
         F.col("otherActionTaken").alias("other_action_taken"))
-
-
-def party_types_from(types: DataFrame) -> DataFrame:
-    """A party type dimension copy (id, name, default order, audit)."""
-    return base.dimension_copy(types)

@@ -2,10 +2,10 @@
 referral action log, the visit report mart and its attendee table.
 
 Each mart is a set of per-key aggregates (per referral, per (referral,
-organization), per report version) joined onto its driving rows.  Joins are on
-the referral id or report version; the large side (visit reports) is never
-windowed by referral, so a referral that owns a large share of the reports is
-split by adaptive skew handling instead of landing in one task.
+organization), per report version) joined onto its driving rows.  What is known
+of a referral is gathered in one row first, so the reports meet it in a single
+join, in which a referral that owns a large share of them is dealt over several
+tasks.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from caseloom.functions import columns as C
 from caseloom.functions import json as J
 from caseloom.operators import roster as R
 from caseloom.operators import tenant, versions, visits, workflow
+from caseloom.operators.skew import hot_keys, split_join
 from caseloom.plans import base
 from caseloom.plans.base import dedupe_copies
 from caseloom.plans.referrals import famlink_part
@@ -39,27 +40,33 @@ def report_counts(reports: DataFrame) -> DataFrame:
                 .where(F.col("state") == "approved"))
     attended = F.col("reportType").isin("Parent", "Sibling")
     return approved.groupBy(F.col("serviceReferralId").alias("id")).agg(
-        F.count(F.lit(1)).cast("int").alias("visit_report_count"),
-        F.nullif(F.count(F.when(attended, 1)), F.lit(0)).cast("int").alias("visit_report_attended_count"),
+        F.count(F.lit(1)).alias("visit_report_count"),
+        F.nullif(F.count(F.when(attended, 1)), F.lit(0)).alias("visit_report_attended_count"),
         F.min(F.when(attended, F.col("date"))).alias("dt_first_visit_occurred"))
 
 
 # ---------------------------------------------------------------- referral mart
 
+def reported_referrals(referrals: DataFrame, organizations: DataFrame, excluded: DataFrame) -> DataFrame:
+    """The latest live ingested version of each referral that reports cover, with its router and owner.
+
+    Referrals that had a deleted version, are excluded, or lack a known router or owner are out.
+    """
+    live = versions.latest_version(versions.live_ingested(versions.never_deleted(referrals)))
+    orgs = organizations.select("id", "name", "famlinkId")
+    routers = orgs.select(F.col("id").alias("routingOrganizationId"), F.col("name").alias("routing_organization_name"))
+    providers = orgs.select(F.col("id").alias("organizationId"), F.col("name").alias("provider_name"), "famlinkId")
+    return (tenant.not_in(live, "id", excluded, nullable=False)
+            .join(routers, "routingOrganizationId", "inner").join(providers, "organizationId", "inner"))
+
+
 def visitation_referral(referrals: DataFrame, stages: DataFrame, organizations: DataFrame,
                         contracts: DataFrame, users: DataFrame, reports: DataFrame,
                         excluded: DataFrame | None = None) -> DataFrame:
     """One row per live ingested tenant referral (coordinator ties repeat it)."""
     if excluded is None:
         excluded = tenant.excluded_ids(referrals, tenant.tenant_organization_ids(contracts))
-    live = tenant.not_in(versions.live_ingested(versions.never_deleted(referrals)), "id", excluded, nullable=False)
-    profiled = R.array_profile(live)
-
-    orgs = organizations.select("id", "name", "famlinkId")
-    routers = orgs.select(F.col("id").alias("routingOrganizationId"),
-                          F.col("name").alias("routing_organization_name"))
-    providers = orgs.select(F.col("id").alias("organizationId"), F.col("name").alias("provider_name"),
-                            "famlinkId")
+    profiled = R.array_profile(reported_referrals(referrals, organizations, excluded))
     st = dedupe_copies(stages.where(F.col("ServiceReferralId").isNotNull()), "id")
     marks = (workflow.milestones(st)
              .withColumnRenamed("ServiceReferralId", "id").withColumnRenamed("OrganizationId", "organizationId"))
@@ -69,8 +76,7 @@ def visitation_referral(referrals: DataFrame, stages: DataFrame, organizations:
     received = workflow.handoffs(versions.ingested(referrals), workflow.router_ids(organizations)).select(
         "id", "organizationId", "dt_provider_received")
 
-    joined = (profiled.join(routers, "routingOrganizationId", "inner")
-              .join(providers, "organizationId", "inner")
+    joined = (profiled
               .join(marks, ["id", "organizationId"], "left")
               .join(coordinators, ["id", "routingOrganizationId"], "left")
               .join(received, ["id", "organizationId"], "left")
@@ -82,7 +88,7 @@ def visitation_referral(referrals: DataFrame, stages: DataFrame, organizations:
         F.col("id").alias("id_visitation_referral"),
         F.col("visitPlanId").try_cast("int").alias("id_visit_plan"),
         F.col("caseNumber").try_cast("int").alias("id_case"),
-        F.col("regionId").cast("string").alias("cd_region"),
+        F.col("regionId").alias("cd_region"),
         F.when(F.col("regionId").isNotNull(), F.concat(F.lit("Region "), F.col("regionId").cast("string")))
         .alias("region"),
         C.digits_to_int("dshsOffice").alias("cd_office"), F.col("dshsOffice").alias("office"),
@@ -100,23 +106,22 @@ def visitation_referral(referrals: DataFrame, stages: DataFrame, organizations:
         F.col("endDate").alias("dt_end"), "dt_provider_received", "dt_provider_decision",
         "cd_provider_decision", "provider_decision",
         F.col("intakeDateCompleted").alias("dt_intake"),
-        F.col("intakeTotalTime").try_cast("float").alias("intake_time"),
-        F.col("schedule_attempt_count").cast("int").alias("schedule_attempt_count"),
+        F.col("intakeTotalTime").try_cast("double").alias("intake_time"),
+        "schedule_attempt_count",
         F.col("dt_latest_scheduling_confirmation").alias("dt_latest_visit_scheduling_confirmation"),
         F.col("dt_first_scheduling_confirmation").alias("dt_first_visit_scheduling_confirmation"),
         C.utc_date("dt_first_visit_scheduled").alias("dt_first_visit_scheduled"),
         "dt_first_visit_occurred",
         resolved_day.alias("dt_referral_provider_resolved"),
         F.least(resolved_day, F.col("endDate")).alias("dt_referral_closed"),
-        F.col("parent_count").cast("int").alias("parent_count"),
-        F.col("child_count").cast("int").alias("child_count"),
+        "parent_count", "child_count",
         C.flag_10(F.col("cd_provider_decision") == 1).alias("fl_accepted"),
         C.flag_10(F.col("visitTransportationType").isin("Transportation Only", "With Transportation"))
         .alias("fl_transport_required"),
         *[F.col(name) for name, _ in R.SAFETY_FLAG_COLUMNS],
         supervision.alias("cd_supervision_level"), F.col("levelOfSupervision").alias("supervision_level"),
-        F.col("visitFrequency").try_cast("short").alias("visit_frequency"),
-        F.col("hoursPerVisit").try_cast("float").alias("visit_duration_hours"),
+        F.col("visitFrequency").try_cast("int").alias("visit_frequency"),
+        F.col("hoursPerVisit").try_cast("double").alias("visit_duration_hours"),
         C.encode("serviceType", config.REFERRAL_TYPE_CODES).alias("cd_visitation_referral_type"),
         F.col("serviceType").alias("visitation_referral_type"),
         C.encode("visitTransportationType", config.TRANSPORTATION_CODES).alias("cd_transportation_type"),
@@ -159,7 +164,10 @@ def safety_issue_per_person(live: DataFrame) -> DataFrame:
 def visitation_referral_participant(referrals: DataFrame, contracts: DataFrame) -> DataFrame:
     """Roster of live ingested tenant referrals with one reconciled role and ten safety flags."""
     tenant_live = versions.ingested(tenant_live_versions(referrals, contracts))
-    people = R.reconcile_roles(R.roster(tenant_live))
+    # A name written in two ways gives two rows of one person; the first by date and name stays.
+    people = versions.first_per_group(
+        R.reconcile_roles(R.roster(tenant_live)), ["id_visitation_referral", "id_person", "cd_role"],
+        [F.col(c).asc_nulls_last() for c in ("dt_opd", "last_name", "first_name")])
     issues = safety_issue_per_person(versions.live_ingested(referrals))
     joined = people.join(issues, ["id_visitation_referral", "id_person", "role"], "left")
     return joined.select(
@@ -245,51 +253,57 @@ def visitation_referral_action_log(referrals: DataFrame, stages: DataFrame, orga
 
 # ---------------------------------------------------------------- visit report mart
 
-def tenant_roster(referrals: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Roster of current undeleted tenant versions, any form version."""
-    return R.roster(tenant_live_versions(referrals, contracts))
-
+def provider_history(tenant_versions: DataFrame, log: DataFrame) -> DataFrame:
+    """Per referral (serviceReferralId), the organizations that came to own it (array ``owners``).
 
-def guarded_milestones(owned: DataFrame, log: DataFrame) -> DataFrame:
-    """Adds the owning provider's latest queued, accepted and scheduled times, each kept only
-    when not after the visit.
-
-    ``owned`` holds report rows with serviceReferralId, date and id_provider
-    (the owner at report time); ``log`` is the action log.  The latest time
-    is taken first and then tested against the visit date (taken as
-    midnight), so an earlier milestone that would pass the test is not used.
+    Each has the time of its first version and its latest queued, accepted and scheduled
+    times in the action log.  A referral has a handful of owners.
     """
+    starts = (versions.ingested(tenant_versions).where(F.col("deletedAt").isNull())
+              .groupBy(F.col("id").alias("serviceReferralId"), F.col("organizationId").alias("id_provider"))
+              .agg(F.min("versionCreatedAt").alias("since")))
     latest = (log.where(F.col("cd_event").isin(config.STAGE_QUEUED, config.STAGE_ACCEPTED, config.STAGE_SCHEDULED))
               .groupBy(F.col("id_visitation_referral").alias("serviceReferralId"),
                        F.col("id_organization").alias("id_provider"))
               .agg(*[F.max(F.when(F.col("cd_event") == e, c)).alias(n) for e, c, n in (
-                  (config.STAGE_QUEUED, F.col("dt_action"), "_received"),
-                  (config.STAGE_ACCEPTED, F.col("dt_action"), "_accepted"),
+                  (config.STAGE_QUEUED, F.col("dt_action"), "received"),
+                  (config.STAGE_ACCEPTED, F.col("dt_action"), "accepted"),
                   # a scheduled stage carries no event date of its own; its action day stands in
-                  (config.STAGE_SCHEDULED, F.coalesce(F.col("dt_event"), C.utc_date("dt_action")), "_scheduled"))]))
-    joined = owned.join(latest, ["serviceReferralId", "id_provider"], "left")
-    visit_midnight = F.to_timestamp(F.concat(F.col("date").cast("string"), F.lit("T00:00:00Z")))
-    return joined.withColumns({
-        "dt_provider_received": F.when(visit_midnight >= F.col("_received"), F.col("_received")),
-        "dt_provider_accepted": F.when(visit_midnight >= F.col("_accepted"), F.col("_accepted")),
-        "dt_first_visit_scheduled": F.when(F.col("date") >= F.col("_scheduled"), F.col("_scheduled")),
-    }).drop("_received", "_accepted", "_scheduled")
-
-
-def owner_at_report_time(reports: DataFrame, tenant_versions: DataFrame) -> DataFrame:
-    """Each report version with the organization that owned its referral when it was created.
-
-    An equi-join on the referral id with a residual time-range test; the
-    interval side has a handful of rows per referral.  The last owner keeps a
-    referral for good, so late reports have one too.
+                  (config.STAGE_SCHEDULED, F.coalesce(F.col("dt_event"), C.utc_date("dt_action")), "scheduled"))]))
+    return starts.join(latest, ["serviceReferralId", "id_provider"], "left").groupBy("serviceReferralId").agg(
+        F.collect_list(F.struct("since", "id_provider", "received", "accepted", "scheduled")).alias("owners"))
+
+
+def owner_at_report_time(reports: DataFrame) -> DataFrame:
+    """The organization that owned each report's referral when it was created, and its milestones.
+
+    ``reports`` carries the referral's ``owners``; the latest one that is not after the report
+    counts, of several at one instant the highest id.  Its latest queued, accepted and scheduled
+    times are each kept only when not after the visit day's midnight, so an earlier milestone
+    that would pass the test is not used.
     """
-    intervals = workflow.ownership_intervals(
-        versions.ingested(tenant_versions).where(F.col("deletedAt").isNull()), _dt.datetime(9999, 12, 31))
-    iv = intervals.select(F.col("id").alias("_rid"), F.col("organizationId").alias("id_provider"),
-                          F.col("dt_start").alias("_from"), F.col("dt_end").alias("_to"))
-    cond = ((reports["serviceReferralId"] == iv["_rid"]) & (reports["createdAt"] >= iv["_from"])
-            & (reports["createdAt"] <= iv["_to"]))
-    return reports.join(iv, cond, "left").drop("_rid", "_from", "_to")
+    owner = F.array_max(F.filter("owners", lambda o: o["since"] <= F.col("createdAt")))
+    midnight = F.to_timestamp(F.concat(F.col("date").cast("string"), F.lit("T00:00:00Z")))
+    received, accepted, scheduled = (F.col(f"_owner.{x}") for x in ("received", "accepted", "scheduled"))
+    return reports.withColumn("_owner", owner).withColumns({
+        "id_provider": F.col("_owner.id_provider"),
+        "dt_provider_received": F.when(midnight >= received, received),
+        "dt_provider_accepted": F.when(midnight >= accepted, accepted),
+        "dt_first_visit_scheduled": F.when(F.col("date") >= scheduled, scheduled),
+    }).drop("_owner", "owners")
+
+
+def guarded_visit_milestones(referrals: DataFrame, reports: DataFrame, contracts: DataFrame,
+                             log: DataFrame) -> DataFrame:
+    """Per live report version: the owning provider's milestones that are not after the visit."""
+    history = provider_history(base.tenant_service_referral_versions(referrals, contracts), log)
+    live = dedupe_copies(versions.live(reports), "versionId")
+    hot = hot_keys(reports, "serviceReferralId")
+    return owner_at_report_time(split_join(live, history, "serviceReferralId", "left", hot, "versionId")).select(
+        F.col("id").alias("id_visit_report"), F.col("versionId").alias("version_id"),
+        F.col("serviceReferralId").alias("id_visitation_referral"), "id_provider",
+        F.col("date").alias("dt_visit"), "dt_provider_received", "dt_provider_accepted",
+        "dt_first_visit_scheduled")
 
 
 def outcome_per_referral(cre: DataFrame) -> DataFrame:
@@ -318,33 +332,32 @@ def _clock_timestamp(day: str, clock: str) -> Column:
 
 def visit_report(referrals: DataFrame, reports: DataFrame, contracts: DataFrame, users: DataFrame,
                  referral_mart: DataFrame, action_log: DataFrame, cre: DataFrame,
-                 as_of: _dt.datetime, assignments: DataFrame | None = None,
-                 excluded: DataFrame | None = None) -> DataFrame:
-    """One row per live report version of a live ingested tenant referral.
+                 assignments: DataFrame | None = None) -> DataFrame:
+    """One row per report, by its latest live version, of the live ingested tenant referrals.
 
     Adds the provider owning the referral at report time and that provider's
     guarded milestones, the supervisor (from ``assignments`` of users to
     report versions, when given), absence flags, the checklist, travel totals,
     labels and the referral's lowest 72-hour outcome code.
     """
-    if excluded is None:
-        excluded = base.excluded_referral_ids(referrals, contracts)
     tenant_versions = base.tenant_service_referral_versions(referrals, contracts)
     current = versions.one_per_entity(versions.live_ingested(tenant_versions), "serviceType").withColumnRenamed(
         "id", "serviceReferralId")
-    live = tenant.not_in(dedupe_copies(versions.live(reports), "versionId"), "serviceReferralId", excluded, nullable=False)
-    live = live.join(current, "serviceReferralId", "inner")
-
-    # One pipeline over the report rows: row-local columns first, then joins
-    # to per-referral and per-(referral, provider) tables.
-    rows = visits.decode_checklist(live).withColumn("_travel", visits.leg_summary())
-    rows = R.absence_flags(rows, tenant_roster(referrals, contracts))
-    rows = guarded_milestones(owner_at_report_time(rows, tenant_versions), action_log)
+    members = R.roster_by_referral(R.roster(versions.live_ingested(referrals))).withColumnRenamed(
+        "id_visitation_referral", "serviceReferralId")
     referral_cols = referral_mart.select(
         F.col("id_visitation_referral").alias("serviceReferralId"), "cd_region", "region", "cd_office", "office",
         "id_worker", "worker_name", "parent_count", "child_count").distinct()
     outcome = outcome_per_referral(cre).withColumnRenamed("id_visitation_referral", "serviceReferralId")
-    rows = rows.join(referral_cols, "serviceReferralId", "left").join(outcome, "serviceReferralId", "left")
+    facts = current
+    for part in (members, provider_history(tenant_versions, action_log), referral_cols, outcome):
+        facts = facts.join(part, "serviceReferralId", "left")
+
+    live = versions.latest_version(versions.live(reports))
+    hot = hot_keys(reports, "serviceReferralId")
+    rows = split_join(live, facts, "serviceReferralId", "inner", hot, "versionId")
+    rows = visits.decode_checklist(rows).withColumn("_travel", visits.leg_summary())
+    rows = owner_at_report_time(R.mark_absences(rows))
     if assignments is not None:
         rows = rows.join(supervisors(assignments, users), "versionId", "left")
     else:
@@ -367,7 +380,7 @@ def visit_report(referrals: DataFrame, reports: DataFrame, contracts: DataFrame,
         C.flag_10(virtual).alias("fl_virtual"), C.flag_10(~virtual).alias("fl_in_person"),
         "fl_any_parent_missed", "fl_any_missed", *visits.checklist_columns(),
         F.col("_travel.travel_distance").alias("travel_distance_child_to_visit"),
-        F.col("_travel.travel_duration").cast("int").alias("travel_duration_child_to_visit"),
+        F.col("_travel.travel_duration").cast("long").alias("travel_duration_child_to_visit"),
         "parent_count", "child_count",
         C.encode("state", config.REPORT_STATE_CODES).alias("cd_status"), F.col("state").alias("status"),
         C.flag_10(F.col("state") == "approved").alias("fl_approved"),
@@ -423,15 +436,12 @@ def attendee_roster_links(referrals: DataFrame, reports: DataFrame) -> DataFrame
 
 
 def visit_report_participant(referrals: DataFrame, reports: DataFrame, contracts: DataFrame,
-                             participant_mart: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
+                             participant_mart: DataFrame) -> DataFrame:
     """Distinct attendees of live reports on live ingested tenant referrals, linked to the roster."""
-    if excluded is None:
-        excluded = base.excluded_referral_ids(referrals, contracts)
     tenant_current = tenant_live_versions(referrals, contracts)
-    kinds = tenant_current.select(F.col("id").alias("serviceReferralId"), "serviceType", "formVersion")
-    people = tenant.not_in(attendees(reports), "serviceReferralId", excluded, nullable=False)
-    people = people.join(kinds.where(F.col("formVersion") == "Ingested").drop("formVersion"),
-                         "serviceReferralId", "inner")
+    kinds = versions.ingested(tenant_current).select(F.col("id").alias("serviceReferralId"), "serviceType").distinct()
+    people = split_join(attendees(reports), kinds, "serviceReferralId", "inner",
+                        hot_keys(reports, "serviceReferralId"), "versionId")
     linked = link_by_name(people, R.roster(tenant_current), match_role=True)
     mart = participant_mart.select(
         F.col("id_visitation_referral").alias("_m_ref"), F.col("id_person").alias("_m_person"),

@@ -106,9 +106,9 @@ def mart_refresh(spark: SparkSession, r: RawTables, root: str, as_of: _dt.dateti
         r.referral_routes, r.stage_types, excluded=excluded))
     put("visit_report", marts.visit_report(
         r.service_referrals, r.visit_reports, r.organization_contracts, r.staff_users, referral_mart, log,
-        cre, as_of, assignments, excluded=excluded))
+        cre, assignments))
     put("visit_report_participant", marts.visit_report_participant(
-        r.service_referrals, r.visit_reports, r.organization_contracts, participants, excluded=excluded))
+        r.service_referrals, r.visit_reports, r.organization_contracts, participants))
     put("transport_detail", visits.transport_detail(
         r.visit_reports, r.service_referrals, r.organization_contracts, r.staff_users, excluded=excluded))
     put("provider_directory", providers.provider_directory(r.organizations, r.organization_contracts))

@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB, and where the sample tables are."""
+"""Small input tables, comparing Spark results with DuckDB, and where the sample tables are."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ import os
 import duckdb
 import pytest
 
+from caseloom.sources import schemas
+
 TABLES = ("organizations", "organization_contracts", "referral_routes", "stage_types",
           "staff_users", "service_referrals", "timeline_stages", "visit_reports",
           "incident_reports", "incident_parties", "assessment_cases", "cansforms")
@@ -71,3 +73,10 @@ def assert_same(df, con, sql):
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         assert g == w, (g, w)
+
+
+def frame(spark, table, rows):
+    """A DataFrame with the declared raw schema of ``table``; unspecified columns are NULL."""
+    schema = schemas.RAW_TABLES[table]
+    names = [f.name for f in schema.fields]
+    return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], schema)

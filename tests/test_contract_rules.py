@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import functions as F
 
 from caseloom.functions import json as J
@@ -14,6 +12,7 @@ def test_only_one_complete_document_counts(spark):
     texts = {
         '[{"a": 1}]': '[{"a":1}]', '\n\t[1, 2]\n': "[1,2]", '{"a": 1, "a": 2}': '{"a":1,"a":2}',
         "[1] x": None, "[1], [2]": None, '[{"a": 1': None, "": None, None: None,
+        '"[1, 2]"': None, '"{}"': None,
     }
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = {r.t: r.d for r in df.select("t", J.only_document(F.col("t")).alias("d")).collect()}
@@ -24,12 +23,3 @@ def test_highest_live_version_stands_for_an_entity(spark):
     df = spark.createDataFrame([(1, 10, "old"), (1, 11, "new"), (2, 5, None)], "id long, versionId long, owner string")
     assert sorted(map(tuple, versions.one_per_entity(df, "owner").collect())) == [(1, "new"), (2, None)]
 
-
-def test_late_report_has_the_last_owner(spark):
-    from caseloom.plans import marts
-    at = dt.datetime
-    owned = spark.createDataFrame(
-        [(1, 7, at(2024, 1, 1), "Ingested", None)],
-        "id long, organizationId long, versionCreatedAt timestamp, formVersion string, deletedAt timestamp")
-    reports = spark.createDataFrame([(1, at(2031, 5, 5))], "serviceReferralId long, createdAt timestamp")
-    assert marts.owner_at_report_time(reports, owned).first().id_provider == 7

@@ -15,14 +15,12 @@ from caseloom.operators import episodes, roster, tenant, versions, visits, workf
 from caseloom.plans import assessments, episodes as episode_plans, marts
 from caseloom.sources import schemas
 
+from caseloom_helpers import frame
+
 T = dt.datetime
 
 
-def frame(spark, table, rows):
-    """A DataFrame with the declared raw schema of ``table``; unspecified columns are NULL."""
-    schema = schemas.RAW_TABLES[table]
-    names = [f.name for f in schema.fields]
-    return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], schema)
+LOG = "id_visitation_referral long, id_organization long, cd_event int, dt_event date, dt_action timestamp"
 
 
 def test_not_in_keeps_unknown_and_drops_null_when_excluded_exists(spark):
@@ -65,10 +63,12 @@ def test_owner_returning_keeps_first_start(spark):
         {"versionId": 1, "id": 10, "organizationId": 1, "versionCreatedAt": T(2024, 1, 1), "formVersion": "Ingested"},
         {"versionId": 2, "id": 10, "organizationId": 2, "versionCreatedAt": T(2024, 1, 5), "formVersion": "Ingested"},
         {"versionId": 3, "id": 10, "organizationId": 1, "versionCreatedAt": T(2024, 1, 9), "formVersion": "Ingested"}])
-    reports = frame(spark, "visit_reports", [{"versionId": 7, "id": 70, "serviceReferralId": 10,
-                                              "createdAt": T(2024, 1, 10)}])
-    owned = marts.owner_at_report_time(reports, refs).collect()
-    assert [r.id_provider for r in owned] == [2]
+    reports = frame(spark, "visit_reports", [
+        {"versionId": i, "id": i, "serviceReferralId": 10, "createdAt": at}
+        for i, at in enumerate([T(2023, 12, 31), T(2024, 1, 4, 23), T(2024, 1, 5), T(2031, 5, 5)])])
+    log = spark.createDataFrame([], LOG)
+    owned = marts.owner_at_report_time(reports.join(marts.provider_history(refs, log), "serviceReferralId"))
+    assert [r.id_provider for r in owned.orderBy("id").collect()] == [None, 1, 2, 2]
 
 
 def test_tied_decision_is_null(spark):
@@ -156,17 +156,19 @@ def test_deviation_skips_equivalent_labels_and_keeps_first_report(spark):
         {"versionId": i, "id": i, "isCurrentVersion": True, "serviceReferralId": 10, "levelOfSupervision": t,
          "date": dt.date(2024, 2, i)} for i, t in ((1, "Transport Only"), (2, "Monitored"), (3, "Monitored"))])
     got = episode_plans.supervision_level_deviations(cre, refs, reports).collect()
-    assert [(r.id_visit_report, r.supervision_level_report) for r in got] == [(2, "Monitored")]
+    assert [(r.id_visit_source, r.supervision_level_report) for r in got] == [(2, "Monitored")]
 
 
 def test_guard_drops_latest_milestone_after_visit(spark):
-    owned = spark.createDataFrame([(1, 10, 5, dt.date(2024, 1, 5))],
-                                  "versionId long, serviceReferralId long, id_provider long, date date")
+    refs = frame(spark, "service_referrals", [
+        {"versionId": 1, "id": 10, "organizationId": 5, "versionCreatedAt": T(2024, 1, 1), "formVersion": "Ingested"}])
+    reports = frame(spark, "visit_reports", [
+        {"versionId": 1, "id": 1, "serviceReferralId": 10, "createdAt": T(2024, 1, 6), "date": dt.date(2024, 1, 5)}])
     log = spark.createDataFrame(
-        [(10, 5, 8, dt.date(2024, 1, 1), T(2024, 1, 1)), (10, 5, 8, dt.date(2024, 1, 9), T(2024, 1, 9))],
-        "id_visitation_referral long, id_organization long, cd_event int, dt_event date, dt_action timestamp")
-    row = marts.guarded_milestones(owned, log).collect()[0]
-    assert row.dt_provider_accepted is None
+        [(10, 5, 8, dt.date(2024, 1, 1), T(2024, 1, 1)), (10, 5, 8, dt.date(2024, 1, 9), T(2024, 1, 9)),
+         (10, 5, 10, None, T(2024, 1, 3, 9)), (10, 6, 10, None, T(2024, 1, 4))], LOG)
+    row = marts.owner_at_report_time(reports.join(marts.provider_history(refs, log), "serviceReferralId")).first()
+    assert (row.dt_provider_accepted, row.dt_first_visit_scheduled) == (None, dt.date(2024, 1, 3))
 
 
 def test_names_join_with_and_without_null_parts(spark):
@@ -212,10 +214,8 @@ def test_backfill_reads_history(spark):
     assert row.dt_opd == dt.date(2022, 1, 1)
 
 
-def test_group_extremes_keep_ties_and_first_per_group_keeps_one(spark):
+def test_group_maximum_keeps_ties_and_first_per_group_keeps_one(spark):
     df = spark.createDataFrame([(1, 5, "a"), (1, 5, "b"), (1, 3, "c"), (2, 1, "d")], "k long, v long, tag string")
-    tops = sorted(r.tag for r in versions.extreme_per_group(df, ["k"], "v").collect())
-    assert tops == ["a", "b", "d"]
     assert sorted(r.tag for r in versions.at_group_maximum(df, ["k"], "v").collect()) == ["a", "b", "d"]
     firsts = versions.first_per_group(df, ["k"], [F.col("v").desc(), F.col("tag").asc()]).collect()
     assert sorted(r.tag for r in firsts) == ["a", "d"]
