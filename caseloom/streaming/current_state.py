@@ -4,17 +4,20 @@ A Structured Streaming aggregation keeps, per referral id, the version with
 the highest ``versionId`` seen so far (``max_by`` is idempotent, so replayed
 rows change nothing).  The aggregation's state and the source progress live
 in the query's checkpoint, so a restart resumes where the last committed
-micro-batch ended.  Each micro-batch merges the ids it changed into the state
-table with copy-on-write: the new version keeps, per id, the highest version
-among the previous table and the changed rows, and is published by a commit
-record written after the data.  Merging is idempotent and order-independent,
-so replays, restarts and even a fresh checkpoint over the same state table
-give the same rows.  A fresh checkpoint is taken when a source file has been
+micro-batch ended.  The state table is cut into buckets by a hash of the id.
+Each micro-batch rewrites only the buckets that its ids fall into: a new bucket
+keeps, per id, the highest version among the old bucket and the changed rows.
+A commit record per bucket, written after the data, says where its rows now
+lie.  Merging is idempotent and order-independent, so replays, restarts and
+even a fresh checkpoint over the same state table give the same rows.  A fresh checkpoint is taken when a source file has been
 replaced under its name, since the file source knows files by path alone.  One writer per state table is assumed.
 """
 
 from __future__ import annotations
 
+import uuid
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +31,7 @@ STATE_COLUMNS = ("id", "version_id", "organization_id", "routing_organization_id
 
 OUTPUT_COLUMNS = STATE_COLUMNS[:-2]
 
+_COMMITS = "seq long, bucket int, buckets int, path string, batch long"
 _KNOWN_FILES = "path string, modificationTime timestamp, length long, turn int"
 
 
@@ -52,41 +56,60 @@ def _state_schema() -> T.StructType:
     return T.StructType([T.StructField(n, t) for n, t in names.items()])
 
 
-def _merge_batch(state_root: str):
+class StateTable(NamedTuple):
+    """Where the rows of each bucket lie, as of the last commit ``seq``."""
+
+    seq: int
+    buckets: int
+    paths: dict[int, str]
+
+
+def committed_state(spark: SparkSession, state_root: str, buckets: int = 64) -> StateTable:
+    """The committed state; an empty one of ``buckets`` buckets when there is none yet."""
+    commits = spark.read.schema(_COMMITS)
+    try:
+        latest = (commits.parquet(f"{state_root}/_commits").groupBy("bucket")
+                  .agg(F.max("seq").alias("seq"), F.max("buckets").alias("buckets"), F.max_by("path", "seq").alias("path"))
+                  .collect())
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # unreadable commits must not start a new table
+            raise
+        latest = []
+    if not latest:
+        return StateTable(0, buckets, {})
+    return StateTable(max(r.seq for r in latest), latest[0].buckets, {r.bucket: r.path for r in latest})
+
+
+def _merge_batch(state_root: str, buckets: int):
     def merge(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        seq, previous = _latest_commit(spark, state_root)
-        rows = changed.withColumn("_read", F.lit(1))
-        if previous is not None:
-            before = spark.read.schema(_state_schema()).parquet(previous)
-            rows = before.withColumn("_read", F.lit(0)).unionByName(rows)
+        state = committed_state(spark, state_root, buckets)
+        bucket = F.pmod(F.xxhash64("id"), F.lit(state.buckets)).cast("int")
+        rows = changed.withColumn("_read", F.lit(1)).persist()
+        touched = [r[0] for r in rows.select(bucket).distinct().collect()]
+        if not touched:
+            rows.unpersist()
+            return
+        known = [state.paths[b] for b in touched if b in state.paths]
+        merged = rows
+        if known:
+            before = spark.read.schema(_state_schema()).parquet(*known)
+            merged = before.withColumn("_read", F.lit(0)).unionByName(rows)
         # Keep, per id, the row with the highest version: replaying a batch, or
         # merging onto a state that already holds newer versions, changes nothing.
         # A version that a replaced file corrects counts as just read.
         payload = F.struct(*[F.col(c) for c in STATE_COLUMNS[1:]])
-        merged = (rows.groupBy("id").agg(F.max_by(payload, F.struct("version_id", "_read")).alias("_row"))
-                  .select("id", "_row.*"))
-        nxt = seq + 1
-        folder = f"{state_root}/data/seq={nxt:012d}"
-        merged.write.mode("overwrite").parquet(folder)
-        # The commit record is written only after the data folder is complete.
-        marker = spark.createDataFrame([(nxt, folder, batch_id)], "seq long, path string, batch long")
-        marker.write.mode("overwrite").parquet(f"{state_root}/_commits/seq={nxt:012d}")
+        merged = (merged.groupBy("id").agg(F.max_by(payload, F.struct("version_id", "_read")).alias("_row"))
+                  .select("id", "_row.*").withColumn("bucket", bucket))
+        folder = f"{state_root}/data/{state.seq + 1:012d}-{uuid.uuid4().hex}"
+        merged.repartition("bucket").write.partitionBy("bucket").parquet(folder)
+        # The commit records are one file, written only after the data is complete.
+        records = [(state.seq + 1, b, state.buckets, f"{folder}/bucket={b}", batch_id) for b in touched]
+        spark.createDataFrame(records, _COMMITS).coalesce(1).write.mode("append").parquet(f"{state_root}/_commits")
+        rows.unpersist()
     return merge
 
 
-def _latest_commit(spark: SparkSession, state_root: str) -> tuple[int, str | None]:
-    """(sequence number, folder) of the latest committed state version; (0, None) when none."""
-    try:
-        commits = spark.read.schema("seq long, path string, batch long").parquet(f"{state_root}/_commits")
-        latest = commits.orderBy(F.col("seq").desc()).limit(1).collect()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":  # unreadable commits must not start a new table
-            raise
-        return 0, None
-    return (latest[0]["seq"], latest[0]["path"]) if latest else (0, None)
-
-
 def checkpoint_for(spark: SparkSession, source_glob: str, root: str) -> str:
     """The checkpoint under ``root`` to resume from: a fresh one if a known file was replaced."""
     files = spark.read.format("binaryFile").load(source_glob).select("path", "modificationTime", "length")
@@ -108,23 +131,26 @@ def checkpoint_for(spark: SparkSession, source_glob: str, root: str) -> str:
 
 
 def run_current_state(spark: SparkSession, source_glob: str, state_root: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None) -> None:
-    """Process every available version file into the state table, then stop."""
+                      max_files_per_trigger: int | None = None, buckets: int = 64) -> None:
+    """Process every available version file into the state table, then stop.
+
+    ``buckets`` holds for a new table; an existing one keeps its own number.
+    """
     reader = spark.readStream.schema(schemas.SERVICE_REFERRALS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(source_glob)
     query = (latest_versions(stream).writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
-             .foreachBatch(_merge_batch(state_root))
+             .foreachBatch(_merge_batch(state_root, buckets))
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def current_state(spark: SparkSession, state_root: str) -> DataFrame:
-    """Referrals whose highest version is current and not deleted, from the latest state version."""
-    _, folder = _latest_commit(spark, state_root)
-    if folder is None:
+    """Referrals whose highest version is current and not deleted, from the latest committed buckets."""
+    paths = committed_state(spark, state_root).paths
+    if not paths:
         return spark.createDataFrame([], _state_schema()).select(*OUTPUT_COLUMNS)
-    state = spark.read.schema(_state_schema()).parquet(folder)
+    state = spark.read.schema(_state_schema()).parquet(*paths.values())
     return state.where(F.col("is_current_version") & F.col("deleted_at").isNull()).select(*OUTPUT_COLUMNS)

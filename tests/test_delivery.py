@@ -70,12 +70,31 @@ def test_the_referral_stream_resumes_in_its_folder(spark):
     source = os.path.join(data_root(), "sf0.01")
     first = jobs.referral_current_state_stream(spark, source)
     state = f"{job_folder(spark, 'referral_current_state', source)}/state"
-    commits = current_state._latest_commit(spark, state)
+    commits = current_state.committed_state(spark, state)
     again = jobs.referral_current_state_stream(spark, source)
-    assert current_state._latest_commit(spark, state) == commits
+    assert current_state.committed_state(spark, state) == commits
     assert first.count() == again.count() > 0
 
 
+def test_one_changed_referral_rewrites_one_bucket(spark):
+    source, state = (tempfile.mkdtemp(prefix=p) for p in ("source-", "state-"))
+    rows = pq.read_table(os.path.join(data_root(), "sf0.001", "service_referrals.parquet"))
+    pq.write_table(rows, f"{source}/1.parquet")
+    current_state.run_current_state(spark, source, state, f"{state}/ckpt", buckets=8)
+    before, old = current_state.committed_state(spark, state), current_state.current_state(spark, state)
+    known = {r.id: r for r in old.collect()}
+    newest = old.orderBy(F.desc("version_id")).first()
+    at = rows.column("versionId").to_pylist().index(newest.version_id)
+    changed = rows.slice(at, 1).to_pylist()[0] | {"versionId": 10**12, "referralState": "Reopened"}
+    pq.write_table(type(rows).from_pylist([changed], schema=rows.schema), f"{source}/2.parquet")
+    current_state.run_current_state(spark, source, state, f"{state}/ckpt")
+    after = current_state.committed_state(spark, state)
+    assert after.buckets == 8 and sum(after.paths[b] != before.paths[b] for b in before.paths) == 1
+    now = {r.id: r for r in current_state.current_state(spark, state).collect()}
+    assert now.pop(newest.id).referral_state == "Reopened" and known.pop(newest.id)
+    assert now == known
+
+
 def test_a_file_replaced_under_its_name_is_streamed_again(spark):
     source = tempfile.mkdtemp(prefix="source-")
     rows = pq.read_table(os.path.join(data_root(), "sf0.001", "service_referrals.parquet"))
@@ -90,12 +109,12 @@ def test_a_file_replaced_under_its_name_is_streamed_again(spark):
 
 def test_unreadable_commits_stop_the_stream(spark):
     state = tempfile.mkdtemp(prefix="state-")
-    assert current_state._latest_commit(spark, state) == (0, None)
+    assert current_state.committed_state(spark, state).paths == {}
     os.mkdir(f"{state}/_commits")
     with open(f"{state}/_commits/part.parquet", "w") as file:
         file.write("not a table")  # deliberately damaged
     with pytest.raises(Exception, match="(?i)parquet"):
-        current_state._latest_commit(spark, state)
+        current_state.committed_state(spark, state)
 
 
 def test_the_refresh_holds_all_marts_with_their_labels(spark):
