@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseloom import config
@@ -188,6 +188,11 @@ CHILD_REFERRAL_EPISODE_COLUMNS = (
     "first_visit_modality", "fl_visitation_ended", "fl_referral_72_hour", "outcome_72_hour_visit")
 
 
+def has_ended(day: str, as_of: _dt.datetime) -> Column:
+    """1 once the midnight (UTC) of a resolution day is not after ``as_of``, else 0."""
+    return C.flag_10(F.coalesce(F.col(day) <= C.utc_date(C.timestamp_lit(as_of)), F.lit(False)))
+
+
 def child_referral_episode(referrals: DataFrame, contracts: DataFrame, routes: DataFrame,
                            stages: DataFrame, stage_types: DataFrame, reports: DataFrame,
                            as_of: _dt.datetime) -> DataFrame:
@@ -202,8 +207,6 @@ def child_referral_episode(referrals: DataFrame, contracts: DataFrame, routes: D
               .join(resolved, "id_visitation_referral", "left")
               .join(accepted, "id_visitation_referral", "left"))
     own_missing = F.col("dt_opd").isNull() & F.col("dt_opd_coalesced").isNotNull()
-    # A resolution day has ended once its midnight (UTC) is not after as_of.
-    ended = F.coalesce(F.col("dt_referral_resolved") <= C.utc_date(C.timestamp_lit(as_of)), F.lit(False))
     return joined.select(
         F.concat_ws("_", "id_child", F.col("id_visitation_referral").cast("string")).alias("id_child_referral"),
         "id_child_removal_episode", "id_visitation_referral",
@@ -216,7 +219,7 @@ def child_referral_episode(referrals: DataFrame, contracts: DataFrame, routes: D
         "id_first_report", "dt_first_report", "first_report_status",
         "id_first_attended_visit", "dt_first_attended_visit", "cd_first_visit_modality",
         "first_visit_modality",
-        C.flag_10(ended).alias("fl_visitation_ended"),
+        has_ended("dt_referral_resolved", as_of).alias("fl_visitation_ended"),
         F.col("fl_emergent").alias("fl_referral_72_hour"),
         F.col("initial_visit_outcome").alias("outcome_72_hour_visit"))
 

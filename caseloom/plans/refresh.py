@@ -68,7 +68,13 @@ def mart_refresh(spark: SparkSession, r: RawTables, root: str, as_of: _dt.dateti
     county bridges or incident actions); each builder receives the written
     incident mart.
     """
-    run = run_id or sinks.new_run_id()
+    with sinks.scratch_folder(spark, root) as staging:
+        return _write_marts(spark, r, root, as_of, run_id or sinks.new_run_id(), staging, assignments, party_types, extra)
+
+
+def _write_marts(spark: SparkSession, r: RawTables, root: str, as_of: _dt.datetime, run: str, staging: str,
+                 assignments: DataFrame | None, party_types: DataFrame | None,
+                 extra: dict[str, Callable[[DataFrame], DataFrame]] | None) -> DataFrame:
     entries: list[tuple[str, int, str]] = []
 
     def put(name: str, df: DataFrame) -> DataFrame:
@@ -79,12 +85,11 @@ def mart_refresh(spark: SparkSession, r: RawTables, root: str, as_of: _dt.dateti
     # Work every mart repeats is staged once per run: the exclusion set, and
     # the stage and report tables with their copies dropped (marked unique, so
     # the marts skip their own de-duplication shuffle).
-    staging = f"{root.rstrip('/')}/_staging/run={run}"
-    base.excluded_referral_ids(r.service_referrals, r.organization_contracts).write.mode("overwrite").parquet(
+    base.excluded_referral_ids(r.service_referrals, r.organization_contracts).write.parquet(
         f"{staging}/excluded_referral_ids")
     excluded = spark.read.parquet(f"{staging}/excluded_referral_ids")
     for table, key in (("timeline_stages", "id"), ("visit_reports", "versionId")):
-        base.mark_unique(getattr(r, table), key).write.mode("overwrite").parquet(f"{staging}/{table}")
+        base.mark_unique(getattr(r, table), key).write.parquet(f"{staging}/{table}")
         r = r.with_table(table, spark.read.parquet(f"{staging}/{table}"))
 
     cre = put("child_referral_episode", episodes.child_referral_episode(

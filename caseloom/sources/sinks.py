@@ -12,10 +12,12 @@ write is a distributed Spark write; nothing passes through the driver or a singl
 
 from __future__ import annotations
 
+import contextlib
 import datetime as _dt
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,6 +85,29 @@ def latest_path(spark: SparkSession, root: str, table: str) -> str:
     return latest[0]["path"]
 
 
+def latest_tables(spark: SparkSession, root: str) -> dict[str, str]:
+    """Where each table of the latest published run lies; empty before the first run."""
+    try:
+        runs = published_runs(spark, root)
+        latest = runs.where(F.col("run") == runs.agg(F.max("run")).first()[0]).collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    return {r["table_name"]: r["path"] for r in latest}
+
+
+@contextlib.contextmanager
+def scratch_folder(spark: SparkSession, root: str) -> Iterator[str]:
+    """A new folder below ``root`` for tables that only this run reads; it goes when the run ends."""
+    folder = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def read_snapshot(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The table as written by the latest published run."""
     return spark.read.parquet(latest_path(spark, root, table))
