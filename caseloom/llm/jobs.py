@@ -81,18 +81,17 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
 
 
-def labelled_texts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Texts with a label: good ones are of quality 1 and not toxic."""
-    labels = _read(spark, source_dir, "labels").select(
+def quality_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Labelled documents: good ones are of quality 1 and not toxic."""
+    return _read(spark, source_dir, "labels").select(
         "doc_id", ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good")
     )
-    return _read(spark, source_dir, "documents").select("doc_id", "text", "lang").join(labels, "doc_id").drop("doc_id")
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """How good every document is by its text and its source, and whether it is accepted."""
     docs = _read(spark, source_dir, "documents")
-    rated = quality.classify_quality(docs, labelled_texts(spark, source_dir), F.col("source"), F.col("lang"))
+    rated = quality.classify_quality(docs, quality_labels(spark, source_dir), F.col("source"), F.col("lang"))
     return rated.select("doc_id", "text_score", "site_score", "quality_score", "accepted")
 
 

@@ -73,21 +73,26 @@ def learn_languages(docs: DataFrame, most: int = 20_000, width: int = 1024) -> t
     The rows are chosen by a hash of their text.  Rows without text or language teach nothing.
     """
     known = docs.where("lang is not null and text is not null").select("lang", "text")
-    share = min(1.0, most / max(known.count(), 1))
-    known = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    count = known.count()
+    if count > most:  # hashes spread evenly over all 64-bit integers
+        known = known.where(F.xxhash64("text") < int(most / count * 2.0**64) - 2**63)
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         profiles = LetterProfiles(width)
         for batch in batches:
             langs = np.array(batch["lang"].to_pylist(), object)
-            vectors = profiles(batch["text"])
-            names = sorted(set(langs))
-            sums = [vectors[langs == x].sum(0, dtype=np.float64).tobytes() for x in names]
-            yield pa.record_batch([pa.array(names, pa.string()), pa.array(sums, pa.binary())], ["lang", "bundle"])
-
+            vectors = np.round(profiles(batch["text"]) * 2.0**32).astype(np.int64)  # exact in any order
+            for lang in sorted(set(langs)):
+                total = vectors[langs == lang].sum(0)
+                yield pa.record_batch(
+                    [pa.array([lang] * width, pa.string()), pa.array(np.arange(width)), pa.array(total)], ["lang", "slot", "total"]
+                )
+
+    parts = known.mapInArrow(bundle, "lang string, slot long, total long")
+    sums = parts.groupBy("lang", "slot").agg(F.sum(F.col("total").cast("double")).alias("total")).collect()
     totals: dict[str, np.ndarray] = {}
-    for lang, part in known.mapInArrow(bundle, "lang string, bundle binary").toLocalIterator():
-        totals[lang] = totals.get(lang, 0) + np.frombuffer(part)
+    for row in sums:
+        totals.setdefault(row.lang, np.zeros(width))[row.slot] = row.total
     names = sorted(x for x in totals if np.linalg.norm(totals[x]) > 0)
     matrix = np.array([totals[x] / np.linalg.norm(totals[x]) for x in names]).reshape(len(names), width)
     return names, matrix.astype(np.float32)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseloom.llm.pretokens import PieceEncoder
+from caseloom.llm.pretokens import piece_encoder
 from caseloom.llm.storage import stage
 
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
@@ -32,7 +32,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int =
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer)
+        encoder = piece_encoder(tokenizer)
         end = end_id.to_bytes(4, "little")
         for batch in batches:
             rows: dict[str, list] = {x.split()[0]: [] for x in schema.split(", ")}

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
+import re
 
 import regex
 from tokenizers import Tokenizer
@@ -14,6 +16,14 @@ _PIECE = regex.compile(
 )
 
 
+# The same for texts of ASCII characters alone, with the faster standard module.
+_ASCII_PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
+
+
+def _pieces(text: str) -> list[str]:
+    return (_ASCII_PIECE if text.isascii() else _PIECE).findall(text)
+
+
 class PieceEncoder(dict):
     """The token ids of each piece, as little-endian 32-bit integers; a piece is encoded once.
 
@@ -31,10 +41,10 @@ class PieceEncoder(dict):
 
     def split(self, text: str) -> list[str]:
         if self._special is None or not self._special.search(text):
-            return _PIECE.findall(text)
+            return _pieces(text)
         parts = self._special.split(text)
         return list(
-            itertools.chain.from_iterable([p] if i % 2 else _PIECE.findall(p) for i, p in enumerate(parts))
+            itertools.chain.from_iterable([p] if i % 2 else _pieces(p) for i, p in enumerate(parts))
         )
 
     def __missing__(self, piece: str) -> bytes:
@@ -44,3 +54,9 @@ class PieceEncoder(dict):
             self.clear()
         self[piece] = coded
         return coded
+
+
+@functools.lru_cache(maxsize=2)
+def piece_encoder(path: str) -> PieceEncoder:
+    """One encoder per tokenizer file and worker process, so that tasks share what it learned."""
+    return PieceEncoder(path)

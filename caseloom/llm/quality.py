@@ -62,29 +62,32 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return rows, features
 
 
-def draw_examples(labelled: DataFrame, most: int) -> DataFrame:
-    """At most about ``most`` rows with text, good and weight (how many rows each stands for).
+def draw_examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """At most about ``most`` labelled rows with text, good and weight (how many rows each stands for).
 
-    Half are drawn from all rows alike and half evenly from each language (column ``lang``, if
-    there is one) and label, so rare languages are learned too.  A hash of the text decides.
+    Half are drawn from all labelled rows alike and half evenly from each language (column
+    ``lang``, if there is one) and label, so rare languages are learned too.  A hash of the id
+    decides; only the texts of ids that are drawn are fetched.
     """
-    lang = F.coalesce("lang", F.lit("")) if "lang" in labelled.columns else F.lit("")
-    rows = labelled.select("text", "good", lang.alias("part"))
-    sizes = rows.groupBy("part", "good").agg(F.count("*").alias("n"))
+    lang = F.coalesce("lang", F.lit("")) if "lang" in docs.columns else F.lit("")
+    labels = labels.where("doc_id is not null and good is not null").select("doc_id", "good")
+    rows = docs.select("doc_id", lang.alias("part")).join(labels, "doc_id").distinct()
+    sizes = stage(rows.groupBy("part", "good").agg(F.count("*").alias("n")), "label-counts")
     total, parts = sizes.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     even = most / 2 / max(total, 1) + most / 2 / max(parts, 1) / F.col("n")
     share = F.lit(1.0) if total <= most else F.least(F.lit(1.0), even)
     drawn = rows.join(F.broadcast(sizes.withColumn("share", share)), ["part", "good"])
-    drawn = drawn.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
-    return drawn.select("text", "good", (1 / F.col("share")).alias("weight"))
+    place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5  # from 0 to 1
+    drawn = stage(drawn.where(place <= F.col("share")).select("doc_id", "good", (1 / F.col("share")).alias("weight")), "drawn")
+    return docs.where("text is not null").select("doc_id", "text").join(F.broadcast(drawn), "doc_id").drop("doc_id")
 
 
-def fit_text_model(labelled: DataFrame, most: int = 20_000, steps: int = 300) -> tuple[np.ndarray, float]:
-    """Weights per feature and intercept, from ``text`` and boolean ``good`` of at most about ``most`` rows.
+def fit_text_model(docs: DataFrame, labels: DataFrame, most: int = 20_000, steps: int = 300) -> tuple[np.ndarray, float]:
+    """Weights per feature and intercept, from the texts of at most about ``most`` labelled documents.
 
     Without examples of both kinds, every text is rated alike.
     """
-    sample = draw_examples(labelled, most)
+    sample = draw_examples(docs, labels, most)
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,16 +139,18 @@ def _logit(p: Column) -> Column:
 
 
 def classify_quality(
-    docs: DataFrame, labelled: DataFrame, host: Column, section: Column, least: float = 0.5, most: int = 20_000
+    docs: DataFrame, labels: DataFrame, host: Column, section: Column, least: float = 0.5, most: int = 20_000
 ) -> DataFrame:
     """The columns of ``docs`` with text_score, site_score, quality_score and accepted.
 
-    ``labelled`` has ``text`` and boolean ``good``; at most about ``most`` of its rows are
-    used.  ``host`` and ``section`` are expressions over ``docs``; a null one is a site of its
+    ``labels`` has ``doc_id`` and boolean ``good``; at most about ``most`` of the documents it
+    names are learned from.  ``host`` and ``section`` are expressions over ``docs``; a null one is a site of its
     own.  Scores are probabilities of being good: of the text, of the shrunk site, and of both
-    together, which is accepted from ``least`` on.  A null text counts as empty.
+    together, which is accepted from ``least`` on.  A null text counts as empty; repeated rows
+    are rated each.  Texts are rated twice, for the sites and for the result, so that they need
+    not be written in between.
     """
-    weights, bias = fit_text_model(labelled.where("text is not null and good is not null"), most)
+    weights, bias = fit_text_model(docs, labels, most)
     model = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
     docs = docs.drop("text_score", "site_score", "quality_score", "accepted")
     sited = docs.withColumns(
@@ -159,11 +164,11 @@ def classify_quality(
             score = 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
             yield pa.record_batch([*batch.columns, pa.array(score)], [*batch.schema.names, "text_score"])
 
-    rated = stage(
-        sited.mapInArrow(rate, sited.limit(0).withColumn("text_score", F.lit(0.0)).schema), "rated"
-    )
+    def rated(rows: DataFrame) -> DataFrame:
+        return rows.mapInArrow(rate, rows.limit(0).withColumn("text_score", F.lit(0.0)).schema)
+
     sites = stage(
-        rated.groupBy("_host", "_section").agg(F.count("*").alias("n"), F.sum("text_score").alias("good")), "sites"
+        rated(sited.select("_host", "_section", "text")).groupBy("_host", "_section").agg(F.count("*").alias("n"), F.sum("text_score").alias("good")), "sites"
     )
     hosts = sites.groupBy("_host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
     rows, good, squares, count = hosts.agg(
@@ -181,7 +186,7 @@ def classify_quality(
     levels = sites.join(hosts, "_host").select(
         "_host", "_section", shrunk("good", "n", shrunk("host_good", "host_n", F.lit(mean))).alias("site_score")
     )
-    joined = rated.join(stage(levels, "levels"), ["_host", "_section"])
+    joined = rated(sited).join(stage(levels, "levels"), ["_host", "_section"])
     inner = F.least(F.greatest("text_score", F.lit(1e-12)), F.lit(1 - 1e-12))
     odds = _logit(inner) + _logit(F.col("site_score")) - _logit(F.lit(mean))
     scored = joined.withColumn("quality_score", 1 / (1 + F.exp(-odds)))

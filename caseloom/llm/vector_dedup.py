@@ -130,17 +130,22 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.9, tile: int = 4096
     Returns for each vector n_links (other vectors linked directly), component_id (the
     smallest id reachable by links, its own included) and kept (whether that is its own).
     A vector that is null, empty, zero, or holds a null or non-finite component links with
-    nothing, as does one whose length is not the most common one.  Rows without an id are
-    left out; a repeated row counts as another vector of equal id.
+    nothing; others link with vectors of their length.  Rows without an id are left out; a
+    repeated row counts as another vector of equal id.
     """
     rows = vectors.where("vec_id is not null").select(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")
     )
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    sound = rows.where(finite & F.exists("vector", lambda x: x != 0))
-    common = sound.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    sound = sound.where(F.size("vector") == (common["n"] if common else 0))
+    rows = rows.withColumn("length", F.when(finite & F.exists("vector", lambda x: x != 0), F.size("vector")))
+    found = rows.where("length is null").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    for (length,) in rows.where("length is not null").select("length").distinct().orderBy("length").collect():
+        sound = rows.where(F.col("length") == length).drop("length")
+        found = found.unionByName(_links_of_one_length(sound, threshold, tile, step))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
+
+def _links_of_one_length(sound: DataFrame, threshold: float, tile: int, step: int) -> DataFrame:
     # Equal vectors are compared once and counted by their number.
     keyed = sound.withColumn("key", F.struct(F.xxhash64("vector"), F.hash("vector")))
     first = stage(keyed.groupBy("key").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("weight")), "first")
@@ -180,11 +185,8 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.9, tile: int = 4096
     linked = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     linked = linked.join(components.withColumnRenamed("node", "vec_id"), "vec_id")
     linked = stage(linked.withColumnRenamed("vec_id", "first_id"), "linked")
-    sound = members.join(linked, "first_id", "left").select(
+    return members.join(linked, "first_id", "left").select(
         "vec_id",
         (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         F.coalesce("component_id", "first_id").alias("component_id"),
     )
-    unsound = rows.where(~F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False)) | F.coalesce(F.size("vector") != (common["n"] if common else 0), F.lit(True)))
-    alone = unsound.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    return sound.unionByName(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))

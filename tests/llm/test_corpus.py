@@ -29,6 +29,7 @@ from caseloom.llm import (
     token_counts,
     vector_dedup,
 )
+from caseloom.llm.pretokens import PieceEncoder
 
 WORDS = "ash birch cedar elm fir gum hazel ivy juniper kapok larch maple oak pine rowan".split()
 
@@ -153,13 +154,19 @@ def test_similar_vectors_match_brute_force(spark):
     near = base[:20] + rng.normal(size=(20, 12)) * 0.15
     rows = [(i, v.tolist()) for i, v in enumerate(np.r_[base, near, base[:3]])]
     odd = [(100, None), (101, []), (102, [0.0] * 12), (103, [float("nan")] * 12), (104, [None] * 12), (105, [1.0])]
-    df = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
-    unit = np.array([v for _, v in rows])
-    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-    links = (unit @ unit.T >= 0.9).sum(1) - 1
+    short = [(200 + i, v.tolist()) for i, v in enumerate(np.repeat(rng.normal(size=(6, 5)), 2, axis=0))]
+    df = spark.createDataFrame(rows + odd + short, "vec_id long, embedding array<double>")
     got = {r.vec_id: r for r in vector_dedup.similar_vectors(df, tile=16, step=4).collect()}
-    assert [got[i].n_links for i in range(len(rows))] == links.tolist()
-    assert all(got[i].n_links == 0 and got[i].kept for i, _ in odd) and len(got) == len(rows) + len(odd)
+    for own in (rows, short):  # vectors of one length
+        unit = np.array([v for _, v in own])
+        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+        near = unit @ unit.T >= 0.9
+        root = np.arange(len(own))
+        for _ in own:  # the smallest neighbour's root, until nothing changes
+            root = np.array([root[n].min() for n in near])
+        for (i, _), links, first in zip(own, near.sum(1) - 1, root):
+            assert (got[i].n_links, got[i].component_id, got[i].kept) == (links, own[first][0], own[first][0] == i)
+    assert all(got[i].n_links == 0 and got[i].kept for i, _ in odd) and len(got) == len(rows) + len(odd) + len(short)
 
 
 def test_languages_of_held_out_texts(spark):
@@ -178,7 +185,7 @@ def test_languages_of_held_out_texts(spark):
 def test_quality_tells_bad_texts(spark):
     rows = [(i, sentence(i, 40) + (" rubbish trash" if i % 4 == 0 else ""), i % 4 != 0, None) for i in range(400)]
     df = spark.createDataFrame(rows, "doc_id long, text string, good boolean, host string")
-    got = quality.classify_quality(df, df.where("doc_id < 300"), F.col("host"), F.lit(None)).collect()
+    got = quality.classify_quality(df, df.where("doc_id < 300").select("doc_id", "good"), F.col("host"), F.lit(None)).collect()
     assert all(r.accepted == r.good for r in got if r.doc_id >= 300) and len(got) == 400
 
 
@@ -190,7 +197,7 @@ def test_quality_learns_rare_languages_of_a_large_table(spark):
         text = sentence(i, 20) if lang == "a" else sentence(i, 20).replace("a", "ö")
         rows.append((i, text + (" abfall" if lang == "b" else " rubbish") * bad, not bad, lang))
     df = spark.createDataFrame(rows, "doc_id long, text string, good boolean, lang string")
-    got = quality.classify_quality(df, df.where("doc_id < 3000"), F.lit(None), F.lit(None), most=400).collect()
+    got = quality.classify_quality(df, df.where("doc_id < 3000").select("doc_id", "good"), F.lit(None), F.lit(None), most=400).collect()
     rare = [r for r in got if r.doc_id >= 3000 and r.lang == "b"]
     assert len(rare) == 20 and all(r.accepted == r.good for r in rare)
 
@@ -222,6 +229,22 @@ def test_empty_tables_give_empty_results(docs, tokenizer):
     assert language_id.identify_languages(none, F.lit(True)).count() == 0
     vectors = none.select(F.col("doc_id").alias("vec_id"), F.array(F.lit(1.0)).alias("embedding"))
     assert vector_dedup.similar_vectors(vectors).count() == 0
-    labelled = none.select("text", F.lit(True).alias("good"))
-    assert quality.classify_quality(none, labelled, F.col("lang"), F.col("lang")).count() == 0
+    labels = none.select("doc_id", F.lit(True).alias("good"))
+    assert quality.classify_quality(none, labels, F.col("lang"), F.col("lang")).count() == 0
     assert decontamination.find_benchmark_passages(none, none.select(F.col("doc_id").alias("item_id"), "text")).count() == 0
+
+
+def test_a_small_share_still_teaches_every_language(spark):
+    rows = [(i, ("abc cab " if i % 2 else "xyz zyx ") * 3 + str(i), "one" if i % 2 else "two") for i in range(3000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    names, prototypes = language_id.learn_languages(df, most=60)
+    assert names == ["one", "two"] and np.allclose(np.linalg.norm(prototypes, axis=1), 1)
+
+
+def test_pieces_of_ascii_texts_match_the_tokenizer(tokenizer):
+    encoder, library = PieceEncoder(tokenizer), Tokenizer.from_file(tokenizer)
+    rng = random.Random(4)
+    for _ in range(400):
+        text = "".join(rng.choices("ab Z09'sdt.,\n\t \x0b\x1c\x1f_~", k=30))
+        ids = b"".join(encoder[p] for p in encoder.split(text))
+        assert np.frombuffer(ids, "<i4").tolist() == library.encode(text, add_special_tokens=False).ids
