@@ -21,8 +21,7 @@ from caseloom.llm.storage import stage
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    labelled = jobs.labelled_texts(spark, sf_dir)
-    rated = quality.classify_quality(docs, labelled, F.col("source"), F.col("lang"))
+    rated = quality.classify_quality(docs, jobs.quality_labels(spark, sf_dir), F.col("source"), F.col("lang"))
     return rated.where("accepted").select(docs.columns)
 
 
