@@ -94,7 +94,7 @@ class AlignedParts(dict):
     characters), ``counts`` of tokens, groups and links, its groups as text, and the id pairs linked.
     """
 
-    def __init__(self, byte_level: str, pieces: str, limit: int = 8_000_000) -> None:
+    def __init__(self, byte_level: str, pieces: str, limit: int = 3_000_000) -> None:
         super().__init__()
         self._limit = limit  # characters
         # Byte-level vocabularies write printable bytes as themselves and the others, in order, from U+0100 on.
@@ -187,7 +187,7 @@ def _align_batches(byte_level: str, pieces: str):
         known = aligned_parts(byte_level, pieces)
         for batch in batches:
             _, offsets = textarrays.utf8(batch["text"])
-            for start, end in textarrays.row_slices(offsets, 4 << 20):
+            for start, end in textarrays.row_slices(offsets, 2 << 20):
                 texts = [_PART.findall(" " + t) if t else [] for t in batch["text"][start:end].to_pylist()]
                 known.learn(set().union(*texts))
                 numbers = [[*map(known.__getitem__, parts)] for parts in texts]
