@@ -488,3 +488,7 @@ def missing_child_id_resolution(spark: SparkSession, source_dir: str) -> DataFra
 def assessment_item_change(spark: SparkSession, source_dir: str) -> DataFrame:
     r = _raw(spark, source_dir)
     return assessments.assessment_item_change(r.cansforms, r.assessment_cases)
+
+
+def monthly_visit_billing(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metrics.monthly_visit_billing(visit_report(spark, source_dir), _raw(spark, source_dir).visit_reports)

@@ -56,3 +56,22 @@ def episode_visit_timeliness(removal_episodes: DataFrame, within_days: int = 3)
         "id_child_removal_episode", "id_person", "dt_opd_coalesced", "dt_first_attended_visit",
         "fl_first_referral_72_hour", days.alias("days_to_first_visit"),
         F.when(days.isNotNull(), C.flag_10(days <= within_days)).alias("fl_visit_within_window"))
+
+
+def monthly_visit_billing(visit_reports: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per provider and month: attended and missed visits, visit minutes and travel distance.
+
+    ``visit_reports`` is the visit report mart, of which approved reports count; type and date
+    come from the same version of the raw ``reports``.  A visit that stops before it starts ran
+    past midnight.  Reports without a provider or a date form groups of their own.
+    """
+    details = versions.one_per_entity(versions.live(reports), "reportType", "date").withColumnRenamed("id", "id_visit_report")
+    approved = visit_reports.where(F.col("fl_approved") == 1).join(details, "id_visit_report")
+    attended = F.col("reportType").isin("Parent", "Sibling")
+    seconds = F.unix_timestamp("dt_visit_stop") - F.unix_timestamp("dt_visit_start")
+    minutes = F.when(seconds < 0, seconds + 86400).otherwise(seconds) / 60
+    return approved.groupBy("id_provider", F.trunc("date", "month").alias("month")).agg(
+        F.count_if(attended).alias("attended_visits"),
+        F.count_if(F.col("reportType") == "Missed-no-show").alias("missed_visits"),
+        F.coalesce(F.sum(F.when(attended, minutes)), F.lit(0.0)).alias("visit_minutes"),
+        F.coalesce(F.sum("travel_distance_child_to_visit"), F.lit(0.0)).alias("travel_distance"))

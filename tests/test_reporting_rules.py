@@ -13,7 +13,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from caseloom.operators import skew
-from caseloom.plans import assessments, caseload, episodes, identities, marts
+from caseloom.plans import assessments, caseload, episodes, identities, marts, metrics
 
 from caseloom_helpers import frame
 
@@ -136,3 +136,26 @@ def test_marts_have_one_row_per_key(spark):
         frame(spark, "organizations", [{"id": 5, "name": "a"}, {"id": 300, "name": "b"}]), contracts,
         frame(spark, "staff_users", []), frame(spark, "visit_reports", [])).collect()
     assert [(r.id_visitation_referral, r.cd_region, r.cd_office) for r in mart] == [(1, 1, 2)]
+
+
+def test_billing_counts_approved_visits_per_provider_and_month(spark):
+    def at(day, hour):
+        return dt.datetime(2024, 1, day, hour)
+
+    raw, mart = [], []
+    for i, (kind, day, provider, approved, start, stop, miles) in enumerate([
+        ("Parent", D(2024, 1, 5), 7, 1, at(5, 9), at(5, 11), 2.5),
+        ("Sibling", D(2024, 1, 31), 7, 1, at(31, 23), at(31, 1), None),  # past midnight
+        ("Missed-no-show", D(2024, 1, 9), 7, 1, at(9, 9), at(9, 10), 4.0),
+        ("Parent", D(2024, 1, 9), 7, 0, at(9, 9), at(9, 10), 4.0),
+        (None, D(2024, 2, 1), None, 1, at(1, 9), None, None),
+        ("Parent", None, 7, 1, None, None, None),
+    ]):
+        raw += [{"versionId": 2 * i + 1, "id": i, "isCurrentVersion": True, "reportType": kind, "date": day},
+                {"versionId": 2 * i, "id": i, "isCurrentVersion": True, "reportType": "Parent", "date": D(2020, 1, 1)}]
+        mart.append((i, provider, approved, start, stop, miles))
+    mart = spark.createDataFrame(mart, "id_visit_report long, id_provider long, fl_approved int, dt_visit_start timestamp, "
+                                       "dt_visit_stop timestamp, travel_distance_child_to_visit double")
+    got = metrics.monthly_visit_billing(mart, frame(spark, "visit_reports", raw))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([
+        (7, D(2024, 1, 1), 2, 1, 240.0, 6.5), (None, D(2024, 2, 1), 0, 0, 0.0, 0.0), (7, None, 1, 0, 0.0, 0.0)], key=str)
