@@ -212,6 +212,21 @@ def incident_report_draft(spark: SparkSession, source_dir: str) -> DataFrame:
                                      r.organization_contracts, r.staff_users, draft=True)
 
 
+def incident_report_participant_draft(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Undeleted parties of the draft mart's incidents, with the role as it was typed in."""
+    r = _raw(spark, source_dir)
+    return incidents.incident_report_participant(
+        r.incident_parties, incident_report_draft(spark, source_dir), r.service_referrals,
+        drop_deleted_parties=True, role_from_text=True)
+
+
+def incident_report_action_draft(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Actions of a known type taken on the draft mart's incidents."""
+    return incidents.incident_report_action(
+        _plain(spark, source_dir, "incident_actions"), _incident_types(spark, source_dir, "action"),
+        incident_report_draft(spark, source_dir), require_type=True)
+
+
 def tenant_organization_locations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Locations of the tenant's organizations."""
     r = _raw(spark, source_dir)

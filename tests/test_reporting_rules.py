@@ -13,7 +13,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from caseloom.operators import skew
-from caseloom.plans import assessments, caseload, episodes, identities, marts, metrics
+from caseloom.plans import assessments, caseload, episodes, identities, incidents, marts, metrics
 
 from caseloom_helpers import frame
 
@@ -159,3 +159,33 @@ def test_billing_counts_approved_visits_per_provider_and_month(spark):
     got = metrics.monthly_visit_billing(mart, frame(spark, "visit_reports", raw))
     assert sorted(map(tuple, got.collect()), key=str) == sorted([
         (7, D(2024, 1, 1), 2, 1, 240.0, 6.5), (None, D(2024, 2, 1), 0, 0, 0.0, 0.0), (7, None, 1, 0, 0.0, 0.0)], key=str)
+
+
+def test_draft_options_of_incident_parties_and_actions(spark):
+    mart = spark.createDataFrame([(1, 10, D(2024, 3, 1)), (2, 10, None)],
+                                 "id_incident_report long, id_visitation_referral long, dt_incident date")
+    parties = frame(spark, "incident_parties", [
+        {"id": i, "unusualIncidentReportId": incident, "firstName": "Ana", "lastName": "Ro", "involvedPartyTypeId": 6,
+         "otherInvolvedPartyType": text, "deletedAt": gone}
+        for i, incident, text, gone in ((1, 1, "Neighbour", None), (2, 1, None, dt.datetime(2024, 4, 1)), (3, 2, "x", None))])
+    refs = frame(spark, "service_referrals", [])
+
+    def roles(**options):
+        rows = incidents.incident_report_participant(parties, mart, refs, **options).collect()
+        return sorted((r.id_incident_report_participant, r.role) for r in rows)
+
+    assert roles() == [(1, None), (2, None)]
+    assert roles(drop_deleted_parties=True, role_from_text=True) == [(1, "Neighbour")]
+
+    actions = spark.createDataFrame(
+        [(1, 1, 101, None, None), (2, 1, 999, None, None), (3, 7, 101, None, None), (4, 1, 101, None, dt.datetime(2024, 4, 1))],
+        "id long, unusualIncidentReportId long, actionTakenId long, otherActionTaken string, deletedAt timestamp")
+    types = spark.createDataFrame([(101, "Called")], "id long, name string")
+
+    def taken(*scope, **options):
+        return sorted((r.id_incident_report_action, r.action_taken)
+                      for r in incidents.incident_report_action(actions, types, *scope, **options).collect())
+
+    assert taken() == [(1, "Called"), (2, None), (3, "Called")]
+    assert taken(mart) == [(1, "Called"), (2, None)]
+    assert taken(mart, require_type=True) == [(1, "Called")]
