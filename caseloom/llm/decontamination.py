@@ -1,47 +1,73 @@
-"""Documents that hold benchmark items, by the shingles of item-sized windows.
+"""Documents that hold benchmark items, by the word shingles of item-sized windows.
 
-A window of a document is as long as an item.  One that is similar enough shares a run of
-shingles with the item.  So only every few words a document's shingle is looked up among
-those of the items, and where one is found, the window laid over it is compared with that
-item: by the exact similarity of their word shingles, weighted by how often each occurs.
+A window of a document has as many shingles as an item, or all that a shorter document has.
+Its similarity to the item is what both share over what either holds, each shingle as often
+as it occurs.  Every window of every document counts, but none is built: each shared shingle
+adds one to the windows that reach over it, so a running sum over where windows start gives
+the shared shingles of all windows at once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseloom.llm.storage import stage
+
 
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), "[ \\t-\\r]+"), "")
 
 
-def _shingles(words: Column, size: int, step: int = 1) -> Column:
-    """Hashes of the runs of ``size`` words that start at every ``step``-th word."""
+def _shingles(words: Column, size: int) -> Column:
+    """Hashes of all runs of ``size`` words; fewer words are one run."""
     last = F.greatest(F.size(words) - size, F.lit(0))
-    return F.transform(F.sequence(F.lit(0), last, F.lit(step)), lambda i: F.xxhash64(F.slice(words, i + 1, size)))
+    return F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.slice(words, i + 1, size)))
 
 
-def _surest_run(similarity: float, size: int) -> Column:
-    """Shingles in a row that an item shares with any window similar enough to it.
+def _item_shingles(items: DataFrame, similarity: float, size: int) -> DataFrame:
+    """Each item's distinct shingles, how often it holds them (``times``), and which are telling.
 
-    Of an item's n shingles, at most n - shared differ; each change within the window breaks
-    ``size - 1`` or more, so what is shared lies in few runs, and one of them is this long.
+    A similar window lacks at most a share of ``1 - similarity`` of the item's shingles.  So it
+    holds one of any larger share; the telling ones are such a share, of those in the fewest items.
     """
-    n = F.size("item_shingles")
-    shared = F.ceil(2 * similarity * n / (1 + similarity) - 1e-9)
-    return F.ceil(shared / (F.floor((n - shared) / max(size - 1, 1)) + 1))
+    texts = items.where("text is not null").select("item_id", _words(F.col("text")).alias("words")).distinct()
+    texts = texts.where(F.size("words") > 0).select(
+        F.struct("item_id", F.xxhash64("words").alias("text")).alias("item"),
+        F.size("words").alias("item_words"), _shingles(F.col("words"), size).alias("shingles"))
+    held = texts.select("item", "item_words", F.size("shingles").alias("item_size"), F.explode("shingles").alias("shingle"))
+    held = held.groupBy(held.columns).agg(F.count("*").alias("times"))
+    rarest_first = Window.partitionBy("item").orderBy("holders", "shingle").rowsBetween(Window.unboundedPreceding, -1)
+    rarer = F.coalesce(F.sum("times").over(rarest_first), F.lit(0))
+    return (
+        held.withColumn("holders", F.count("*").over(Window.partitionBy("shingle")))
+        .withColumn("telling", rarer <= F.floor((1 - similarity) * F.col("item_size") + 1e-9))
+        .drop("holders")
+    )
 
 
-def _weighted_similarity(a: str, b: str) -> Column:
-    """Shared over all shingles of two lists, each as often as it occurs."""
-    both = F.array_distinct(F.array_intersect(F.col(a), F.col(b)))
+def _most_shared(hits: DataFrame) -> DataFrame:
+    """The first of the windows that share most with the item, for each document and item.
+
+    A shingle at ``pos`` counts in the windows that start at most ``length - 1`` before it, but
+    not in those that already hold it as often as the item does.
+    """
+    pair = ["doc", "item", "doc_words", "item_words", "item_size", "length", "last_start"]
+    places = hits.groupBy(*pair, "shingle", "times").agg(F.sort_array(F.collect_set("pos")).alias("at"))
 
-    def times(column: str, x: Column) -> Column:
-        return F.size(F.filter(F.col(column), lambda y: y == x))
+    def starts(pos: Column, nth: Column) -> Column:
+        enough = F.get("at", nth - F.col("times").cast("int"))
+        first = F.greatest(F.lit(0), pos - F.col("length") + 1, enough + 1)
+        return F.struct(first.alias("first"), F.least(pos, "last_start").alias("last"))
 
-    shared = F.aggregate(both, F.lit(0), lambda n, x: n + F.least(times(a, x), times(b, x)))
-    return shared / (F.size(a) + F.size(b) - shared)
+    spans = places.select(*pair, F.inline(F.transform("at", starts))).where("first <= last")
+    changes = spans.select(*pair, F.inline(F.array(
+        F.struct(F.col("first").alias("start"), F.lit(1).alias("change")),
+        F.struct((F.col("last") + 1).alias("start"), F.lit(-1).alias("change")))))
+    shared = F.sum("change").over(Window.partitionBy(pair).orderBy("start"))
+    best = F.max(F.struct("shared", -F.col("start"))).alias("best")
+    return changes.withColumn("shared", shared).groupBy(pair).agg(best).select(
+        *pair, "best.shared", (-F.col("best.col2")).alias("start"))
 
 
 def find_benchmark_passages(
@@ -54,42 +80,37 @@ def find_benchmark_passages(
     """Windows of documents (doc_id, text) that repeat a benchmark item (item_id, text).
 
     Returns doc_id, item_id, start (words before the window), n_words and similarity of the
-    best window for each document and item, where that is ``similarity`` or more.  Words are
-    split at ASCII white space and lower-cased; an item of fewer than ``size`` words is
-    one shingle and is found only where it is a document's whole text.  Null or empty texts
-    match nothing.  A repeated document or item counts once.
+    best window for each document and item, the first of equals, where that is ``similarity``
+    or more.  Words are split at ASCII white space and lower-cased; an item of fewer than
+    ``size`` words is one shingle and is found only where it is a document's whole text.  Null
+    or empty texts match nothing.  A repeated document or item counts once; of several texts
+    under one id, the best window stands.
 
-    The items and their shingles are broadcast up to ``most_broadcast`` of them, else joined by shuffle.
+    Shingles of items are broadcast up to ``most_broadcast`` of them, else joined by shuffle.
     """
-    items = items.where("text is not null").select("item_id", _words(F.col("text")).alias("item_words")).distinct()
-    items = items.where(F.size("item_words") > 0).withColumns(
-        {"n_words": F.size("item_words"), "item_shingles": _shingles(F.col("item_words"), size)}
-    )
-    known = items.select("item_id", "n_words", F.posexplode("item_shingles").alias("at", "shingle")).distinct()
-    spots = known.groupBy("shingle").agg(F.collect_set(F.struct("item_id", "n_words", "at")).alias("spots"))
-    sought = items.select("item_id", "n_words", "item_shingles")
-    if known.count() <= most_broadcast:
-        spots, sought = F.broadcast(spots), F.broadcast(sought)
-
-    split = docs.where("text is not null").select("doc_id", _words(F.col("text")).alias("words"))
-    step = int(items.agg(F.min(_surest_run(similarity, size))).first()[0] or 1)
-    looked_up = F.posexplode(_shingles(F.col("words"), size, step)).alias("nth", "shingle")
-    hits = split.select("doc_id", "words", looked_up).join(spots, "shingle")
-    hits = hits.select("doc_id", "words", (F.col("nth") * step).alias("pos"), F.explode("spots").alias("spot"))
-    start = F.greatest(F.lit(0), F.least(F.col("pos") - F.col("spot.at"), F.size("words") - F.col("spot.n_words")))
-    windows = (
-        hits.select("doc_id", start.alias("start"), "spot.item_id", "spot.n_words", "words")
-        .withColumn("window", F.slice("words", F.col("start") + 1, F.col("n_words")))
-        .drop("words")
-        .distinct()
-        .withColumn("shingles", _shingles(F.col("window"), size))
-    )
-    near = (
-        windows.join(sought, ["item_id", "n_words"])
-        .withColumn("similarity", _weighted_similarity("shingles", "item_shingles"))
-        .where(F.col("similarity") >= similarity)
-    )
-    best = F.max(F.struct("similarity", -F.col("start"), "n_words")).alias("best")
-    return near.groupBy("doc_id", "item_id").agg(best).select(
-        "doc_id", "item_id", (-F.col("best.col2")).alias("start"), "best.n_words", "best.similarity"
+    known = stage(_item_shingles(items, similarity, size), "benchmark-shingles")
+    few = known.count() <= most_broadcast
+
+    def looked_up(table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if few else table
+
+    # As parts of a struct, missing ids are equal in joins.
+    split = docs.where("text is not null").select(
+        F.struct("doc_id", F.xxhash64("text").alias("text")).alias("doc"), _words(F.col("text")).alias("words"))
+    placed = split.select("doc", F.size("words").alias("doc_words"),
+                          F.posexplode(_shingles(F.col("words"), size)).alias("pos", "shingle"))
+    hits = stage(placed.join(looked_up(known.select("shingle").distinct()), "shingle", "left_semi"), "benchmark-hits")
+
+    # A phrase that many items share leads to none of them by itself.
+    likely = hits.join(looked_up(known.where("telling").select("item", "shingle")), "shingle").select("doc", "item").distinct()
+    doc_size = F.greatest(F.col("doc_words") - size + 1, F.lit(1))
+    both = hits.join(likely, "doc").join(looked_up(known.drop("telling")), ["item", "shingle"])
+    both = both.withColumn("length", F.least(doc_size, "item_size")).withColumn("last_start", doc_size - F.col("length"))
+    found = _most_shared(both).withColumn(
+        "similarity", F.col("shared") / (F.col("length") + F.col("item_size") - F.col("shared")))
+    best = F.max(F.struct("similarity", -F.col("start"), F.least("doc_words", "item_words").alias("n_words"))).alias("best")
+    return (
+        found.where(F.col("similarity") >= similarity)
+        .groupBy(F.col("doc.doc_id").alias("doc_id"), F.col("item.item_id").alias("item_id")).agg(best)
+        .select("doc_id", "item_id", (-F.col("best.col2")).alias("start"), "best.n_words", "best.similarity")
     )

@@ -219,6 +219,46 @@ def test_benchmark_passages_with_other_endings_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i, _ in items}
 
 
+def test_benchmark_passages_equal_those_of_all_windows(spark):
+    rng = random.Random(8)
+    items = [(i, sentence(300 + i, n)) for i, n in enumerate((3, 5, 15, 15, 28, 40, 40, 59))]
+    items += [(20, "so it goes on and on " * 5), (21, items[5][1]), (None, sentence(399, 20)), (5, sentence(398, 30))]
+    held = [t.split() for _, t in items]
+    docs = [(0, held[5][20:] + held[5][:20]), (1, ["other", *held[2][1:14]]), (2, held[0]), (3, held[0] + ["more"]),
+            (4, held[8] * 3), (4, held[3]), (None, held[4]), (5, held[10]), (5, held[10])]
+    for i in range(6, 120):
+        text = sentence(i, rng.randrange(60)).split()
+        for _ in range(2):
+            part = list(rng.choice(held))
+            for _ in range(rng.randrange(3)):
+                part[rng.randrange(len(part))] = "changed"
+            text += part[rng.randrange(4) :] + sentence(i + 500, rng.randrange(30)).split()
+        docs.append((i, text))
+
+    def runs(text):
+        return [tuple(text[i : i + 5]) for i in range(max(len(text) - 4, 1))]
+
+    expected = {}
+    for doc_id, text in docs:
+        for item_id, item in zip((i for i, _ in items), held):
+            if len(item) < 5 and len(text) != len(item):
+                continue  # found only as a whole text
+            n, sought = min(len(item), len(text)), Counter(runs(item))
+            for start in range(len(text) - n + 1):
+                window = Counter(runs(text[start : start + n]))
+                similarity = (window & sought).total() / (window | sought).total()
+                if similarity >= 0.75:
+                    found = (similarity, -start, n)
+                    expected[doc_id, item_id] = max(found, expected.get((doc_id, item_id), found))
+    tables = (spark.createDataFrame([(i, " ".join(t)) for i, t in docs], "doc_id long, text string"),
+              spark.createDataFrame(items, "item_id long, text string"))
+    assert {(0, 5), (1, 2), (2, 0), (4, 20), (4, 3), (None, 4)} <= set(expected) and (3, 0) not in expected
+    for most_broadcast in (2_000_000, 0):
+        rows = decontamination.find_benchmark_passages(*tables, most_broadcast=most_broadcast).collect()
+        assert {(r.doc_id, r.item_id): (r.similarity, -r.start, r.n_words) for r in rows} == expected
+        assert len(rows) == len(expected)
+
+
 def test_empty_tables_give_empty_results(docs, tokenizer):
     none = docs.limit(0)
     assert lm_scoring.score_documents(none, F.lit(False)).count() == 0
