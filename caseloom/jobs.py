@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseloom.plans import (assessments, audits, base, caseload, episodes, identities, incidents, marts, metrics,
-                            providers, referrals, refresh, visits)
+from caseloom.plans import (assessments, audits, base, billing, caseload, episodes, identities, incidents, marts, metrics,
+                            providers, referrals, refresh, staffing, transitions, visits)
 from caseloom.streaming import current_state
 from caseloom.session import as_of, job_folder, run_folder
 from caseloom.sources.readers import RawTables
@@ -507,3 +507,22 @@ def assessment_item_change(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_visit_billing(spark: SparkSession, source_dir: str) -> DataFrame:
     return metrics.monthly_visit_billing(visit_report(spark, source_dir), _raw(spark, source_dir).visit_reports)
+
+
+def provider_billing_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export each provider's monthly visits, intakes and incidents, and return all figures."""
+    r = _raw(spark, source_dir)
+    return billing.deliver_billing(
+        spark, monthly_visit_billing(spark, source_dir),
+        billing.monthly_intake_billing(r.service_referrals, r.organizations, r.organization_contracts),
+        billing.monthly_incident_billing(incident_report(spark, source_dir)),
+        job_folder(spark, "billing", source_dir), as_of(spark))
+
+
+def double_booked_staff(spark: SparkSession, source_dir: str) -> DataFrame:
+    return staffing.double_booked_staff(
+        visit_report(spark, source_dir), _raw(spark, source_dir).visit_reports, transport_detail(spark, source_dir))
+
+
+def workflow_transition_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return transitions.workflow_transition_times(visitation_referral_action_log(spark, source_dir))

@@ -131,23 +131,20 @@ def _write_marts(spark: SparkSession, r: RawTables, root: str, as_of: _dt.dateti
     return listing.select("table_name", "row_count")
 
 
-def mart_csv_export(spark: SparkSession, marts_root: str, export_root: str, run_date: _dt.date,
-                    exported_at: _dt.datetime) -> DataFrame:
-    """Export the latest published marts as comma-separated folders under a dated folder.
+def dated_csv_export(spark: SparkSession, tables: dict[str, DataFrame], export_root: str, run_date: _dt.date,
+                     exported_at: _dt.datetime) -> DataFrame:
+    """Write tables as comma-separated folders under a dated folder.
 
     Each run has a folder of its own there and is published in ``export_root`` when complete.
     Missing values are written as ``NA``.  Returns the manifest (table_name,
     row_count, exported_at), which is also written beside the files.
     """
-    runs = sinks.published_runs(spark, marts_root)
-    latest_run = runs.agg(F.max("run")).first()[0]
-    listing = runs.where(F.col("run") == latest_run).select("table_name", "path").collect()
     run = sinks.new_run_id()
     folder = f"{export_root.rstrip('/')}/{run_date.isoformat()}/run={run}"
     rows = []
-    for entry in listing:
-        out = f"{folder}/{entry['table_name']}.csv"
-        rows.append((entry["table_name"], sinks.export_csv(spark.read.parquet(entry["path"]), out), out))
+    for name, df in tables.items():
+        out = f"{folder}/{name}.csv"
+        rows.append((name, sinks.export_csv(df, out), out))
     listing = sinks.manifest(spark, rows, exported_at)
     result = listing.select("table_name", "row_count", F.col("as_of").alias("exported_at"))
     sinks.export_csv(result, f"{folder}/manifest.csv")
@@ -155,6 +152,15 @@ def mart_csv_export(spark: SparkSession, marts_root: str, export_root: str, run_
     return result
 
 
+def mart_csv_export(spark: SparkSession, marts_root: str, export_root: str, run_date: _dt.date,
+                    exported_at: _dt.datetime) -> DataFrame:
+    """Export the latest published marts as dated comma-separated files; returns their manifest."""
+    tables = {name: spark.read.parquet(path) for name, path in sinks.latest_tables(spark, marts_root).items()}
+    if not tables:
+        raise FileNotFoundError(f"no published marts under {marts_root}")
+    return dated_csv_export(spark, tables, export_root, run_date, exported_at)
+
+
 def _delimited(spark: SparkSession, tables: dict[str, DataFrame], root: str,
                extracted_at: _dt.datetime) -> DataFrame:
     """Write pipe-delimited tables as one published run, which replaces the run before for readers."""
