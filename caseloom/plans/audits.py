@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.functions.json import only_document
@@ -18,23 +18,24 @@ from caseloom.sources import schemas
 AUDIT_COLUMNS = ("table_name", "key_value", "copies", "identical")
 
 
+def _fingerprint(df: DataFrame) -> Column:
+    """128 bits that tell rows apart.  Hashes skip missing values, so where those lie counts too."""
+    columns = [F.col(c) for c in df.columns]
+    missing = [c.isNull() for c in columns]
+    return F.struct(F.xxhash64(*missing, *columns), F.xxhash64(*reversed(columns), *missing))
+
+
 def duplicate_keys(df: DataFrame, table_name: str, key: str) -> DataFrame:
     """Key values held by two or more rows, with whether those rows are identical.
 
-    First the repeated keys are found from the key column alone (a cheap
-    partial aggregation); only the rows of those keys are then grouped whole,
-    and a key is identical when it has one distinct row.  NULL keys are not
-    reported.
+    Rows are compared by fingerprints of all their columns, of which the least and the greatest
+    per key suffice, so whole rows are never shuffled and a key with many copies costs no more
+    than others.  NULL keys are not reported.
     """
-    keyed = df.where(F.col(key).isNotNull())
-    repeated = (keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_copies"))
-                .where(F.col("_copies") > 1).select(key))
-    suspects = keyed.join(repeated, key, "left_semi")
-    variants = suspects.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = variants.groupBy(key).agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("_variants"))
-    return per_key.select(
-        F.lit(table_name).alias("table_name"), F.col(key).cast("string").alias("key_value"),
-        F.col("copies").cast("long").alias("copies"), (F.col("_variants") == 1).alias("identical"))
+    per_key = df.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), _fingerprint(df).alias("print")).groupBy("key").agg(
+        F.count("*").alias("copies"), (F.min("print") == F.max("print")).alias("identical"))
+    return per_key.where("copies > 1").select(
+        F.lit(table_name).alias("table_name"), F.col("key").cast("string").alias("key_value"), "copies", "identical")
 
 
 def several_current_versions(referrals: DataFrame) -> DataFrame:

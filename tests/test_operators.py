@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from caseloom.functions import columns as C
 from caseloom.operators import episodes, roster, tenant, versions, visits, workflow
-from caseloom.plans import assessments, episodes as episode_plans, marts
+from caseloom.plans import assessments, audits, episodes as episode_plans, marts
 from caseloom.sources import schemas
 
 from caseloom_helpers import frame
@@ -225,3 +225,10 @@ def test_encode_first_match_wins_with_like_rules(spark):
     rules = [("Initial", 1, False), ("%Emergent 72%", 6, True), ("%", 9, True)]
     df = spark.createDataFrame([("Initial",), ("Emergent 72 hr",), ("x",), (None,)], "r string")
     assert [r.c for r in df.select(C.encode("r", rules).alias("c")).collect()] == [1, 6, 9, None]
+
+
+def test_copies_are_told_apart_by_all_columns(spark):
+    rows = [(1, "a", None), (1, None, "a"), (2, "a", "b"), (2, "b", "a"), (3, "a", None), (3, "a", None), (3, "a", None),
+            (4, "", None), (4, None, None), (5, "a", "b"), (None, "a", "b"), (None, "a", "b")]
+    found = audits.duplicate_keys(spark.createDataFrame(rows, "id long, x string, y string"), "t", "id")
+    assert sorted(map(tuple, found.collect())) == [("t", "1", 2, False), ("t", "2", 2, False), ("t", "3", 3, True), ("t", "4", 2, False)]
