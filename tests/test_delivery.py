@@ -127,3 +127,14 @@ def test_the_refresh_holds_all_marts_with_their_labels(spark):
         expected = getattr(jobs, name)(spark, source)
         assert written.count() == expected.count() == listing[name]
         assert written.exceptAll(expected).count() == 0
+
+
+def test_latest_published_marts_are_exported(spark):
+    at, marts_root, root = dt.datetime(2025, 1, 1), tempfile.mkdtemp(prefix="marts-"), tempfile.mkdtemp(prefix="exports-")
+    for run, rows in (("r1", 2), ("r2", 3)):
+        path, count = sinks.write_snapshot(spark.range(rows).toDF("id"), marts_root, "referrals", run)
+        sinks.publish(sinks.manifest(spark, [("referrals", count, path)], at), marts_root, run)
+    exported = refresh.mart_csv_export(spark, marts_root, root, at.date(), at)
+    assert [tuple(r) for r in exported.collect()] == [("referrals", 3, at)]
+    folder = sinks.latest_path(spark, root, "referrals")
+    assert "/2025-01-01/" in folder and spark.read.option("header", True).csv(folder).count() == 3
