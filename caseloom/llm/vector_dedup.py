@@ -65,10 +65,9 @@ def _near_pairs(a: np.ndarray, b: np.ndarray, threshold: float, step: int) -> tu
     """Rows of ``a`` and ``b`` whose cosine reaches the threshold."""
     slack = 1e-4  # covers single precision in the first product
     done = min(step, a.shape[1])
-    rest_a, rest_b = (np.sqrt(np.maximum((x[:, done:] ** 2).sum(1), 0)) for x in (a, b))
-    start = a[:, :done].astype(np.float32) @ b[:, :done].T.astype(np.float32)
-    bound = start + np.outer(rest_a, rest_b).astype(np.float32)
-    i, j = np.nonzero(bound >= threshold - slack)
+    # With the length of the rest as one more coordinate, the product is the bound itself.
+    lead_a, lead_b = (np.c_[x[:, :done], np.linalg.norm(x[:, done:], axis=1)].astype(np.float32) for x in (a, b))
+    i, j = np.divmod(np.flatnonzero(lead_a @ lead_b.T >= threshold - slack), len(b))
     while done < a.shape[1] and len(i):
         done += step
         found = []
@@ -101,13 +100,13 @@ def _roots(i: np.ndarray, j: np.ndarray, nodes: int) -> np.ndarray:
 def _compare_tiles(threshold: float, step: int):
     """Per vector of two tiles: how many vectors of the other it links with, and a link to pass on."""
 
-    def unpack(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        ids, weights = (np.frombuffer(tile[x][0].as_py(), np.int64) for x in ("ids", "weights"))
-        return ids, weights, np.frombuffer(tile["axes"][0].as_py(), np.float64).reshape(len(ids), -1)
+    def unpack(pair: dict, side: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ids, weights = (np.frombuffer(pair[f"{x}_{side}"].as_buffer(), np.int64) for x in ("ids", "weights"))
+        return ids, weights, np.frombuffer(pair[f"axes_{side}"].as_buffer(), np.float64).reshape(len(ids), -1)
 
-    def compare(key: tuple[pa.Scalar, ...], left: pa.Table, right: pa.Table) -> pa.Table:
-        (ids_a, weights_a, a), (ids_b, weights_b, b) = unpack(left), unpack(right)
-        same = key[0].as_py() == key[1].as_py()
+    def compare(pair: dict) -> pa.RecordBatch:
+        (ids_a, weights_a, a), (ids_b, weights_b, b) = unpack(pair, "a"), unpack(pair, "b")
+        same = pair["tile_a"].as_py() == pair["tile_b"].as_py()
         pairs = []
         for start in range(0, len(a), 1024):
             i, j = _near_pairs(a[start : start + 1024], b, threshold, step)
@@ -119,12 +118,29 @@ def _compare_tiles(threshold: float, step: int):
         root = _roots(i, j + (0 if same else len(a)), len(ids))
         links = np.concatenate(links).astype(np.int64)
         own = np.flatnonzero(links)
-        return pa.table({"vec_id": ids[own], "links": links[own], "other": ids[root[own]]})
+        return pa.record_batch({"vec_id": ids[own], "links": links[own], "other": ids[root[own]]})
 
-    return compare
+    def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                yield compare({name: batch[name][row] for name in batch.schema.names})
+
+    return compare_all
 
 
-def similar_vectors(vectors: DataFrame, threshold: float = 0.9, tile: int = 4096, step: int = 16) -> DataFrame:
+def _tiles_in_reach(tiles: DataFrame, reach: float) -> DataFrame:
+    """Every pair of tiles, each with itself too, that are within ``reach`` on the first axis.
+
+    Tasks read the tiles that they pair where they are stored.  To shuffle them by pair would
+    put a copy of each tile on disk for every other tile.
+    """
+    one, other = (tiles.toDF(*(f"{x}_{side}" for x in tiles.columns)) for side in "ab")
+    in_order = F.struct("lo_a", "tile_a") <= F.struct("lo_b", "tile_b")
+    pairs = one.join(other.hint("shuffle_replicate_nl"), in_order & (F.col("lo_b") <= F.col("hi_a") + reach))
+    return pairs.drop("lo_a", "hi_a", "lo_b", "hi_b")
+
+
+def similar_vectors(vectors: DataFrame, threshold: float = 0.9, tile: int = 4096, step: int = 32) -> DataFrame:
     """Links between vectors (vec_id, embedding) whose cosine is ``threshold`` or more.
 
     Returns for each vector n_links (other vectors linked directly), component_id (the
@@ -167,20 +183,8 @@ def _links_of_one_length(sound: DataFrame, threshold: float, tile: int, step: in
     ordered = distinct.withColumn("along", along).repartitionByRange("along").sortWithinPartitions("along")
     tiles = stage(ordered.select("vec_id", "weight", "vector").mapInArrow(_cut_tiles(axes, tile), _TILE), "tiles")
 
-    # Tiles within reach on the first axis meet in a strip as wide as the reach.
-    reach = float(np.sqrt(2 - 2 * threshold)) + 1e-9
-    strip = F.floor(F.col("lo") / reach)
-    one = tiles.select(F.col("tile").alias("a"), "lo", "hi", F.explode(F.sequence(strip, F.floor(F.col("hi") / reach) + 1)).alias("strip"))
-    other = tiles.select(F.col("tile").alias("b"), F.col("lo").alias("from"), strip.alias("strip"))
-    in_reach = (F.col("from") <= F.col("hi") + reach) & (F.struct("lo", "a") <= F.struct("from", "b"))
-    pairs = stage(one.join(other, "strip").where(in_reach).select("a", "b"), "tile-pairs")
-    left = pairs.join(tiles.withColumnRenamed("tile", "a"), "a").select("a", "b", "ids", "weights", "axes")
-    right = pairs.join(tiles.withColumnRenamed("tile", "b"), "b").select("a", "b", "ids", "weights", "axes")
-    found = stage(
-        left.toDF(*left.columns).groupBy("a", "b").cogroup(right.toDF(*right.columns).groupBy("a", "b"))
-        .applyInArrow(_compare_tiles(threshold, step), "vec_id long, links long, other long"),
-        "links",
-    )
+    pairs = _tiles_in_reach(tiles, reach=float(np.sqrt(2 - 2 * threshold)) + 1e-9)
+    found = stage(pairs.mapInArrow(_compare_tiles(threshold, step), "vec_id long, links long, other long"), "links")
     components = connected_components(found.select(F.col("vec_id").alias("a"), F.col("other").alias("b")))
     linked = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     linked = linked.join(components.withColumnRenamed("node", "vec_id"), "vec_id")

@@ -169,6 +169,15 @@ def test_similar_vectors_match_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i, _ in odd) and len(got) == len(rows) + len(odd) + len(short)
 
 
+def test_tiles_of_vectors_meet_without_a_copy_for_each_pair(spark):
+    rows = [(i, i / 10, i / 10 + 0.05, b"vectors") for i in range(20)]
+    tiles = spark.createDataFrame(rows, "tile long, lo double, hi double, axes binary")
+    pairs = vector_dedup._tiles_in_reach(tiles, reach=0.26)
+    assert "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+    expected = {(a, b) for a in range(20) for b in range(a, min(a + 4, 20))}
+    assert sorted((r.tile_a, r.tile_b) for r in pairs.collect()) == sorted(expected)
+
+
 def test_languages_of_held_out_texts(spark):
     kinds = {"one": "abcde", "two": "klmno"}
     rng = random.Random(3)
