@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -30,6 +31,7 @@ from caseloom.llm import (
     vector_dedup,
 )
 from caseloom.llm.pretokens import PieceEncoder
+from caseloom.llm.storage import stage
 
 WORDS = "ash birch cedar elm fir gum hazel ivy juniper kapok larch maple oak pine rowan".split()
 
@@ -178,6 +180,20 @@ def test_tiles_of_vectors_meet_without_a_copy_for_each_pair(spark):
     assert sorted((r.tile_a, r.tile_b) for r in pairs.collect()) == sorted(expected)
 
 
+def test_staged_tables_leave_no_shuffle_files(spark):
+    def shuffle_files():
+        manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        files = manager.getAllFiles().mkString("\n").split("\n")
+        return {f for f in files if "/shuffle_" in f and f.endswith(".data")}
+
+    before = shuffle_files()
+    staged = stage(spark.range(1000).repartition(3, "id"), "numbers")
+    deadline = time.monotonic() + 20  # Spark drops them in the background
+    while (left := shuffle_files() - before) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not left and staged.count() == 1000
+
+
 def test_languages_of_held_out_texts(spark):
     kinds = {"one": "abcde", "two": "klmno"}
     rng = random.Random(3)
