@@ -146,6 +146,12 @@ def test_leg_past_midnight_counts_negative(spark):
     assert (row.legs, row.travel_distance, row.travel_duration) == (1, 3.0, -1395)
 
 
+def test_leg_summary_reads_the_legs_once(spark):
+    reports = frame(spark, "visit_reports", [{"versionId": 1}]).repartition(1)
+    plan = reports.select(visits.leg_summary().alias("t"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 2 and plan.count("regexp_extract(") == 6  # three parts of two clocks
+
+
 def test_deviation_skips_equivalent_labels_and_keeps_first_report(spark):
     cre = spark.createDataFrame([("c_1", 10, dt.date(2024, 1, 1), dt.date(2024, 6, 1))],
                                 "id_child_removal_episode string, id_visitation_referral long, dt_start date, "
